@@ -132,7 +132,7 @@ def score_store_upsert(
         if day.toordinal() <= merged_through or (until and day > until):
             continue
         start, end = (f"timestamp_ntz '{its}'" for its in (day, day + timedelta(days=1)))
-        todays = requests.where(f"received_at >= {start} and received_at < {end}")
+        todays = requests.where(f"cache_up and received_at >= {start} and received_at < {end}")
         # An entry is only replaced once it has expired, so recent changes are the live entries.
         live = store.unmerged().where(f"stored_at > {start} - interval {ttl_seconds} seconds")
         items = _servable_items(todays, bundles, inputs)
