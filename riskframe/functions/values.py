@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ def texts_sql(values: Iterable[str]) -> str:
     return f"cast(array({', '.join(map(text_sql, values))}) as array<string>)"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """A sum bracketed as a balanced tree; a long chain is slow to analyse and can overflow the stack."""
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})" if half else terms[0]
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     value = F.col(value) if isinstance(value, str) else value

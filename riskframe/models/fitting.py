@@ -29,7 +29,8 @@ def logistic_regression(total_weight: float, seed: int, **params) -> Estimator:
 
 
 def random_forest(total_weight: float, seed: int, **params) -> Estimator:
-    return RandomForestClassifier(labelCol=TARGET, weightCol="weight", seed=seed, **params)
+    settings = {"seed": seed, "cacheNodeIds": True, **params}
+    return RandomForestClassifier(labelCol=TARGET, weightCol="weight", **settings)
 
 
 def boosted_trees(total_weight: float, seed: int, **params) -> Estimator:
@@ -38,16 +39,20 @@ def boosted_trees(total_weight: float, seed: int, **params) -> Estimator:
 
 @dataclass(frozen=True)
 class Family:
-    """How to build an estimator, its usual parameters, and its form of class weights."""
+    """How to build an estimator, its usual parameters, and its form of class weights.
+
+    ``many_passes`` marks a learner that runs hundreds of cheap jobs rather than a few heavy ones.
+    """
 
     build: Callable[..., Estimator]
     defaults: dict
     class_weights: Callable[[ClassSizes], tuple[float, float]] = ClassSizes.balanced_weights
+    many_passes: bool = False
 
 
 # Add an entry to offer another family to the grid and the training job.
 FAMILIES = {
-    "logistic_regression": Family(logistic_regression, {"maxIter": 1000}),
+    "logistic_regression": Family(logistic_regression, {"maxIter": 1000}, many_passes=True),
     "random_forest": Family(
         random_forest, {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 20}
     ),
@@ -133,14 +138,15 @@ class TrainingSet:
             weights = FAMILIES[model].class_weights(sizes)
         elif arm == "resample" and min(sizes) > 1:
             rows, sizes = self.resampled(), ClassSizes(max(sizes), max(sizes))
-        rows = rows.withColumn("weight", row_weight(weights))
         total = sizes.negatives * weights[0] + sizes.positives * weights[1]
-        return for_iteration(rows, sum(sizes)), total
+        return rows.withColumn("weight", row_weight(weights)), total
 
     def fit(self, model: str, arm: str = "none", **params) -> Model:
         """A classifier over prepared vectors."""
         rows, total_weight = self.weighted(model, arm)
         family = FAMILIES[model]
+        if family.many_passes:
+            rows = for_iteration(rows, sum(self.sizes))
         return family.build(total_weight, self.seed, **{**family.defaults, **params}).fit(rows)
 
     def pipeline(self, classifier: Model) -> PipelineModel:

@@ -13,6 +13,7 @@ from riskframe.runtime import materialize
 from riskframe.sources.contract import ID, TARGET
 
 NEIGHBOURS = 5
+SYNTHETIC_TASK_ROWS = 250_000
 
 
 class ClassSizes(NamedTuple):
@@ -71,6 +72,9 @@ def synthetic_rows(
         (F.col("id") % max(1, rare * k)).alias("segment_no"),
         uniform(F.lit(seed), "id").alias("gap"),
     )
+    # The join turns small rows into large ones, so its partitions are sized by their result.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    wanted = wanted.repartition(max(cores, common // SYNTHETIC_TASK_ROWS), "segment_no")
     return wanted.join(segments, "segment_no").selectExpr(
         "synthetic_no",
         f"{sizes.rare_target}L as {TARGET}",

@@ -1,6 +1,6 @@
 """Scoring with registered linear bundles.
 
-A bundle's terms are folded into one record per feature and joined to the rows by model version.
+A bundle's terms are folded into a few arrays and joined to the rows by model version.
 A row is then scored where it lies, without being exploded into terms or leaving the JVM.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import DERIVED, NOT_EMPLOYED_FLAG, with_features
-from riskframe.functions.values import quoted, texts_sql
-from riskframe.operators.lookup import lookup_join
+from riskframe.functions.values import quoted, sum_sql, texts_sql
+from riskframe.operators.lookup import Lookup
 from riskframe.operators.ranking import DEFAULT_THRESHOLD
 from riskframe.runtime import ship_package
 from riskframe.sources.contract import FeatureGroups
@@ -20,9 +20,8 @@ from riskframe.sources.contract import FeatureGroups
 RECORDED_METRICS = ("roc_auc", "pr_auc", "precision_score", "recall_score", "threshold")
 
 _FOLDED = """
-    constant double,
-    numbers array<struct<absent: double, base: double, slope: double>>,
-    texts array<struct<absent: double, base: double, bonus: map<string, double>>>"""
+    constant double, slopes array<double>, bonuses array<map<string, double>>,
+    if_absent array<double>"""
 
 
 def serving_threshold() -> Column:
@@ -63,26 +62,30 @@ def _effect(term: Row, x: float | None) -> float:
 
 
 def _fold(terms: Sequence[Row], numbers: Sequence[str], texts: Sequence[str]) -> tuple:
-    """Per feature: what it adds when absent, and as a function of its value when present."""
+    """Rewrite terms as a constant, a slope per number and a bonus per category.
+
+    The constant is what a row of zeros and unknown categories scores. The last list holds what
+    each feature adds to it when absent.
+    """
     constant = 0.0
-    folded = {name: {"absent": 0.0, "base": 0.0, "slope": 0.0} for name in numbers}
-    folded |= {name: {"absent": 0.0, "base": 0.0, "bonus": {}} for name in texts}
+    slopes = dict.fromkeys(numbers, 0.0)
+    bonuses = {name: {} for name in texts}
+    if_absent = dict.fromkeys([*numbers, *texts], 0.0)
     for term in filter(None, terms):
-        feature = folded.get(term.feature)
-        if feature is None:
+        name, at_zero = term.feature, _effect(term, 0.0)
+        if name not in if_absent:
             constant += _effect(term, term.fill)
             continue
-        feature["absent"] += _effect(term, term.fill)
-        at_zero, at_one = _effect(term, 0.0), _effect(term, 1.0)
-        step = term.weight / term.spread if at_zero or at_one else 0.0
-        if term.kind == "number" and "slope" in feature:
-            feature["slope"] += step
-        elif term.kind == "category" and "bonus" in feature and term.category is not None:
-            feature["bonus"][term.category] = feature["bonus"].get(term.category, 0.0) + step
+        step = term.weight / term.spread if at_zero or _effect(term, 1.0) else 0.0
+        if term.kind == "number" and name in slopes:
+            slopes[name] += step
+        elif term.kind == "category" and name in bonuses and term.category is not None:
+            bonuses[name][term.category] = bonuses[name].get(term.category, 0.0) + step
         elif term.kind not in ("category", "missing"):
-            continue
-        feature["base"] += at_zero
-    return constant, [folded[name] for name in numbers], [folded[name] for name in texts]
+            at_zero = 0.0
+        constant += at_zero
+        if_absent[name] += _effect(term, term.fill) - at_zero
+    return constant, list(slopes.values()), list(bonuses.values()), list(if_absent.values())
 
 
 class Scorer:
@@ -97,47 +100,35 @@ class Scorer:
     def for_inputs(cls, inputs: FeatureGroups) -> "Scorer":
         return cls([(field.name, field.dataType.simpleString()) for field in inputs.schema])
 
-    def models(self, bundles: DataFrame) -> DataFrame:
-        """``model_version`` and the struct ``model`` of each ``servable`` bundle."""
+    def models(self, bundles: DataFrame) -> Lookup:
+        """Each ``servable`` bundle in the form that ``probability`` reads."""
         ship_package(bundles.sparkSession)
-        fold = F.udf(lambda terms: _fold(terms, self.numbers, self.texts), _FOLDED, useArrow=False)
-        return bundles.withColumn("folded", fold("terms")).selectExpr(
-            "model_version",
-            """struct(intercept + folded.constant as intercept, folded.numbers, folded.texts,
-                      threshold) as model""",
-        )
-
-    def packed(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the features, as the arrays ``numbers`` and ``texts``."""
-        numbers = ", ".join(f"double({quoted(name)})" for name in self.numbers)
-        texts = ", ".join(map(quoted, self.texts))
-        return with_features(rows).selectExpr(
-            *keep, f"array({numbers}) as numbers", f"cast(array({texts}) as array<string>) as texts"
-        )
-
-    @staticmethod
-    def probability(model: str = "model") -> Column:
-        """The chance of default of a ``packed`` row under the named model column."""
-        # Clamping keeps two overflowing terms of opposite sign from adding up to NaN.
-        effects = f"""concat(
-            zip_with(numbers, {model}.numbers, (x, its) -> if(abs(x) < double('inf'),
-                its.base + greatest(-1e300, least(1e300, its.slope * x)), its.absent)),
-            zip_with(texts, {model}.texts, (x, its) -> if(x is not null,
-                its.base + coalesce(its.bonus[x], 0d), its.absent)))"""
-        log_odds = f"aggregate({effects}, {model}.intercept, (sum, effect) -> sum + effect)"
-        return F.expr(f"1 / (1 + exp(-{log_odds}))")
-
-    def score(self, rows: DataFrame, bundles: DataFrame, keep: Sequence[str]) -> DataFrame:
+        fold = F.udf(lambda terms: _fold(terms, self.numbers, self.texts), _FOLDED, useArrow=True)
+        folded = bundles.withColumn("folded", fold("terms"))
+        return Lookup(folded.select("model_version", "intercept", "threshold", "folded.*"), ["model_version"])
+
+    def features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return with_features(rows).selectExpr(*keep, *map(quoted, self.numbers + self.texts))
+
+    def probability(self) -> Column:
+        """The chance of default, for ``features`` joined to one of the ``models``."""
+        effects = [
+            f"if(abs(double({name})) < double('inf'), slopes[{slot}] * {name}, if_absent[{slot}])"
+            for slot, name in enumerate(map(quoted, self.numbers))
+        ] + [
+            f"if({name} is null, if_absent[{len(self.numbers) + slot}], "
+            f"coalesce(bonuses[{slot}][{name}], 0d))"
+            for slot, name in enumerate(map(quoted, self.texts))
+        ]
+        # Two terms that overflow in opposite directions leave no sum; that counts as even odds.
+        return F.expr(f"1 / (1 + exp(-nanvl({sum_sql(['intercept', 'constant', *effects])}, 0d)))")
+
+    def score(self, rows: DataFrame, models: Lookup, keep: Sequence[str]) -> DataFrame:
         """``keep``, ``model_version``, ``probability``, ``decision`` and ``threshold`` per row.
 
-        Each row is scored by the ``servable`` bundle of its version, and left out without one.
+        Each row is scored by the model of its version, and left out without one.
         """
-        packed = self.packed(rows, [*keep, "model_version"])
-        joined = lookup_join(packed, self.models(bundles), ["model_version"], keep)
+        joined = models.join(self.features(rows, [*keep, "model_version"]), keep)
         return joined.withColumn("probability", self.probability()).selectExpr(
-            *keep,
-            "model_version",
-            "probability",
-            "probability >= model.threshold as decision",
-            "model.threshold",
+            *keep, "model_version", "probability", "probability >= threshold as decision", "threshold"
         )

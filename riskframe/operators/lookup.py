@@ -11,6 +11,26 @@ BROADCAST_BYTES = 32 * 2**20
 SALTS = 4_096
 
 
+class Lookup:
+    """A table that has been checkpointed and measured, to be joined to any number of times.
+
+    A small one is broadcast. Otherwise the rows of a key are spread by a hash of ``salt_by``, and
+    each table row is copied to just those salts that its key's rows have.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = materialize(table), list(keys)
+        (size,) = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        self.is_small = (size or 0) <= BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
+        copies = salted.select(*self.keys, "_salt").distinct().join(self.table, self.keys)
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -18,15 +38,5 @@ def lookup_join(
     salt_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, which is checkpointed and measured first.
-
-    A small table is broadcast. Otherwise the rows of a key are spread by a hash of ``salt_by``,
-    and each table row is copied to just those salts that its key's rows have.
-    """
-    table = materialize(table)
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).join(rows, salt_by, how)

@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType
 from riskframe.runtime import materialize
 
 # One key in SLICE_ROWS starts a slice, until there are MAX_CUTS; after that slices grow instead.
+# Fewer than MIN_CUTS show that the whole input is too small for slicing to pay.
 SLICE_ROWS = 16_384
+MIN_CUTS = 8
 MAX_CUTS = 65_535
 
 _GROUP = "_group"
@@ -59,7 +61,8 @@ def _sample_cuts(keyed: DataFrame, key: Column) -> list[Row]:
     draw = F.xxhash64("key")
     sample = keyed.select(key.alias("key")).where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0)
     cuts = sample.orderBy(draw).limit(MAX_CUTS).orderBy("key")
-    return cuts.selectExpr(f"key.{_GROUP} as group", "to_json(key) as text").collect()
+    cuts = cuts.selectExpr(f"key.{_GROUP} as group", "to_json(key) as text").collect()
+    return cuts if len(cuts) >= MIN_CUTS else []
 
 
 def _with_slice(keyed: DataFrame, key: Column, cuts: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from riskframe.operators.lookup import lookup_join
 from riskframe.plans.serving.requests import validated_requests
 from riskframe.runtime import bounded_rows, materialize
 from riskframe.sources import event_log
-from riskframe.sources.contract import FeatureGroups, read_contract
+from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import MergedTable, Output, write_table
 from riskframe.sources.tables import read_table
 
@@ -42,11 +42,24 @@ def payload_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _servable_items(requests: DataFrame, bundles: DataFrame, inputs: FeatureGroups) -> DataFrame:
-    """The keyed items of the valid requests whose version is among ``bundles``."""
-    items = validation.accepted_items(validation.validate_once(requests, inputs))
-    keyed = materialize(validation.with_cache_key(items, inputs))
-    return lookup_join(keyed, bundles.select("model_version"), ["model_version"], ITEM)
+class _Service:
+    """The request log with the contract and the servable models that answer it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.requests = read_table(spark, data_dir, "score_requests")
+        self.inputs = read_contract(spark, data_dir).inputs
+        self.scorer = linear.Scorer.for_inputs(self.inputs)
+        bundles = read_table(spark, data_dir, "model_bundles")
+        self.models = self.scorer.models(linear.servable(bundles, self.inputs))
+
+    def items(self, requests: DataFrame) -> DataFrame:
+        """The keyed items of those ``requests`` that are valid and servable, checkpointed."""
+        servable = self.models.join(requests, ["capture_id"], "left_semi")
+        items = validation.accepted_items(validation.validate_once(servable, self.inputs))
+        return materialize(validation.with_cache_key(items, self.inputs))
+
+    def score(self, items: DataFrame, keep: list[str]) -> DataFrame:
+        return self.scorer.score(items, self.models, keep)
 
 
 def score_cache_reuse(
@@ -56,9 +69,8 @@ def score_cache_reuse(
 
     Only misses and bypasses reach the model; a hit takes the score of the miss that it met.
     """
-    inputs = read_contract(spark, data_dir).inputs
-    bundles = linear.servable(read_table(spark, data_dir, "model_bundles"), inputs)
-    items = _servable_items(read_table(spark, data_dir, "score_requests"), bundles, inputs)
+    service = _Service(spark, data_dir)
+    items = service.items(service.requests)
     cached = items.where("cache_up").select("cache_key", "at", "received_at", *ITEM)
     through = expiry.with_opener(cached, ttl_seconds).selectExpr(
         *ITEM,
@@ -72,7 +84,7 @@ def score_cache_reuse(
 
     source = ["source_capture_id", "source_item_no"]
     unanswered = items.join(routes.where("cache_status != 'HIT'"), ITEM, "left_semi")
-    fresh = linear.Scorer.for_inputs(inputs).score(unanswered, bundles, ITEM)
+    fresh = service.score(unanswered, ITEM)
     served = lookup_join(routes, fresh.withColumnsRenamed(dict(zip(ITEM, source))), source, ITEM)
     with Output(spark, output).commit() as folder:
         served = write_table(served, f"{folder}/scores")
@@ -88,9 +100,7 @@ def _latest_entries(rows: DataFrame) -> DataFrame:
     return merged.select("*", "entry.*").select(*rows.columns)
 
 
-def _day_changes(
-    items: DataFrame, live: DataFrame, bundles: DataFrame, inputs: FeatureGroups, ttl_seconds: int
-) -> DataFrame:
+def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_seconds: int) -> DataFrame:
     """The entries that a day's items store, given those that were still ``live`` at midnight."""
     arrival = ["cache_key", "at", *ITEM]
     carried = live.withColumn("at", to_micros("stored_at")).select(*arrival)
@@ -102,8 +112,7 @@ def _day_changes(
         .select("item.*", "n_writes")
     )
     stored = items.join(last_misses, ITEM).withColumnRenamed("received_at", "stored_at")
-    keep = ["cache_key", *ITEM, "stored_at", "n_writes"]
-    return linear.Scorer.for_inputs(inputs).score(stored, bundles, keep)
+    return service.score(stored, ["cache_key", *ITEM, "stored_at", "n_writes"])
 
 
 def score_store_upsert(
@@ -119,9 +128,8 @@ def score_store_upsert(
     Each day is one commit, and a rerun carries on after the last merged day. Give ``until``, the
     last day to merge, while later days can still receive requests.
     """
-    inputs = read_contract(spark, data_dir).inputs
-    bundles = linear.servable(read_table(spark, data_dir, "model_bundles"), inputs)
-    requests = read_table(spark, data_dir, "score_requests")
+    service = _Service(spark, data_dir)
+    requests = service.requests
     destination = Output(spark, output)
     store = MergedTable(destination, "store", _ENTRY, _latest_entries)
 
@@ -135,9 +143,9 @@ def score_store_upsert(
         todays = requests.where(f"cache_up and received_at >= {start} and received_at < {end}")
         # An entry is only replaced once it has expired, so recent changes are the live entries.
         live = store.unmerged().where(f"stored_at > {start} - interval {ttl_seconds} seconds")
-        items = _servable_items(todays, bundles, inputs)
+        changes = _day_changes(service, service.items(todays), live, ttl_seconds)
         with destination.commit(day.toordinal()) as folder:
-            store.upsert(folder, _day_changes(items, live, bundles, inputs, ttl_seconds))
+            store.upsert(folder, changes)
 
     age = max(last_arrivals.values(), default=0) - to_micros("stored_at")
     return store.read().select(

@@ -99,6 +99,11 @@ def in_parallel(spark: SparkSession, work: Callable, items: Iterable, width: int
         return [future.result() for future in futures]
 
 
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps side by side and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps, len(steps))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext
