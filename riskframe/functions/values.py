@@ -54,6 +54,12 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def set_hash(member: Column) -> Column:
+    """An aggregate checksum of distinct values that needs no order: the XOR of their MD5 prefixes."""
+    prefix = F.conv(F.md5(member.cast("string")).substr(1, 15), 16, 10).cast("long")
+    return F.coalesce(F.bit_xor(prefix), F.lit(0))
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``keys``."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)

@@ -3,12 +3,11 @@
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import DERIVED, require_sources
@@ -18,7 +17,7 @@ from riskframe.models.trees import BoostingParams
 from riskframe.operators import sampling
 from riskframe.operators.balancing import ClassSizes, row_weight, synthetic_rows
 from riskframe.operators.hygiene import usable_rows
-from riskframe.runtime import for_iteration, in_parallel, materialize
+from riskframe.runtime import for_iteration, materialize
 from riskframe.sources.contract import ID, TARGET, ColumnContract
 
 
@@ -96,27 +95,29 @@ def with_probability(model: Transformer, rows: DataFrame, name: str = "probabili
 
 
 class TrainingSet:
-    """Training rows with the preparation learned from them alone, shared by many fits."""
+    """Rows prepared by what was learned from those that are ``is_train``, shared by many fits."""
 
     def __init__(
         self,
         rows: DataFrame,
+        is_train: Column,
         contract: ColumnContract,
         derived: Sequence[str] = DERIVED,
         seed: int = sampling.SEED,
     ):
         self.seed = seed
-        self.sizes = ClassSizes.of(rows)
+        self.sizes = ClassSizes.of(rows.where(is_train))
         if not sum(self.sizes):
             raise ValueError("There are no usable training rows.")
-        self.preparation = fit_preparation(rows, contract, derived)
-        self.vectors = materialize(self.prepare(rows))
+        self.preparation = fit_preparation(rows.where(is_train), contract, derived)
+        self.prepared = materialize(
+            self.preparation.transform(rows).select(ID, TARGET, "features", is_train.alias("is_train"))
+        )
+        self.vectors = self.prepared.where("is_train").drop("is_train")
+        self.held_out = self.prepared.where("not is_train").drop("is_train")
         self._resampled = None
         self._lock = threading.Lock()
 
-    def prepare(self, rows: DataFrame, *keep: str) -> DataFrame:
-        return self.preparation.transform(rows).select(ID, TARGET, *keep, "features")
-
     def resampled(self) -> DataFrame:
         """The real rows and the synthetic ones, which are made once and only for fitting."""
         with self._lock:
@@ -152,17 +153,3 @@ class TrainingSet:
     def pipeline(self, classifier: Model) -> PipelineModel:
         """The preparation followed by ``classifier``: a model over raw applications."""
         return PipelineModel([*self.preparation.stages, classifier])
-
-
-def out_of_fold(
-    line: DataFrame, folds: int, fit: Callable[[DataFrame], Transformer]
-) -> DataFrame:
-    """Score every lined-up row with what ``fit`` learns from the other folds."""
-    rows = line.withColumn("fold", sampling.fold_of(folds))
-
-    def predict(fold: int) -> DataFrame:
-        model = fit(rows.where(F.col("fold") != fold))
-        scored = with_probability(model, rows.where(F.col("fold") == fold))
-        return materialize(scored.select(ID, TARGET, "fold", "probability"))
-
-    return reduce(DataFrame.unionByName, in_parallel(line.sparkSession, predict, range(folds)))

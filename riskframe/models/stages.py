@@ -19,10 +19,10 @@ from riskframe.functions.features import (
 )
 from riskframe.functions.values import quoted, text_sql, texts_sql
 from riskframe.operators.preparation import INDICATOR_PREFIX, number_statistics, vocabulary
-from riskframe.runtime import bounded_rows, in_parallel
+from riskframe.runtime import bounded_rows, concurrently
 from riskframe.sources.contract import ID, TARGET, ColumnContract, FeatureGroups
 
-MAX_VECTOR_LENGTH = 50_000
+MAX_CATEGORIES = 50_000
 
 
 def model_groups(inputs: FeatureGroups, derived: Sequence[str] = DERIVED) -> FeatureGroups:
@@ -58,14 +58,10 @@ class Preparer(Estimator):
         self.groups, self.informative = groups, tuple(informative)
 
     def _fit(self, dataset: DataFrame) -> "PreparerModel":
-        learners = [
-            lambda: number_statistics(dataset, self.groups.numeric, self.informative),
-            lambda: vocabulary(dataset, self.groups),
-        ]
-        statistics, values = in_parallel(
+        statistics, values = concurrently(
             dataset.sparkSession,
-            lambda learn: bounded_rows(learn(), MAX_VECTOR_LENGTH, "entries in a feature vector"),
-            learners,
+            lambda: number_statistics(dataset, self.groups.numeric, self.informative),
+            lambda: bounded_rows(vocabulary(dataset, self.groups), MAX_CATEGORIES, "categories"),
         )
         statistics.sort(key=lambda row: (row.feature in self.informative, row.feature))
         fills = {row.feature: row.category for row in values if row.is_fill}
@@ -115,7 +111,7 @@ class PreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def vector(self) -> Column:
         """The features as an ``array<double>``."""
         numbers = [
-            f"({_filled(name, fill)} - {center!r}d) / {spread or 1.0!r}d"
+            f"({_filled(name, fill)} - {center!r}d) / {spread!r}d"
             for name, fill, center, spread in self._block("numbers")
         ] + [
             f"if({_present(name)}, {-center / spread!r}d, {(1 - center) / spread!r}d)"

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import finite_sql, quoted
 from riskframe.sources.contract import TARGET
 
 # The value of code_gender that marks a broken record.
@@ -28,18 +27,6 @@ def usable_rows(applications: DataFrame) -> DataFrame:
     return applications
 
 
-def without_non_finite(df: DataFrame) -> DataFrame:
-    """Turn NaN and infinity into null in every floating-point column."""
-    return df.selectExpr(
-        *(
-            f"{finite_sql(quoted(name))} as {quoted(name)}"
-            if kind in ("double", "float")
-            else quoted(name)
-            for name, kind in df.dtypes
-        )
-    )
-
-
 def class_balance(applications: DataFrame) -> DataFrame:
     """One row: what hygiene removes, and how rare defaults are among the rest."""
     usable = has_label() & ~has_unknown_gender()

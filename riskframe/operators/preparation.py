@@ -1,64 +1,96 @@
 """The statistics by which features are imputed, standardised and one-hot encoded."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskframe.operators.chunks import summarise_numbers
 from riskframe.operators.ordered import numbered
 from riskframe.operators.profile import cells, named, value_counts
-from riskframe.operators.quantiles import MEDIAN, distribution, quantile
-from riskframe.runtime import materialize
+from riskframe.operators.quantiles import MEDIAN, quantile, weighted_distribution
+from riskframe.runtime import concurrently, materialize
 from riskframe.sources.contract import FeatureGroups
 
 INDICATOR_PREFIX = "missing_"
 
 
+class Scale(NamedTuple):
+    """How one numeric feature is imputed and standardised."""
+
+    feature: str
+    n_missing: int
+    fill: float | None
+    center: float
+    spread: float
+
+
+def _chunk_moments(slot: int, values: np.ndarray) -> tuple:
+    n = len(values)
+    return n, values.mean(), values.var(), values[0], values[-1], values[(n - 1) // 2], values[n // 2]
+
+
+def _moments(df: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """Per column with a value: its moments, and a bracket around its median.
+
+    The median of the whole lies between the lowest and the highest median of its chunks.
+    """
+    chunks = summarise_numbers(
+        df,
+        columns,
+        _chunk_moments,
+        "n long, own double, variance double, least double, most double, low double, high double",
+    )
+    mean = F.expr("sum(n * own) over (partition by slot) / sum(n) over (partition by slot)")
+    merged = chunks.withColumn("mean", mean).groupBy("slot")
+    return merged.agg(
+        F.expr("sum(n) as n"),
+        F.expr("min(mean) as mean"),
+        F.expr("sum(n * (variance + pow(own - mean, 2))) / sum(n) as variance"),
+        F.expr("min(least) = max(most) as constant"),
+        F.expr("min(low) as low"),
+        F.expr("max(high) as high"),
+    ).collect()
+
+
+def _medians(df: DataFrame, brackets: dict[str, tuple[float, float]]) -> dict[str, float]:
+    """Exact medians. Values outside a bracket are counted on its ends and so are not shuffled."""
+    medians = {name: low for name, (low, high) in brackets.items() if low == high}
+    unsettled = [name for name in brackets if name not in medians]
+    if not unsettled:
+        return medians
+
+    def count_within(slot: int, values: np.ndarray) -> tuple:
+        return np.unique(np.clip(values, *brackets[unsettled[slot]]), return_counts=True)
+
+    counts = summarise_numbers(df, unsettled, count_within, "value double, n long")
+    found = weighted_distribution(counts, ["slot"]).groupBy("slot").agg(quantile(MEDIAN))
+    return medians | {unsettled[slot]: median for slot, median in found.collect()}
+
+
 def number_statistics(
     df: DataFrame, columns: Sequence[str], informative: Sequence[str] = ()
-) -> DataFrame:
-    """``feature, n_missing, fill, center, spread`` for each column that has a value.
+) -> list[Scale]:
+    """The scale of each column that has a value, and of each indicator that it calls for.
 
     ``fill`` is the exact median; ``center`` and ``spread`` are the mean and population standard
-    deviation after filling. An ``informative`` column with nulls adds a row for its indicator.
-
-    A sketch first brackets the median. Values outside the bracket are then moved onto its ends,
-    which leaves the median unchanged and shrinks the exact step's shuffle some fifty times.
+    deviation after filling. An ``informative`` column with nulls gets an indicator without a fill.
     """
-    long = cells(df, columns, "double")
-    moments = materialize(
-        long.groupBy("slot").agg(
-            F.expr("count(*) - count(value) as n_missing"),
-            F.expr("1 - count(value) / count(*) as absent"),
-            F.expr("avg(value) as mean"),
-            F.expr("var_pop(value) as variance"),
-            F.expr("min(value) = max(value) as constant"),
-            F.percentile_approx("value", [0.49, 0.51], 500).alias("bracket"),
-        )
-    )
-    per_column = F.broadcast(moments)
-    clamped = (
-        long.where("value is not null")
-        .join(per_column, "slot")
-        .selectExpr("slot", "greatest(bracket[0], least(bracket[1], value)) as value")
-    )
-    medians = distribution(clamped, ["slot"]).groupBy("slot").agg(quantile(MEDIAN).alias("fill"))
-    value_row = F.expr(
-        """struct(
-            column_name as feature, n_missing, fill,
-            if(constant, fill, mean + absent * (fill - mean)) as center,
-            if(constant, 1, sqrt((1 - absent) * (variance + absent * pow(fill - mean, 2)))) as spread
-        )"""
-    )
-    indicator_row = F.expr(
-        f"""struct(
-            '{INDICATOR_PREFIX}' || column_name as feature, 0L as n_missing, double(null) as fill,
-            absent as center, sqrt(absent * (1 - absent)) as spread
-        )"""
-    )
-    indicated = F.col("column_name").isin(*informative) & (F.col("n_missing") > 0)
-    rows = F.array_compact(F.array(value_row, F.when(indicated, indicator_row)))
-    return named(medians.join(per_column, "slot"), columns).select(F.inline(rows))
+    rows, moments = concurrently(df.sparkSession, df.count, lambda: _moments(df, columns))
+    fills = _medians(df, {columns[its.slot]: (its.low, its.high) for its in moments})
+    scales = []
+    for its in moments:
+        name, absent = columns[its.slot], 1 - its.n / rows
+        shift = fills[name] - its.mean
+        center = fills[name] if its.constant else its.mean + absent * shift
+        spread = 0 if its.constant else math.sqrt((1 - absent) * (its.variance + absent * shift * shift))
+        scales.append(Scale(name, rows - its.n, fills[name], center, spread or 1.0))
+        if name in informative and its.n < rows:
+            scales.append(Scale(INDICATOR_PREFIX + name, 0, None, absent, math.sqrt(absent * (1 - absent))))
+    return scales
 
 
 def vocabulary(df: DataFrame, groups: FeatureGroups) -> DataFrame:

@@ -1,17 +1,28 @@
 """Column profiles of any table. NaN and infinity count as missing throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, NumericType
 
 from riskframe.functions.values import finite, finite_sql, quoted, share, texts_sql
-from riskframe.operators.quantiles import distribution, quantile, quantile_bins
-from riskframe.runtime import literal_table, spread
+from riskframe.operators.chunks import in_chunks, summarise_numbers
+from riskframe.operators.quantiles import (
+    distribution,
+    quantile,
+    quantile_bins,
+    reaching,
+    weighted_distribution,
+)
+from riskframe.runtime import literal_table, ship_package
 from riskframe.sources.contract import ID, TARGET, FeatureGroups
 
+SKETCH_POINTS = 1_250
 SUMMARY_QUANTILES = {
     "p01": Fraction(1, 100),
     "p25": Fraction(1, 4),
@@ -178,13 +189,20 @@ def rate_by_bin(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFr
     return named(binned.drop("mean_value"), columns)
 
 
+def _thinned(slot: int, values: np.ndarray) -> tuple:
+    """Evenly spaced order statistics, each with the number of values since the one before."""
+    points = np.unique(values[::-1][:: -(-len(values) // SKETCH_POINTS)])
+    return points, np.diff(np.searchsorted(values, points, "right"), prepend=0)
+
+
 def sketch_quantiles(df: DataFrame, columns: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
-    """Quantiles from mergeable sketches, off by at most a thousandth in rank."""
-    levels = [level / 1000 for level in per_milles]
+    """Quantiles in one pass, each an actual value whose rank is off by under 1 / SKETCH_POINTS."""
+    points = summarise_numbers(df, columns, _thinned, "value double, n long")
+    estimates = F.array(*(reaching(Fraction(level, 1000)) for level in per_milles))
     sketches = (
-        cells(spread(df.selectExpr(*map(quoted, columns))), columns, "double")
+        weighted_distribution(points, ["slot"])
         .groupBy("slot")
-        .agg(F.count("value").alias("n"), F.percentile_approx("value", levels, 2500).alias("at"))
+        .agg(F.sum("n").alias("n"), estimates.alias("at"))
     )
     return (
         for_every(named(sketches, columns), columns)
@@ -193,16 +211,26 @@ def sketch_quantiles(df: DataFrame, columns: Sequence[str], per_milles: Sequence
     )
 
 
+def _distinct_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        for slot, column in enumerate(chunk.columns):
+            if pa.types.is_floating(column.type):
+                # Adding zero makes -0.0 and 0.0 one value.
+                column = pc.add(column.filter(pc.is_finite(column)), 0.0)
+            values, counts = column.drop_null().value_counts().flatten()
+            slots = pa.repeat(slot, len(values))
+            yield pa.record_batch({"slot": slots, "value": values.cast(pa.string()), "n": counts})
+
+
 def sketch_distinct(df: DataFrame) -> DataFrame:
     """Exact presence counts and HyperLogLog distinct counts (about 0.6% standard error)."""
-    hashes = [f"if({value} is null, null, xxhash64({value}))" for value in _clean_sql(df).values()]
+    ship_package(df.sparkSession)
     report = (
-        spread(df)
-        .selectExpr(f"posexplode(array({', '.join(hashes)})) as (slot, value)")
+        df.mapInArrow(_distinct_in_chunks, "slot long, value string, n long")
         .groupBy("slot")
         .agg(
-            F.count("value").alias("n_present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", 15)).alias("n_distinct"),
+            F.sum("n").alias("n_present"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), 15)).alias("n_distinct"),
         )
     )
     return for_every(named(report, df.columns), df.columns).fillna(0)

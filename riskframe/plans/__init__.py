@@ -3,3 +3,13 @@
 Each takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet table per name, and returns
 a DataFrame. Jobs that write also take ``output``; without it they write to the shared folder.
 """
+
+from collections.abc import Callable
+
+JOBS: dict[str, Callable] = {}
+
+
+def job(function: Callable) -> Callable:
+    """Offer a function on the command line, with its keyword arguments as options."""
+    JOBS[function.__name__] = function
+    return function

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.values import set_hash
 from riskframe.operators import sampling, texts
 from riskframe.operators.sampling import SEED
 from riskframe.operators.texts import MIN_CLASS_SIZE
+from riskframe.plans import job
 from riskframe.runtime import materialize, spread
 from riskframe.sources.listing import read_listing
 from riskframe.sources.outputs import Output, write_tables
@@ -15,6 +17,7 @@ LEFTOVER_PREFIX = r"(?U)added on \d{1,2}/\d{1,2}/\d{2}"
 LEFTOVER_MARKUP = "<br"
 
 
+@job
 def reduce_descriptions(
     spark: SparkSession, listing: str, *, text_column: str = "description", output: str | None = None
 ) -> DataFrame:
@@ -31,12 +34,14 @@ def reduce_descriptions(
     return destination.read("descriptions")
 
 
+@job
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip entities, dated prefixes and markup from each loan's description."""
     loans = read_table(spark, data_dir, "loan_descriptions").select("loan_id", "purpose", "description")
     return texts.clean_loans(spread(loans)).distinct()
 
 
+@job
 def description_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts that were filed under several purposes, which curation drops."""
     return (
@@ -58,6 +63,7 @@ def split_texts(spark: SparkSession, data_dir: str, min_class_size: int, seed: i
     return sampling.train_val_test(sampling.lined_up(examples, "clean_text", "label", seed))
 
 
+@job
 def curate_descriptions(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +88,30 @@ def curate_descriptions(
     return curated
 
 
+@job
+def description_split_audit(
+    spark: SparkSession, data_dir: str, *, min_class_size: int = MIN_CLASS_SIZE, seed: int = SEED
+) -> DataFrame:
+    """Per split of the curated texts: size, classes, texts shared with others, and a fingerprint.
+
+    A changed fingerprint tells that earlier model scores were measured on other texts.
+    """
+    return (
+        split_texts(spark, data_dir, min_class_size, seed)
+        .groupBy("clean_text")
+        .agg(F.collect_set("split").alias("splits"), F.min("label").alias("label"))
+        .withColumn("split", F.explode("splits"))
+        .groupBy("split")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.count_distinct("label").alias("n_labels"),
+            F.count_if(F.size("splits") > 1).alias("n_shared"),
+            set_hash(F.col("clean_text")).alias("fingerprint"),
+        )
+    )
+
+
+@job
 def description_curation_audit(
     spark: SparkSession, data_dir: str, *, min_class_size: int = MIN_CLASS_SIZE
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from riskframe.functions.text import words
 from riskframe.operators.multiclass import accuracy, class_report
 from riskframe.operators.sampling import SEED
 from riskframe.operators.texts import MIN_CLASS_SIZE
+from riskframe.plans import job
 from riskframe.plans.descriptions.curation import split_texts
 from riskframe.runtime import in_parallel, materialize, spread
 from riskframe.sources.outputs import Output
@@ -17,6 +18,7 @@ HASH_BUCKETS = 2**16
 SMOOTHINGS = (0.03, 0.3)
 
 
+@job
 def purpose_classifier(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import pages
 from riskframe.operators.multiclass import accuracy, class_report
+from riskframe.plans import job
 from riskframe.plans.documents import inventory
 from riskframe.runtime import for_iteration, in_parallel, materialize
 from riskframe.sources.outputs import Output
@@ -15,6 +16,7 @@ from riskframe.sources.tables import read_table
 PENALTIES = (0.01, 0.3)
 
 
+@job
 def document_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.values import set_hash
+from riskframe.plans import job
 from riskframe.runtime import materialize, ship_package
 from riskframe.sources.contract import ID
 from riskframe.sources.tables import read_table
@@ -15,6 +17,7 @@ from riskframe.sources.tables import read_table
 MAX_RATE_DRIFT = 0.005
 
 
+@job
 def out_of_fold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each model scored every application once, and none both out of fold and as test."""
     log = read_table(spark, data_dir, "grid_predictions")
@@ -88,6 +91,7 @@ def _sorted_id_checksums(ids: DataFrame) -> DataFrame:
     )
 
 
+@job
 def split_drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify by checksum that all models share their test rows, and that the split is stratified."""
     members = _members(spark, data_dir)
@@ -112,15 +116,15 @@ def split_drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def split_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models' test rows by a checksum that needs no order, for logs of any size."""
-    id_hash = f"bigint(conv(left(md5(string({ID})), 15), 16, 10))"
     report = (
         _members(spark, data_dir)
         .groupBy("cell_no")
         .agg(
             F.expr("count_if(stage = 'test') as n_test"),
-            F.expr(f"bit_xor(if(stage = 'test', {id_hash}, 0)) as fingerprint"),
+            set_hash(F.when(F.col("stage") == "test", F.col(ID))).alias("fingerprint"),
         )
     )
     return _compared_to_first(report, "fingerprint")

@@ -11,6 +11,7 @@ from riskframe.operators.binned_ranking import approximate_metrics
 from riskframe.operators.lookup import lookup_join
 from riskframe.operators.quantiles import quantile_bins
 from riskframe.operators.ranking import DEFAULT_THRESHOLD, MISS_COST
+from riskframe.plans import job
 from riskframe.runtime import materialize
 from riskframe.sources.contract import ID
 from riskframe.sources.tables import read_table
@@ -33,6 +34,7 @@ def _oof_thresholds(spark: SparkSession, data_dir: str, miss_cost: float) -> Dat
     return best.selectExpr("cell_no", "best.threshold", "best.expected_cost as oof_cost")
 
 
+@job
 def evaluate_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -44,6 +46,7 @@ def evaluate_predictions(
     return ranking.evaluate(_scored(spark, data_dir), ["cell_no", "stage"], threshold, miss_cost)
 
 
+@job
 def cost_curve(spark: SparkSession, data_dir: str, *, miss_cost: float = MISS_COST) -> DataFrame:
     """List what every out-of-fold probability would catch and cost if it were the threshold."""
     return _oof_curve(spark, data_dir).select(
@@ -59,6 +62,7 @@ def cost_curve(spark: SparkSession, data_dir: str, *, miss_cost: float = MISS_CO
     )
 
 
+@job
 def cost_optimal_threshold(
     spark: SparkSession, data_dir: str, *, miss_cost: float = MISS_COST
 ) -> DataFrame:
@@ -80,6 +84,7 @@ def cost_optimal_threshold(
     return chosen.join(costs, "cell_no", "left").fillna(0.0, list(thresholds))
 
 
+@job
 def cost_ratio_sensitivity(
     spark: SparkSession, data_dir: str, *, miss_costs: Sequence[int] = MISS_COSTS
 ) -> DataFrame:
@@ -98,6 +103,7 @@ def cost_ratio_sensitivity(
     )
 
 
+@job
 def fold_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cross-validation objective: average precision by fold, and its mean by model."""
     fold = ["cell_no", "fold"]
@@ -109,6 +115,7 @@ def fold_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def champion_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo model selection from the log: best test average precision, its threshold, the gate."""
     test_curve = ranking.score_curve(_scored(spark, data_dir, "test"), ["cell_no"])
@@ -134,6 +141,7 @@ def champion_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def segment_metrics(
     spark: SparkSession, data_dir: str, *, segment: str = "organization_type"
 ) -> DataFrame:
@@ -155,12 +163,14 @@ def segment_metrics(
     )
 
 
+@job
 def calibration_by_decile(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Compare predicted and real default rates across the quantile bins of out-of-fold scores."""
     rows = _scored(spark, data_dir, "oof").withColumnRenamed("probability", "value")
     return quantile_bins(rows, ["cell_no"], bins).withColumnRenamed("mean_value", "mean_probability")
 
 
+@job
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ranking quality and a near-cheapest threshold from a histogram of the scores."""
     return approximate_metrics(_scored(spark, data_dir), ["cell_no"])

@@ -12,6 +12,7 @@ from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.operators.preparation import number_statistics, vocabulary
 from riskframe.operators.profile import observed_groups
 from riskframe.operators.sampling import SEED
+from riskframe.plans import job
 from riskframe.runtime import in_parallel, literal_table, spread
 from riskframe.sources import files
 from riskframe.sources.contract import ID, TARGET, ColumnContract, FeatureGroups, read_contract
@@ -22,9 +23,10 @@ from riskframe.sources.tables import read_table
 def _training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ColumnContract]:
     contract = read_contract(spark, data_dir)
     rows = usable_rows(read_table(spark, data_dir, "applications"))
-    return spread(source_columns(rows, contract)), contract
+    return source_columns(rows, contract), contract
 
 
+@job
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the not-employed code and derive the risk features of every application."""
     applications = read_table(spark, data_dir, "applications")
@@ -52,6 +54,7 @@ def derive_contracts(
     return contracts
 
 
+@job
 def feature_groups(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Derive which columns are numeric, categorical or binary, and publish that as JSON."""
     rows = usable_rows(read_table(spark, data_dir, "applications"))
@@ -69,26 +72,34 @@ def feature_groups(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
 
 
+@job
 def numeric_preparation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the fill, centre and spread of each numeric feature and missingness indicator."""
     rows, contract = _training_rows(spark, data_dir)
     numeric = model_groups(contract.inputs).numeric
-    return number_statistics(with_features(rows), numeric, contract.informative)
+    return literal_table(
+        spark,
+        number_statistics(with_features(rows), numeric, contract.informative),
+        "feature string, n_missing bigint, fill double, center double, spread double",
+    )
 
 
+@job
 def category_preparation_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the fill of each categorical and binary feature, and the one-hot vocabularies."""
     rows, contract = _training_rows(spark, data_dir)
     return vocabulary(with_features(rows, ()), model_groups(contract.inputs))
 
 
+@job
 def prepared_training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the usable applications into complete, standardised model input vectors."""
     rows, contract = _training_rows(spark, data_dir)
     deriver, preparer = fit_preparation(rows, contract).stages
-    return deriver.transform(rows).select(ID, TARGET, preparer.vector().alias("features"))
+    return deriver.transform(spread(rows)).select(ID, TARGET, preparer.vector().alias("features"))
 
 
+@job
 def prepared_request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the items of valid requests exactly as the training rows were prepared."""
     rows, contract = _training_rows(spark, data_dir)
@@ -107,6 +118,7 @@ def _class_sizes(spark: SparkSession, data_dir: str) -> balancing.ClassSizes:
     return balancing.ClassSizes.of(usable_rows(read_table(spark, data_dir, "applications")))
 
 
+@job
 def minority_neighbours(
     spark: SparkSession, data_dir: str, *, k: int = balancing.NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
@@ -116,6 +128,7 @@ def minority_neighbours(
     return nearest_neighbours(points, k, seed).withColumnRenamed("id", ID)
 
 
+@job
 def minority_oversample(
     spark: SparkSession, data_dir: str, *, k: int = balancing.NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:

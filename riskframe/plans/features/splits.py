@@ -6,6 +6,7 @@ from riskframe.operators import sampling
 from riskframe.operators.balancing import ClassSizes, row_weight
 from riskframe.operators.hygiene import usable_rows
 from riskframe.operators.sampling import SEED
+from riskframe.plans import job
 from riskframe.sources.contract import ID, TARGET
 from riskframe.sources.tables import read_table
 
@@ -18,6 +19,7 @@ def _line(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return sampling.lined_up(_labels(spark, data_dir), ID, TARGET, seed)
 
 
+@job
 def stratified_split(
     spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def stratified_split(
     return sampling.train_test(_line(spark, data_dir, seed), test_share).drop(*sampling.LINE)
 
 
+@job
 def stratified_folds(
     spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = SEED
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def stratified_folds(
     return _line(spark, data_dir, seed).select(ID, TARGET, sampling.fold_of(folds).alias("fold"))
 
 
+@job
 def stratified_subsample(
     spark: SparkSession, data_dir: str, *, share: float = 0.25, seed: int = SEED
 ) -> DataFrame:
@@ -39,6 +43,7 @@ def stratified_subsample(
     return sampling.draw(_line(spark, data_dir, seed), share, "picked").drop(*sampling.LINE)
 
 
+@job
 def class_weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each application so that defaults and repayments count equally in total."""
     labels = _labels(spark, data_dir)

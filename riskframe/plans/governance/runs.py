@@ -10,6 +10,7 @@ from riskframe.functions.values import finite
 from riskframe.operators import gates
 from riskframe.operators.asof import asof_join
 from riskframe.operators.ordered import numbered
+from riskframe.plans import job
 from riskframe.runtime import materialize
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
@@ -30,6 +31,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_runs").where("run_kind = 'candidate'")
 
 
+@job
 def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the runs of each training or tuning session by average precision and mark the winner."""
     carried = ["model", "imbalance", *COMPARED_METRICS]
@@ -49,11 +51,13 @@ def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every candidate against each absolute quality limit."""
     return gates.gate_report(_candidates(spark, data_dir))
 
 
+@job
 def incumbent_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every candidate with the model that was in production when its run started."""
     runs = read_table(spark, data_dir, "training_runs")
@@ -78,6 +82,7 @@ def incumbent_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def promotion_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the history of promotions that both gates imply, starting from an empty registry.
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import to_micros
+from riskframe.models.registry import Registry
 from riskframe.operators import linear
-from riskframe.operators.gates import current_aliases
+from riskframe.operators.gates import PRODUCTION, current_aliases
+from riskframe.plans import job
 from riskframe.runtime import materialize
 from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import Output
@@ -17,6 +19,7 @@ _EXPORT = f"""
     alias_name string"""
 
 
+@job
 def registry_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every registered version with the run it came from and the aliases it holds now."""
     versions = read_table(spark, data_dir, "model_bundles").select("model_version", "run_id")
@@ -34,6 +37,7 @@ def registry_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bundle_metrics_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bundles whose recorded metrics differ, however slightly, from those of their run."""
     bundles = read_table(spark, data_dir, "model_bundles")
@@ -51,6 +55,7 @@ def bundle_metrics_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bundle_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each bundle fits the committed contract; give its threshold and fingerprint."""
     bundles = read_table(spark, data_dir, "model_bundles")
@@ -73,6 +78,7 @@ def read_exports(spark: SparkSession, output: str) -> DataFrame:
     return exports.withColumn("alias_name", F.col("provenance.alias_name"))
 
 
+@job
 def export_model_bundles(
     spark: SparkSession, data_dir: str, *, alias: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -114,3 +120,24 @@ def export_model_bundles(
     }
     shown = [F.when(exported, value).alias(name) for name, value in details.items()]
     return resolved.select("alias_name", "model_version", "status", *shown)
+
+
+@job
+def point_alias(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry: str,
+    version: int | None = None,
+    alias: str = PRODUCTION,
+    destination: str | None = None,
+) -> DataFrame:
+    """Export a trained model by alias, first moving the alias if ``version`` is given.
+
+    ``registry`` is the output of the training jobs. The result lists where all aliases now point.
+    """
+    models = Registry(spark, registry, data_dir)
+    if version is not None:
+        models.move_alias(version, alias)
+    models.export(alias, destination)
+    return current_aliases(models.table("alias_moves"))

@@ -1,9 +1,15 @@
 """Contract checks that catch a swapped, corrupt or mislabelled delivery before training does."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.features import DERIVED, with_features
 from riskframe.functions.values import texts_sql
+from riskframe.operators.hygiene import has_unknown_gender
+from riskframe.operators.profile import value_kinds
+from riskframe.plans import job
 from riskframe.plans.intake.loading import delivered_lines
 from riskframe.runtime import materialize
 from riskframe.sources import deliveries
@@ -14,69 +20,109 @@ from riskframe.sources.tables import read_table
 WHOLE_COLUMNS = ("days_birth", "cnt_children")
 AMOUNT_COLUMNS = ("amt_income_total", "amt_credit")
 
-# Each check's observed value, from a file's tallies, and the condition under which it passes.
-CHECKS = {
-    "header": ("int(header_ok is not null)", "{} = 1"),
+# Each check's observed value, from the tallies of a file or table, and when it passes.
+ROW_CHECKS = {
     "rows": ("kept", "{} > 0"),
     "both_classes": ("sign(repaid) + sign(defaulted)", "{} = 2"),
     "target_rate": ("try_divide(target_sum, kept)", "{0} > 0.05d and {0} < 0.12d"),
     "id_null": ("without_id", "{} = 0"),
     "id_repeated": ("repeated_ids", "{} = 0"),
     "target_domain": ("kept - repaid - defaulted", "{} = 0"),
+}
+FILE_CHECKS = {
+    "header": ("int(header_ok is not null)", "{} = 1"),
+    **ROW_CHECKS,
     "integer_kind": ("not_whole", "{} = 0"),
     "float_kind": ("unreadable_amount", "{} = 0"),
 }
 
 
-def _tallies(records: DataFrame) -> DataFrame:
-    """Per file, the sums over its kept records from which the checks are computed."""
-    per_record = {
+def _tallies(rows: DataFrame, by: list[str], faults: dict[str, str]) -> DataFrame:
+    """Per group, the sums behind ``ROW_CHECKS`` and the number of rows with each of ``faults``."""
+    per_row = {
         "kept": "1",
         "target_sum": TARGET,
         "repaid": f"{TARGET} = 0",
         "defaulted": f"{TARGET} = 1",
         "without_id": f"{ID} is null",
-        "not_whole": " or ".join(f"not ({name} % 1 <=> 0)" for name in WHOLE_COLUMNS),
-        "unreadable_amount": " or ".join(
-            f"coalesce(raw.{name}, '') != '' and {name} is null" for name in AMOUNT_COLUMNS
-        ),
+        **faults,
     }
-    marks = [f"double({value}) as {name}" for name, value in per_record.items()]
-    sums = [F.sum(name).alias(name) for name in per_record]
-    repeated = F.expr(f"count_if({ID} is not null and kept > 1) as repeated_ids")
+    sums = [F.sum(name).alias(name) for name in per_row]
     return (
-        materialize(records.selectExpr("file_name", "status", ID, *marks))
-        .where(F.col("status") == deliveries.KEPT)
-        .groupBy("file_name", ID)
+        rows.selectExpr(*by, ID, *(f"double({value}) as {name}" for name, value in per_row.items()))
+        .groupBy(*by, ID)
         .agg(*sums)
-        .groupBy("file_name")
-        .agg(*sums, repeated)
+        .groupBy(*by)
+        .agg(*sums, F.expr(f"count_if({ID} is not null and kept > 1) as repeated_ids"))
+    )
+
+
+def _verdicts(tallies: DataFrame, by: list[str], checks: dict[str, tuple], overall: str) -> DataFrame:
+    """One row per group and check; ``overall`` says that all of the group's checks pass."""
+    results = ", ".join(
+        f"""struct('{name}' as check_name, double({observed}) as observed,
+                   coalesce({rule.format(observed)}, false) as passed)"""
+        for name, (observed, rule) in checks.items()
+    )
+    return tallies.selectExpr(*by, f"array({results}) as results").selectExpr(
+        *by, "inline(results)", f"array_min(results.passed) as {overall}"
     )
 
 
+@job
 def application_contract_checks(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Run every contract check on every delivered file, and publish the results as ``report``."""
     contract = read_contract(spark, data_dir)
     lines = delivered_lines(spark, data_dir, folder)
-    results = ", ".join(
-        f"""struct('{name}' as check_name, double({observed}) as observed,
-                   coalesce({rule.format(observed)}, false) as passed)"""
-        for name, (observed, rule) in CHECKS.items()
+    faults = {
+        "not_whole": " or ".join(f"not ({name} % 1 <=> 0)" for name in WHOLE_COLUMNS),
+        "unreadable_amount": " or ".join(
+            f"coalesce(raw.{name}, '') != '' and {name} is null" for name in AMOUNT_COLUMNS
+        ),
+    }
+    # The checkpoint keeps the filter on the status from parsing every line a second time.
+    records = materialize(
+        deliveries.parse_records(lines, contract).selectExpr(
+            "file_name", "status", ID, TARGET, *(f"{test} as {name}" for name, test in faults.items())
+        )
     )
-    report = (
+    kept = records.where(F.col("status") == deliveries.KEPT)
+    tallies = (
         lines.select("file_name")
         .distinct()
         .join(deliveries.accepted_headers(lines, contract), "file_name", "left")
-        .join(_tallies(deliveries.parse_records(lines, contract)), "file_name", "left")
-        .fillna(0)
-        .selectExpr("file_name", f"array({results}) as results")
-        .selectExpr("file_name", "inline(results)", "array_min(results.passed) as file_passed")
+        .join(_tallies(kept, ["file_name"], {name: name for name in faults}), "file_name", "left")
     )
+    report = _verdicts(tallies.fillna(0), ["file_name"], FILE_CHECKS, "file_passed")
     return Output(spark, output).publish(report=report)["report"]
 
 
+@job
+def application_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the table that training reads: its columns and their kinds, ids, labels and features.
+
+    Rows without a target or with the 'XNA' gender are set aside first, as loading does.
+    """
+    contract = read_contract(spark, data_dir)
+    table = read_table(spark, data_dir, "applications")
+    kinds = value_kinds(table)
+    misplaced = sum(ours != theirs for ours, theirs in zip_longest(kinds, contract.kinds))
+    mistyped = sum(kinds.get(name, kind) != kind for name, kind in contract.kinds.items())
+    overflows = " or ".join(f"not abs({name}) < double('inf')" for name in DERIVED)
+    rows = with_features(table.where(F.col(TARGET).isNotNull() & ~has_unknown_gender()))
+    tallies = _tallies(rows, [], {"overflowing": f"coalesce({overflows}, false)"}).fillna(0)
+    checks = {
+        "column_order": (str(misplaced), "{} = 0"),
+        "column_kinds": (str(mistyped), "{} = 0"),
+        **ROW_CHECKS,
+        "derived_finite": ("overflowing", "{} = 0"),
+    }
+    return _verdicts(tallies, [], checks, "table_passed")
+
+
+@job
 def csv_header_drift(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Name the columns that each delivered file lacks, adds, repeats or has moved."""
     specs = read_table(spark, data_dir, "column_specs")

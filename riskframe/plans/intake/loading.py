@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import quoted
+from riskframe.plans import job
 from riskframe.runtime import materialize
 from riskframe.sources import deliveries, files
 from riskframe.sources.contract import ID, TARGET, read_contract
@@ -27,6 +28,7 @@ def delivered_lines(spark: SparkSession, data_dir: str, folder: str | None) -> D
     return read_table(spark, data_dir, "application_lines")
 
 
+@job
 def ingest_application_csv(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from riskframe.functions.values import finite
 from riskframe.operators.asof import asof_join
 from riskframe.operators.events import CALL, LoadLimits, events_named, failed, with_request
 from riskframe.operators.quantiles import MEDIAN, distribution, order_statistic, quantile
+from riskframe.plans import job
 from riskframe.sources import event_log
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
@@ -19,6 +20,7 @@ def _events(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Dat
     return events_named(read_table(spark, data_dir, "service_events"), name, *columns)
 
 
+@job
 def event_log_round_trip(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def event_log_round_trip(
     return event_log.read_events(spark, f"{folder}/events")
 
 
+@job
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each endpoint's exact median and 95th-percentile latency."""
     timed = (
@@ -49,6 +52,25 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def request_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each day's requests down by endpoint and status, with exact latencies."""
+    group = ["event_day", "http_method", "url_path", "status_code"]
+    requests = _events(spark, data_dir, "request", *group[1:], "duration_ms").withColumns(
+        {"event_day": F.to_date("event_time"), "value": finite("duration_ms")}
+    )
+    return (
+        distribution(requests, group, F.count("*").alias("requests"))
+        .groupBy(*group)
+        .agg(
+            F.sum("requests").alias("n_requests"),
+            quantile(MEDIAN).alias("p50_ms"),
+            order_statistic(95).alias("p95_ms"),
+        )
+    )
+
+
+@job
 def load_gate(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +79,7 @@ def load_gate(
     max_fail_ratio: float = LoadLimits.max_fail_ratio,
     max_p95_ms: float = LoadLimits.max_p95_ms,
 ) -> DataFrame:
-    """Judge every hour of service against the load limits and name each breach.
+    """Check every hour of service against the load limits and name each breach.
 
     A request without a status ended in an exception, and enters no other figure.
     """
@@ -88,6 +110,7 @@ def load_gate(
     )
 
 
+@job
 def latency_by_cache_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the score cache speeds up requests, by the cache status of their predictions."""
     requests = _events(spark, data_dir, "request", *CALL, "url_path", "duration_ms")
@@ -119,6 +142,7 @@ def latency_by_cache_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def predictions_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute predictions to the version that their instance had loaded, and sum up by day."""
     predictions = _events(spark, data_dir, "prediction", "instance_name", "probability", "decision")

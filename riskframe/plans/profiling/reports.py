@@ -9,6 +9,7 @@ from riskframe.functions.features import NOT_EMPLOYED
 from riskframe.functions.values import finite_sql
 from riskframe.operators import hygiene, profile
 from riskframe.operators.correlation import correlations
+from riskframe.plans import job
 from riskframe.sources.contract import TARGET
 from riskframe.sources.tables import read_table
 
@@ -29,16 +30,19 @@ def target_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+@job
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what row hygiene removes and how rare defaults are among the rest."""
     return hygiene.class_balance(read_table(spark, data_dir, "applications"))
 
 
+@job
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns by how many of their values are missing."""
     return profile.missingness(usable_applications(spark, data_dir))
 
 
+@job
 def missingness_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare default rates with and without a value, to find columns whose absence is a signal."""
     decoded = F.nullif("days_employed", F.lit(NOT_EMPLOYED))
@@ -47,16 +51,19 @@ def missingness_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text column's number of categories and the share of the commonest."""
     return profile.cardinality(usable_applications(spark, data_dir))
 
 
+@job
 def category_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every category of every text column with its count, share and default rate."""
     return profile.category_rates(usable_applications(spark, data_dir))
 
 
+@job
 def target_rate_by_decile(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = DECILE_COLUMNS, bins: int = 10
 ) -> DataFrame:
@@ -64,6 +71,7 @@ def target_rate_by_decile(
     return profile.rate_by_bin(usable_applications(spark, data_dir), columns, bins)
 
 
+@job
 def correlation_screen(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
     """Find redundant numeric columns: pairs whose absolute correlation reaches the threshold."""
     rows = usable_applications(spark, data_dir)
@@ -73,6 +81,7 @@ def correlation_screen(spark: SparkSession, data_dir: str, *, threshold: float =
     return pairs.where(F.col("correlation") >= threshold)
 
 
+@job
 def target_correlation_top(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Rank the numeric columns that are most strongly correlated with default."""
     rows = usable_applications(spark, data_dir)
@@ -86,6 +95,7 @@ def target_correlation_top(spark: SparkSession, data_dir: str, *, top: int = 20)
     )
 
 
+@job
 def numeric_summary(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = SKEWED_COLUMNS
 ) -> DataFrame:
@@ -93,6 +103,7 @@ def numeric_summary(
     return profile.summary(usable_applications(spark, data_dir), columns)
 
 
+@job
 def document_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the document flags that are too constant to carry information."""
     rows = usable_applications(spark, data_dir)
@@ -110,6 +121,7 @@ def document_flag_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def missing_cause_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether having no car explains a missing car age, and no job the employer-phone flag."""
 
@@ -136,12 +148,14 @@ def missing_cause_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six percentiles of every numeric column in a single pass."""
     rows = usable_applications(spark, data_dir)
     return profile.sketch_quantiles(rows, profile.number_columns(rows), PER_MILLES)
 
 
+@job
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every column's number of distinct values in a single pass."""
     return profile.sketch_distinct(usable_applications(spark, data_dir))

@@ -9,6 +9,7 @@ from riskframe.functions.times import SECOND, to_micros
 from riskframe.operators import expiry, linear, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
+from riskframe.plans import job
 from riskframe.plans.serving.requests import validated_requests
 from riskframe.runtime import bounded_rows, materialize
 from riskframe.sources import event_log
@@ -24,6 +25,7 @@ _ENTRY = """
     n_writes bigint"""
 
 
+@job
 def payload_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give equal applications one key per model version, however spelled, and count the repeats."""
     validated, inputs = validated_requests(spark, data_dir)
@@ -62,6 +64,7 @@ class _Service:
         return self.scorer.score(items, self.models, keep)
 
 
+@job
 def score_cache_reuse(
     spark: SparkSession, data_dir: str, *, ttl_seconds: int = TTL_SECONDS, output: str | None = None
 ) -> DataFrame:
@@ -115,6 +118,7 @@ def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_secon
     return service.score(stored, ["cache_key", *ITEM, "stored_at", "n_writes"])
 
 
+@job
 def score_store_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.features import DERIVED, require_sources, with_features
 from riskframe.models.bundle import Bundle
-from riskframe.models.fitting import logistic_regression, out_of_fold, with_probability
+from riskframe.models.fitting import TrainingSet, logistic_regression, with_probability
 from riskframe.models.stages import Preparer, model_groups
 from riskframe.operators import validation
 from riskframe.operators.balancing import ClassSizes
 from riskframe.operators.hygiene import usable_rows
 from riskframe.operators.ranking import DEFAULT_THRESHOLD
 from riskframe.operators.sampling import SEED
+from riskframe.plans import job
 from riskframe.plans.training.experiment import Experiment
 from riskframe.runtime import in_parallel, literal_table, materialize, scratch_path, spread
-from riskframe.sources.contract import ID, TARGET, FeatureGroups
+from riskframe.sources.contract import ID, TARGET, FeatureGroups, read_contract
+from riskframe.sources.synthetic import synthetic_applications
 from riskframe.sources.tables import read_table
 
 BASELINE = "logistic_regression"
@@ -22,25 +24,29 @@ BASELINE = "logistic_regression"
 
 def _score_all(spark: SparkSession, data_dir: str, model: str, seed: int) -> DataFrame:
     experiment = Experiment.over(spark, data_dir, seed)
-    scored = with_probability(experiment.fit(model), experiment.rows)
-    return scored.select(ID, TARGET, "split", "probability")
+    scored = with_probability(experiment.fit(model), experiment.training.prepared)
+    return scored.selectExpr(ID, TARGET, "if(is_train, 'train', 'test') as split", "probability")
 
 
+@job
 def logistic_baseline(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Fit a logistic regression on the training split and score every usable application."""
     return _score_all(spark, data_dir, BASELINE, seed)
 
 
+@job
 def random_forest_model(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Fit a forest of 200 trees on the training split and score every usable application."""
     return _score_all(spark, data_dir, "random_forest", seed)
 
 
+@job
 def boosted_trees_model(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Fit 300 boosted trees on the training split and score every usable application."""
     return _score_all(spark, data_dir, "boosted_trees", seed)
 
 
+@job
 def out_of_fold_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -52,9 +58,10 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Score every usable application with a model, preparation included, that never saw it."""
     experiment = Experiment.over(spark, data_dir, seed)
-    return out_of_fold(experiment.line, folds, experiment.learner(model, arm))
+    return experiment.out_of_fold(experiment.line, folds, model, arm)
 
 
+@job
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how one standard deviation of each derived feature moves the log odds of default."""
     rows = usable_rows(read_table(spark, data_dir, "applications"))
@@ -70,6 +77,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, weights.items(), "term string, weight double")
 
 
+@job
 def feature_ablation(
     spark: SparkSession, data_dir: str, *, model: str = BASELINE, seed: int = SEED
 ) -> DataFrame:
@@ -90,12 +98,29 @@ def feature_ablation(
     )
 
 
+@job
+def synthetic_bundle(
+    spark: SparkSession, data_dir: str, *, output: str, rows: int = 400, seed: int = 0
+) -> DataFrame:
+    """Save a bundle fitted on random rows, for testing a deployment, and return its scores on them."""
+    contract = read_contract(spark, data_dir)
+    made_up = synthetic_applications(spark, contract.inputs, rows, seed)
+    training = TrainingSet(made_up, F.lit(True), contract)
+    fitted = training.pipeline(training.fit(BASELINE))
+    metadata = {"model": BASELINE, "threshold": DEFAULT_THRESHOLD, "synthetic": True}
+    bundle = Bundle(fitted, contract.inputs, model_groups(contract.inputs), metadata)
+    bundle.save(spark, output)
+    return bundle.score(made_up, contract.inputs).select(ID, "probability", "decision", "threshold")
+
+
+@job
 def bundle_round_trip(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Score the valid requests with a fresh model and with its saved copy, which must agree."""
     experiment = Experiment.over(spark, data_dir)
-    inputs, fitted = experiment.contract.inputs, experiment.fit(BASELINE)
+    inputs = experiment.contract.inputs
+    fitted = experiment.training.pipeline(experiment.fit(BASELINE))
     path = output or scratch_path(spark, "bundle")
     metadata = {"model": BASELINE, "threshold": DEFAULT_THRESHOLD, **experiment.settings}
     Bundle(fitted, inputs, model_groups(inputs), metadata).save(spark, path)

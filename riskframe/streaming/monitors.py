@@ -7,6 +7,7 @@ from riskframe.functions.times import from_micros, to_micros
 from riskframe.functions.values import finite
 from riskframe.operators.events import CALL, LINK_MICROS, events_named, failed, with_request
 from riskframe.operators.lookup import lookup_join
+from riskframe.plans import job
 from riskframe.sources.outputs import MergedTable, Output, newest_per
 from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
@@ -25,6 +26,7 @@ def _window_start() -> Column:
     return from_micros(F.unix_micros("window.start"))
 
 
+@job
 def stream_request_windows(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +53,7 @@ def stream_request_windows(
     return runner.keep_current(windows, Output(spark, output), "windows", keys, every)
 
 
+@job
 def stream_decision_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -77,6 +80,7 @@ def stream_decision_monitor(
     return runner.keep_current(hours, Output(spark, output), "hours", ["hour_start"], every)
 
 
+@job
 def stream_prediction_trace(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:

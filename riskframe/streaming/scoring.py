@@ -7,6 +7,7 @@ from riskframe.functions.times import SECOND, from_micros
 from riskframe.operators import expiry, linear, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
+from riskframe.plans import job
 from riskframe.plans.serving.requests import INVALID, SCORED, answer
 from riskframe.runtime import materialize
 from riskframe.sources.contract import read_contract
@@ -23,6 +24,7 @@ def _requests(spark: SparkSession, data_dir: str, late_limit: str | None) -> Dat
     return runner.once(requests, "capture_id", "received_at", late_limit).drop("instant")
 
 
+@job
 def score_requests_stream(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +87,7 @@ def _revisions(new: DataFrame, logged: DataFrame, admitted: DataFrame, ttl_secon
     return revised.unionByName(unsettled.join(revised, ITEM, "left_anti"), allowMissingColumns=True)
 
 
+@job
 def stream_score_once_per_ttl(
     spark: SparkSession,
     data_dir: str,
