@@ -89,9 +89,9 @@ def modelling_rows(
 
 
 def with_probability(model: Transformer, rows: DataFrame, name: str = "probability") -> DataFrame:
-    """Append a fitted model's chance of target 1, and nothing else."""
+    """Append a fitted model's chance of target 1, leaving all other columns as they came."""
     chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+    return model.transform(rows.withColumn("_given", F.struct("*"))).select("_given.*", chance.alias(name))
 
 
 class TrainingSet:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskframe.functions.values import quoted
 from riskframe.runtime import materialize
 
 # One key in SLICE_ROWS starts a slice, until there are MAX_CUTS; after that slices grow instead.
@@ -37,7 +38,7 @@ class _Slices:
         keyed = df.withColumns(keys)
         keyed = materialize(keyed) if stage else keyed
         self.groups = [_GROUP, *groups]
-        self.helpers = [*keys, _SLICE]
+        self.columns = df.columns
         self.cuts = _sample_cuts(keyed, F.struct(*keys))
         self.rows = _with_slice(keyed, F.struct(*keys), [cut.text for cut in self.cuts])
         self.across = Window.partitionBy(*self.groups).orderBy(_SLICE)
@@ -54,7 +55,7 @@ class _Slices:
         rows = self.rows.withColumn("_real", F.lit(True))
         if carries is not None:
             rows = rows.unionByName(carries, allowMissingColumns=True)
-        return rows.withColumns(results).where("_real").drop("_real", *self.helpers)
+        return rows.withColumns(results).where("_real").selectExpr(*map(quoted, [*self.columns, *results]))
 
 
 def _sample_cuts(keyed: DataFrame, key: Column) -> list[Row]:

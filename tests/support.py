@@ -3,9 +3,11 @@
 import math
 import os
 from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -69,3 +71,33 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     cursor = duckdb_over(folder).execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_same_rows(result, cursor.fetchall())
+
+
+def write_deliveries(source: str, folder: Path, part: slice = slice(None)) -> str:
+    """Write some or all of the archived deliveries as the CSV files they were."""
+    texts: dict[str, dict[int, str]] = {}
+    for line in load(source, "application_lines").to_pylist():
+        texts.setdefault(line["file_name"], {})[line["line_no"]] = line["line_text"] or ""
+    folder.mkdir(exist_ok=True)
+    for name in sorted(texts)[part]:
+        lines = (texts[name].get(number, "") for number in range(1, max(texts[name]) + 1))
+        (folder / name).write_text("\n".join(lines), encoding="utf-8")
+    return str(folder)
+
+
+def roc_auc(rows: list) -> float:
+    """By counting all pairs."""
+    bad, good = (np.array([row.probability for row in rows if row.target == label]) for label in (1, 0))
+    return float(np.mean(np.sign(bad[:, None] - good) + 1) / 2)
+
+
+def request(capture_id: int, body: str | None, path: str = "/score", version: int = 7) -> dict:
+    """A made-up row of ``score_requests``."""
+    return {
+        "capture_id": capture_id,
+        "received_at": datetime(2025, 3, 3, 12),
+        "url_path": path,
+        "model_version": version,
+        "cache_up": True,
+        "body": body,
+    }
