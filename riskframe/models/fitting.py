@@ -17,7 +17,7 @@ from riskframe.models.trees import BoostingParams
 from riskframe.operators import sampling
 from riskframe.operators.balancing import ClassSizes, row_weight, synthetic_rows
 from riskframe.operators.hygiene import usable_rows
-from riskframe.runtime import for_iteration, materialize
+from riskframe.runtime import for_iteration, materialize, split_count
 from riskframe.sources.contract import ID, TARGET, ColumnContract
 
 
@@ -84,7 +84,7 @@ def modelling_rows(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     line = sampling.lined_up(rows, ID, TARGET, seed)
     return materialize(
-        line.repartition(max(cores, rows.rdd.getNumPartitions()), ID).sortWithinPartitions(ID)
+        line.repartition(max(cores, split_count(rows)), ID).sortWithinPartitions(ID)
     )
 
 
@@ -124,7 +124,7 @@ class TrainingSet:
             if self._resampled is None:
                 arrays = self.vectors.withColumn("features", vector_to_array("features"))
                 extra = synthetic_rows(arrays, self.sizes, seed=self.seed)
-                extra = extra.repartition(self.vectors.rdd.getNumPartitions(), "synthetic_no")
+                extra = extra.repartition(split_count(self.vectors), "synthetic_no")
                 extra = extra.sortWithinPartitions("synthetic_no").select(
                     TARGET, array_to_vector("features").alias("features")
                 )

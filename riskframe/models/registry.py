@@ -82,7 +82,7 @@ class Registry:
     def export(self, alias: str = gates.PRODUCTION, destination: str | None = None) -> None:
         """Publish the bundle behind an alias, stamped with alias, version and run."""
         current = self._aliased(alias).first()
-        folder = current and self._output("model_bundles").commits().get(current.model_version)
+        folder = current and self._output("model_bundles").commits.get(current.model_version)
         if not folder:
             raise LookupError(f"The alias {alias!r} names no version saved in {self.root}.")
         bundle = Bundle.read_from(self.spark, folder)

@@ -10,7 +10,7 @@ from riskframe.operators.texts import MIN_CLASS_SIZE
 from riskframe.plans import job
 from riskframe.runtime import materialize, spread
 from riskframe.sources.listing import read_listing
-from riskframe.sources.outputs import Output, write_tables
+from riskframe.sources.outputs import Output, write_table, write_tables
 from riskframe.sources.tables import read_table
 
 LEFTOVER_PREFIX = r"(?U)added on \d{1,2}/\d{1,2}/\d{2}"
@@ -26,7 +26,7 @@ def reduce_descriptions(
     Nothing is read if ``output`` already holds a complete result.
     """
     destination = Output(spark, output)
-    if not destination.commits():
+    if not destination.commits:
         reduced = read_listing(spark, listing).select(
             F.col(text_column).alias("description"), F.nullif("purpose", F.lit("")).alias("purpose")
         )
@@ -78,8 +78,7 @@ def curate_descriptions(
     """
     curated = split_texts(spark, data_dir, min_class_size, seed)
     with Output(spark, output).commit() as folder:
-        curated.write.partitionBy("split").parquet(f"{folder}/texts")
-        curated = spark.read.schema(curated.schema).parquet(f"{folder}/texts")
+        curated = write_table(curated, f"{folder}/texts", ["split"])
         write_tables(
             folder,
             class_sizes=curated.groupBy("label").agg(F.count("*").alias("n_texts")),

@@ -39,6 +39,8 @@ def purpose_classifier(
     terms = terms.select(*curated.columns, F.concat("words", "pairs").alias("terms"))
     examples = materialize(hashing.transform(terms).drop("terms"))
     train = examples.where("split = 'train'")
+    if train.isEmpty():
+        raise ValueError("There are no curated training texts.")
     indexer = StringIndexer(inputCol="label", outputCol="class_no").fit(train)
     names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
 

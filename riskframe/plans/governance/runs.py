@@ -93,7 +93,7 @@ def promotion_replay(spark: SparkSession, data_dir: str, *, output: str | None =
     promotions = history.where("version_no is not null").select("version_no", "run_id")
     registry = Output(spark, output)
     recorded = registry.read_appended("versions", VERSIONS)
-    if registry.commits() and not recorded.exceptAll(promotions).isEmpty():
+    if registry.commits and not recorded.exceptAll(promotions).isEmpty():
         raise ValueError(f"The runs contradict the versions already recorded at {registry.root}.")
     new = promotions.join(recorded, "version_no", "left_anti")
     if not new.isEmpty():

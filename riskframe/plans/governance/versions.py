@@ -105,7 +105,7 @@ def export_model_bundles(
     provenance = F.struct("alias_name", "model_version", "run_id", "model").alias("provenance")
     exports = resolved.where(exported).select(*bundles.columns, provenance, "alias_name")
     destination = Output(spark, output)
-    if destination.commits():
+    if destination.commits:
         earlier = read_exports(spark, destination.root)
         exports = exports.unionByName(earlier.join(exports, "alias_name", "left_anti"))
     with destination.commit() as folder:

@@ -1,17 +1,17 @@
 """Reusing the scores of equal applications: cache keys, hits and misses, and the score store."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import SECOND, to_micros
+from riskframe.functions.times import HOUR, SECOND, from_micros, to_micros
 from riskframe.operators import expiry, linear, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job
 from riskframe.plans.serving.requests import validated_requests
-from riskframe.runtime import bounded_rows, materialize
+from riskframe.runtime import bounded_rows, materialize, scratch_path
 from riskframe.sources import event_log
 from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import MergedTable, Output, write_table
@@ -20,9 +20,8 @@ from riskframe.sources.tables import read_table
 MAX_DAYS = 100_000
 
 _ENTRY = """
-    model_version bigint, cache_key string, capture_id bigint, item_no int,
-    stored_at timestamp_ntz, probability double, decision boolean, threshold double,
-    n_writes bigint"""
+    model_version bigint, cache_key string, at bigint, capture_id bigint, item_no int,
+    probability double, decision boolean, threshold double, n_writes bigint"""
 
 
 @job
@@ -55,10 +54,10 @@ class _Service:
         self.models = self.scorer.models(linear.servable(bundles, self.inputs))
 
     def items(self, requests: DataFrame) -> DataFrame:
-        """The keyed items of those ``requests`` that are valid and servable, checkpointed."""
+        """The keyed items of those ``requests`` that are valid and servable."""
         servable = self.models.join(requests, ["capture_id"], "left_semi")
         items = validation.accepted_items(validation.validate_once(servable, self.inputs))
-        return materialize(validation.with_cache_key(items, self.inputs))
+        return validation.with_cache_key(items, self.inputs)
 
     def score(self, items: DataFrame, keep: list[str]) -> DataFrame:
         return self.scorer.score(items, self.models, keep)
@@ -73,7 +72,7 @@ def score_cache_reuse(
     Only misses and bypasses reach the model; a hit takes the score of the miss that it met.
     """
     service = _Service(spark, data_dir)
-    items = service.items(service.requests)
+    items = materialize(service.items(service.requests))
     cached = items.where("cache_up").select("cache_key", "at", "received_at", *ITEM)
     through = expiry.with_opener(cached, ttl_seconds).selectExpr(
         *ITEM,
@@ -96,7 +95,7 @@ def score_cache_reuse(
 
 
 def _latest_entries(rows: DataFrame) -> DataFrame:
-    entry = F.struct("stored_at", *ITEM, "probability", "decision", "threshold")
+    entry = F.struct("at", *ITEM, "probability", "decision", "threshold")
     merged = rows.groupBy("model_version", "cache_key").agg(
         F.max(entry).alias("entry"), F.sum("n_writes").alias("n_writes")
     )
@@ -106,7 +105,7 @@ def _latest_entries(rows: DataFrame) -> DataFrame:
 def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_seconds: int) -> DataFrame:
     """The entries that a day's items store, given those that were still ``live`` at midnight."""
     arrival = ["cache_key", "at", *ITEM]
-    carried = live.withColumn("at", to_micros("stored_at")).select(*arrival)
+    carried = live.select(*arrival)
     opened = expiry.openings(items.select(*arrival).unionByName(carried), ttl_seconds)
     last_misses = (
         opened.join(carried, ["cache_key", "at"], "left_anti")
@@ -114,8 +113,7 @@ def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_secon
         .agg(F.max_by(F.struct(*ITEM), "at").alias("item"), F.count("*").alias("n_writes"))
         .select("item.*", "n_writes")
     )
-    stored = items.join(last_misses, ITEM).withColumnRenamed("received_at", "stored_at")
-    return service.score(stored, ["cache_key", *ITEM, "stored_at", "n_writes"])
+    return service.score(items.join(last_misses, ITEM), [*arrival, "n_writes"])
 
 
 @job
@@ -124,7 +122,7 @@ def score_store_upsert(
     data_dir: str,
     *,
     ttl_seconds: int = TTL_SECONDS,
-    until: date | None = None,
+    until: date = date.max,
     output: str | None = None,
 ) -> DataFrame:
     """Merge requests into the score store one day at a time, and return the store.
@@ -133,29 +131,32 @@ def score_store_upsert(
     last day to merge, while later days can still receive requests.
     """
     service = _Service(spark, data_dir)
-    requests = service.requests
     destination = Output(spark, output)
     store = MergedTable(destination, "store", _ENTRY, _latest_entries)
 
-    merged_through = max(destination.commits(), default=0)
-    by_day = requests.groupBy(F.to_date("received_at")).agg(F.max(to_micros("received_at")))
+    received_on = F.to_date("received_at")
+    by_day = service.requests.groupBy(received_on).agg(F.max(to_micros("received_at")))
     last_arrivals = dict(bounded_rows(by_day, MAX_DAYS, "days of requests"))
-    for day in sorted(last_arrivals):
-        if day.toordinal() <= merged_through or (until and day > until):
-            continue
-        start, end = (f"timestamp_ntz '{its}'" for its in (day, day + timedelta(days=1)))
-        todays = requests.where(f"cache_up and received_at >= {start} and received_at < {end}")
-        # An entry is only replaced once it has expired, so recent changes are the live entries.
-        live = store.unmerged().where(f"stored_at > {start} - interval {ttl_seconds} seconds")
-        changes = _day_changes(service, service.items(todays), live, ttl_seconds)
-        with destination.commit(day.toordinal()) as folder:
-            store.upsert(folder, changes)
-
-    age = max(last_arrivals.values(), default=0) - to_micros("stored_at")
+    merged_through = max(destination.commits, default=0)
+    days = [day for day in sorted(last_arrivals) if merged_through < day.toordinal() <= until.toordinal()]
+    if days:
+        # The log is parsed once and laid out by day, so that no day scans the others.
+        pending = service.requests.where(F.col("cache_up") & received_on.between(days[0], days[-1]))
+        items = service.items(pending).withColumn("day", received_on)
+        items = write_table(items, scratch_path(spark, "items"), ["day"])
+        for day in days:
+            midnight = (day - date(1970, 1, 1)).days * 24 * HOUR
+            # An entry is only replaced once it has expired, so recent changes are the live entries.
+            live = store.unmerged().where(F.col("at") > midnight - ttl_seconds * SECOND)
+            changes = _day_changes(service, items.where(F.col("day") == day), live, ttl_seconds)
+            with destination.commit(day.toordinal()) as folder:
+                store.upsert(folder, changes)
+
+    age = max(last_arrivals.values(), default=0) - F.col("at")
     return store.read().select(
         *ITEM,
         "model_version",
-        "stored_at",
+        from_micros(F.col("at")).alias("stored_at"),
         "probability",
         "decision",
         "threshold",

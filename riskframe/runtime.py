@@ -66,10 +66,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def split_count(df: DataFrame) -> int:
+    """The number of partitions of a scan or checkpoint, asked without compiling its columns."""
+    return df.select().rdd.getNumPartitions()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits; others are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores) if 2 * split_count(df) <= cores else df
 
 
 def for_iteration(df: DataFrame, rows: int) -> DataFrame:

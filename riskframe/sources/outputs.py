@@ -6,8 +6,9 @@ previous one, and nothing under a caller's path is ever deleted or renamed.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,17 @@ COMPACT_EVERY = 16
 
 
 class Output:
-    """A folder of numbered commits, each holding the tables and files of one run."""
+    """A folder of numbered commits, each holding the tables and files of one run.
+
+    It takes one writer at a time. The folder is listed once, so an instance sees what was
+    complete then, and its own commits since.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark, "output")).rstrip("/")
 
+    @cached_property
     def commits(self) -> dict[int, str]:
         """The folder of every complete commit, by ascending number."""
         markers = files.matching(self.spark, self.root, f"commit-*/{MARKER}")
@@ -33,19 +39,19 @@ class Output:
         return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
     def latest(self) -> str:
-        commits = self.commits()
-        if not commits:
+        if not self.commits:
             raise FileNotFoundError(f"No complete output at {self.root}.")
-        return commits[max(commits)]
+        return self.commits[max(self.commits)]
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to fill; it becomes visible if the block ends without an error."""
         if number is None:
-            number = max(self.commits(), default=0) + 1
+            number = max(self.commits, default=0) + 1
         folder = f"{self.root}/commit-{number:012d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.write_bytes(self.spark, f"{folder}/{MARKER}", b"")
+        self.commits[number] = folder
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Commit Parquet tables together and return them as written."""
@@ -58,13 +64,13 @@ class Output:
 
     def read_appended(self, name: str, schema) -> DataFrame:
         """A table to which every commit adds rows."""
-        parts = [f"{folder}/{name}" for folder in self.commits().values()]
+        parts = [f"{folder}/{name}" for folder in self.commits.values()]
         return self.spark.read.schema(schema).parquet(*parts)
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet and return it as it is read from there."""
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=list(partition_by))
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -88,7 +94,7 @@ class MergedTable:
 
     def _parts(self) -> list[str]:
         parts = []
-        for folder in reversed(self.output.commits().values()):
+        for folder in reversed(self.output.commits.values()):
             if files.exists(self.output.spark, f"{folder}/{self.name}"):
                 return [*parts, f"{folder}/{self.name}"]
             parts.append(f"{folder}/{self.name}-changes")

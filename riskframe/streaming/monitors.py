@@ -8,7 +8,7 @@ from riskframe.functions.values import finite
 from riskframe.operators.events import CALL, LINK_MICROS, events_named, failed, with_request
 from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job
-from riskframe.sources.outputs import MergedTable, Output, newest_per
+from riskframe.sources.outputs import MergedTable, Output, newest_per, write_table
 from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
 
@@ -101,9 +101,8 @@ def stream_prediction_trace(
     trace = MergedTable(destination, "trace", _TRACE, newest_per("event_id"))
 
     def relink(batch: DataFrame, batch_no: int, folder: str) -> None:
-        batch.write.parquet(f"{folder}/events")
-        known = open_predictions = spark.read.schema(events.schema).parquet(f"{folder}/events")
-        if destination.commits():
+        known = open_predictions = write_table(batch, f"{folder}/events")
+        if destination.commits:
             first, last = map(F.lit, known.agg(F.min("at"), F.max("at")).first())
             nearby = destination.read_appended("events", events.schema).where(
                 F.col("at").between(first - LINK_MICROS, last + LINK_MICROS)

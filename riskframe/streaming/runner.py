@@ -34,7 +34,7 @@ def run(
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in output.commits():
+        if batch_no in output.commits:
             # Replayed after a crash: the output is there, but the state still has to advance.
             batch.write.format("noop").mode("append").save()
             return

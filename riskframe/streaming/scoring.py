@@ -114,7 +114,7 @@ def stream_score_once_per_ttl(
         keyed = validation.with_cache_key(items, inputs).select(*logged.columns)
         keyed.write.parquet(f"{folder}/arrivals")
         new = spark.read.schema(_ARRIVAL).parquet(f"{folder}/arrivals")
-        if destination.commits():
+        if destination.commits:
             changes = _revisions(new, logged, admitted(), ttl_seconds)
         else:
             changes = _admissions(new, ttl_seconds)

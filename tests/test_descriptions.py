@@ -78,7 +78,8 @@ def test_curation_and_its_audits(spark, rough, output, at_scale):
         loans, merged = sum(len(texts[text]) for text in own), sum(given[text] != label for text in own)
         prefixes = sum(bool(re.search(r"added on \d\d?/\d\d?/\d\d", text)) for text in own)
         markup = sum("<br" in text for text in own)
-        classes.append((label, size, size / len(final), loans, merged, prefixes, markup, not prefixes + markup))
+        passed = prefixes + markup == 0
+        classes.append((label, size, size / len(final), loans, merged, prefixes, markup, passed))
     assert_same_rows(curation.description_curation_audit(spark, rough, min_class_size=40), classes)
 
     splits = []
@@ -95,7 +96,8 @@ def test_reducing_keeps_texts_unchanged_and_is_done_once(spark, tmp_path, output
     with gzip.open(listing, "wt", encoding="utf-8", newline="") as stream:
         rows = [("desc", "purpose"), *kept, ("", "x"), (None, "x")]
         csv.writer(stream, lineterminator="\n").writerows((key, *row) for key, row in enumerate(rows))
-    assert_same_rows(curation.reduce_descriptions(spark, str(listing), text_column="desc", output=output), kept)
+    reduced = curation.reduce_descriptions(spark, str(listing), text_column="desc", output=output)
+    assert_same_rows(reduced, kept)
     assert_same_rows(curation.reduce_descriptions(spark, str(tmp_path / "gone"), output=output), kept)
 
 

@@ -39,7 +39,8 @@ def tiff(pixels: np.ndarray, order: str = "<", deflate: bool = False, strip_rows
         for tag, value in fields.items()
     ]
     head = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(entries))
-    return b"".join([head, *entries, struct.pack(f"{order}{1 + 2 * len(strips)}I", 0, *offsets, *sizes), *strips])
+    places = struct.pack(f"{order}{1 + 2 * len(strips)}I", 0, *offsets, *sizes)
+    return b"".join([head, *entries, places, *strips])
 
 
 def png_pixels(content: bytes) -> np.ndarray:
@@ -159,7 +160,8 @@ def test_curating_shards_into_a_tree(spark, tmp_path, output):
     add_rows(tmp_path, "shard_manifest", [{"file_name": "train-9.parquet", "expected_bytes": 1}])
 
     def curate(**quotas) -> list:
-        return images.curate_documents(spark, str(tmp_path), shards=str(shards), output=output, **quotas).collect()
+        options = {"shards": str(shards), "output": output, **quotas}
+        return images.curate_documents(spark, str(tmp_path), **options).collect()
 
     with pytest.raises(ValueError, match="2 pages per class for 'test'"):
         curate(test_quota=2)

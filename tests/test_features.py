@@ -56,7 +56,9 @@ def test_column_analysis_publishes_its_lists_and_reports(spark, tiny, output):
 
 
 def test_features_never_overflow_and_tolerate_absent_columns(spark):
-    row = spark.sql("select 1e308d amt_credit, 1e-308d amt_income_total, 365243 days_employed, 'x' amt_annuity")
+    row = spark.range(1).selectExpr(
+        "1e308d as amt_credit", "1e-308d as amt_income_total", "365243 as days_employed", "'x' as amt_annuity"
+    )
     derived = with_features(row).select("days_employed", "flag_not_employed", *DERIVED).first().asDict()
     present = {name: value for name, value in derived.items() if value is not None}
     assert present == {"flag_not_employed": 1.0, "ext_source_count": 0.0}
@@ -110,7 +112,7 @@ def test_stratified_sizes(spark, rough, query, marked, size):
 
 
 def test_a_request_gets_the_vector_of_the_equal_application(spark, tiny, tmp_path):
-    vectors = {row.sk_id_curr: row.features for row in preparation.prepared_training_vectors(spark, tiny).collect()}
+    vectors = dict(preparation.prepared_training_vectors(spark, tiny).drop("target").collect())
     application = next(row for row in load(tiny, "applications").to_pylist() if row["sk_id_curr"] in vectors)
     fields = {name.upper(): application[name] for name in read_contract(spark, tiny).inputs.columns}
     fields = {name: value for name, value in fields.items() if value == value}
@@ -131,7 +133,7 @@ def test_oversampling_interpolates_between_true_neighbours(spark, tiny):
     rare = {row.sk_id_curr: np.array(row.features) for row in prepared if row.target == 1}
     expected = []
     for key, vector in rare.items():
-        others = sorted((float(np.linalg.norm(vector - rare[other])), other) for other in rare if other != key)
+        others = sorted((math.dist(vector, rare[other]), other) for other in rare if other != key)
         expected += [(key, rank, other, distance) for rank, (distance, other) in enumerate(others[:5], 1)]
     assert_same_rows(preparation.minority_neighbours(spark, tiny), expected)
 

@@ -109,7 +109,7 @@ def test_correlation_is_pairwise_and_stable(spark):
 
 def test_groups_follow_values(spark):
     rows = spark.range(4).selectExpr(
-        "id as sk_id_curr", "id % 2 as flag", "5 as five", "double(null) as void", "id > 1 as yes", "'Y' as car"
+        "id as target", "id % 2 as flag", "5 as five", "double(null) as void", "id > 1 as yes", "'Y' as car"
     )
     assert profile.observed_groups(rows).to_dict() == {
         "numeric": ["five", "void"],

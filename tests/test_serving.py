@@ -50,7 +50,8 @@ def copy_tables(source: str, folder: Path, *names: str) -> str:
 
 
 def move(move_id: int, alias: str, version: int) -> dict:
-    return {"move_id": move_id, "alias_name": alias, "model_version": version, "moved_at": datetime(2026, 1, 1)}
+    moved_at = datetime(2026, 1, 1)
+    return {"move_id": move_id, "alias_name": alias, "model_version": version, "moved_at": moved_at}
 
 
 def test_validation_cases(spark, tiny, tmp_path, output):
@@ -66,7 +67,8 @@ def test_validation_cases(spark, tiny, tmp_path, output):
 
 def test_undefined_terms_add_nothing(spark, tiny, tmp_path):
     def term(feature, kind="number", **changes) -> dict:
-        return {"feature": feature, "kind": kind, "fill": 3, "center": 1, "spread": 2, "weight": 0.1, **changes}
+        usual = {"fill": 3, "center": 1, "spread": 2, "weight": 0.1}
+        return {"feature": feature, "kind": kind, **usual, **changes}
 
     terms = [
         term("amt_credit"),
@@ -114,10 +116,10 @@ def test_cache_keys_follow_payloads(spark, rough):
 
 def test_the_store_resumes_after_the_last_merged_day(spark, rough, output):
     caching.score_store_upsert(spark, rough, until=date(2025, 3, 8), output=output)
-    earlier = Output(spark, output).commits()
+    earlier = Output(spark, output).commits
     for _ in range(2):
         store = caching.score_store_upsert(spark, rough, output=output)
-        assert list(Output(spark, output).commits().values())[:-1] == list(earlier.values())
+        assert list(Output(spark, output).commits.values())[:-1] == list(earlier.values())
     assert_matches_sql(store, rough, statement("score_store_upsert"))
 
 
@@ -186,7 +188,8 @@ def test_event_lines_hold_only_their_own_fields(spark, tiny, output):
 
 
 @pytest.mark.parametrize(
-    "limits", [{"min_requests": -1}, {"max_p95_ms": math.inf}, {"max_p95_ms": "soon"}, {"max_fail_ratio": 1.5}]
+    "limits",
+    [{"min_requests": -1}, {"max_p95_ms": math.inf}, {"max_p95_ms": "soon"}, {"max_fail_ratio": 1.5}],
 )
 def test_load_limits_are_checked(limits):
     with pytest.raises(ValueError, match=next(iter(limits))):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -77,10 +78,11 @@ def test_ablation_counts_features(spark, tiny):
 
 def test_grid_records_its_runs_and_is_reused_while_fresh(spark, small, output, monkeypatch):
     def grid(**options) -> list:
-        return selection.model_imbalance_grid(spark, small, output=output, params=FEW_TREES, **options).collect()
+        options = {"output": output, "params": FEW_TREES, **options}
+        return selection.model_imbalance_grid(spark, small, **options).collect()
 
     cells = grid()
-    assert [cell[:2] for cell in cells] == [(model, arm) for arm in selection.ARMS for model in selection.MODELS]
+    assert [(cell.imbalance, cell.model) for cell in cells] == list(product(selection.ARMS, selection.MODELS))
     assert [cell.rank_no for cell in sorted(cells, key=lambda cell: -cell.pr_auc)] == list(range(1, 10))
     assert all(cell.tn + cell.fp + cell.fn + cell.tp == cell.n_test and cell.roc_auc > 0.6 for cell in cells)
     assert min(cells[3].recall_score, cells[6].recall_score) > cells[0].recall_score
@@ -108,7 +110,8 @@ def test_promotion_needs_both_gates(spark, tiny, tmp_path, output):
     # The outside score is made up to give the label away, so that the model beats the incumbent.
     table = load(tiny, "applications")
     place = table.column_names.index("ext_source_2")
-    add_rows(tmp_path, "applications", table.set_column(place, "ext_source_2", table["target"].cast("double")))
+    table = table.set_column(place, "ext_source_2", table["target"].cast("double"))
+    add_rows(tmp_path, "applications", table)
     for name in ("column_specs", "training_runs", "model_bundles", "alias_moves"):
         add_rows(tmp_path, name, load(tiny, name))
     options = {"output": output, "models": ["boosted_trees"], "arms": ["none", "class_weight"], "folds": 2}
