@@ -51,7 +51,7 @@ class Family:
 
 # Add an entry to offer another family to the grid and the training job.
 FAMILIES = {
-    "logistic_regression": Family(logistic_regression, {"maxIter": 1000}, many_passes=True),
+    "logistic_regression": Family(logistic_regression, {"maxIter": 1000, "tol": 1e-8}, many_passes=True),
     "random_forest": Family(
         random_forest, {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 20}
     ),

@@ -1,5 +1,6 @@
 """Run history, model versions and aliases, kept as append-only tables. One writer at a time."""
 
+import json
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -16,6 +17,9 @@ from riskframe.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
+# New runs also keep their parameters as JSON, since ``params`` only has room for those of boosting.
+_SCHEMAS = {**SCHEMAS, "training_runs": f"{SCHEMAS['training_runs']}, parameters string"}
+
 
 def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -36,16 +40,16 @@ class Registry:
 
     def table(self, name: str) -> DataFrame:
         """All of ``training_runs``, ``model_bundles`` or ``alias_moves``."""
-        own = self._output(name).read_appended("rows", SCHEMAS[name])
+        own = self._output(name).read_appended("rows", _SCHEMAS[name])
         if self.history_dir is None:
             return own
-        return own.unionByName(read_table(self.spark, self.history_dir, name))
+        return own.unionByName(read_table(self.spark, self.history_dir, name), allowMissingColumns=True)
 
     def _next(self, name: str, column: str) -> int:
         return (self.table(name).agg(F.max(column)).first()[0] or 0) + 1
 
     def _append(self, name: str, rows: list[dict]) -> None:
-        self._output(name).publish(rows=literal_table(self.spark, rows, SCHEMAS[name]).coalesce(1))
+        self._output(name).publish(rows=literal_table(self.spark, rows, _SCHEMAS[name]).coalesce(1))
 
     def new_sweep(self) -> int:
         return self._next("training_runs", "sweep_id")
@@ -54,7 +58,10 @@ class Registry:
         """Record runs, given as values of ``training_runs`` columns, and return their ids."""
         first = self._next("training_runs", "run_id")
         shared = {"sweep_id": sweep_id, "run_kind": run_kind, "started_at": now()}
-        rows = [{**shared, **run, "run_id": run_id} for run_id, run in enumerate(runs, first)]
+        rows = [
+            {**shared, **run, "run_id": run_id, "parameters": json.dumps(run.get("params", {}))}
+            for run_id, run in enumerate(runs, first)
+        ]
         self._append("training_runs", rows)
         return [row["run_id"] for row in rows]
 

@@ -29,31 +29,36 @@ class Scale(NamedTuple):
 
 
 def _chunk_moments(slot: int, values: np.ndarray) -> tuple:
-    n = len(values)
-    return n, values.mean(), values.var(), values[0], values[-1], values[(n - 1) // 2], values[n // 2]
+    """Count, mean and variance, then the values at 0%, 49% and 50% of the way from either end."""
+    ranks = [(len(values) - 1) * percent // 100 for percent in (0, 49, 50)]
+    return len(values), values.mean(), values.var(), *values[ranks], *values[::-1][ranks]
 
 
 def _moments(df: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """Per column with a value: its moments, and a bracket around its median.
+    """One row per column with a value: its moments, and a bracket around its median.
 
-    The median of the whole lies between the lowest and the highest median of its chunks.
+    The median of the whole lies between the lowest and the highest median of its chunks. With a
+    margin of one percent the same holds without the tiniest chunks, whose medians stray the most.
     """
-    chunks = summarise_numbers(
-        df,
-        columns,
-        _chunk_moments,
-        "n long, own double, variance double, least double, most double, low double, high double",
+    ends = ", ".join(f"{end}_{percent} double" for end in ("low", "high") for percent in (0, 49, 50))
+    chunks = summarise_numbers(df, columns, _chunk_moments, f"n long, own double, variance double, {ends}")
+    context = {
+        "mean": F.expr("sum(n * own) over (partition by slot) / sum(n) over (partition by slot)"),
+        "sizeable": F.expr("100 * n >= avg(n) over (partition by slot)"),
+    }
+    return (
+        chunks.withColumns(context)
+        .groupBy("slot")
+        .agg(
+            F.expr("sum(n) as n"),
+            F.expr("min(mean) as mean"),
+            F.expr("sum(n * (variance + pow(own - mean, 2))) / sum(n) as variance"),
+            F.expr("min(low_0) = max(high_0) as constant"),
+            F.expr("greatest(min(low_50), min(if(sizeable, low_49, null))) as low"),
+            F.expr("least(max(high_50), max(if(sizeable, high_49, null))) as high"),
+        )
+        .collect()
     )
-    mean = F.expr("sum(n * own) over (partition by slot) / sum(n) over (partition by slot)")
-    merged = chunks.withColumn("mean", mean).groupBy("slot")
-    return merged.agg(
-        F.expr("sum(n) as n"),
-        F.expr("min(mean) as mean"),
-        F.expr("sum(n * (variance + pow(own - mean, 2))) / sum(n) as variance"),
-        F.expr("min(least) = max(most) as constant"),
-        F.expr("min(low) as low"),
-        F.expr("max(high) as high"),
-    ).collect()
 
 
 def _medians(df: DataFrame, brackets: dict[str, tuple[float, float]]) -> dict[str, float]:
@@ -113,6 +118,7 @@ def vocabulary(df: DataFrame, groups: FeatureGroups) -> DataFrame:
         )
         .withColumnRenamed("column_name", "feature")
     )
+    # One row per column, and so safe to broadcast.
     fills = counts.groupBy("feature").agg(F.expr("min(struct(-n, flag, category)).category as fill"))
     return (
         numbered(counts, ["feature"], ["category"], "place", stage=False)

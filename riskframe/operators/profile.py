@@ -98,6 +98,7 @@ def missingness(df: DataFrame) -> DataFrame:
         F.expr("n_rows - n_present as n_missing"),
         share(F.expr("100 * (n_rows - n_present)"), "n_rows").alias("pct_missing"),
     )
+    # The window sees one row per column.
     worst_first = Window.orderBy(F.desc("n_missing"), "column_name")
     return named(report, df.columns).withColumn("rank_no", F.row_number().over(worst_first))
 
@@ -143,8 +144,8 @@ def category_rates(df: DataFrame) -> DataFrame:
     """Every value of every text column with its count, share and mean target."""
     columns = text_columns(df)
     counts = value_counts(cells(df, columns, "string", [TARGET]), F.avg(TARGET).alias("rate"))
-    totals = _presence(df.selectExpr(*map(quoted, columns)))
-    report = counts.join(F.broadcast(totals), "slot").selectExpr(
+    one_per_column = _presence(df.selectExpr(*map(quoted, columns)))
+    report = counts.join(F.broadcast(one_per_column), "slot").selectExpr(
         "slot", "value as category", "n", "n / n_present as share", "rate as target_rate"
     )
     return named(report, columns)

@@ -6,9 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookup import lookup_join
 from riskframe.operators.ordered import running_sums
-from riskframe.runtime import materialize
 
 MEDIAN = Fraction(1, 2)
 
@@ -57,28 +55,35 @@ def quantile_bins(df: DataFrame, groups: Sequence[str], bins: int = 10) -> DataF
 
     Equal edges merge. A bin includes its upper edge, and the first also its lower one. A group
     with a single distinct value has no bins.
+
+    A value's rank alone tells between which two edges it lies. So the values are first reduced to
+    at most ``bins + 1`` pieces per group, and the edges are read off the ends of those.
     """
-    counts = materialize(
-        df.where(F.col("value").isNotNull())
-        .groupBy(*groups, "value")
-        .agg(F.count("*").alias("n"), F.sum("target").alias("positives"))
-    )
-    cuts = F.array(*(quantile(Fraction(step, bins)) for step in range(bins + 1)))
-    edges = (
-        running_sums(counts, groups, ["value"], ["n"], stage=False)
+    present = df.where(F.col("value").isNotNull())
+    edges_below = f"({bins} * (cum_n - n) + total_n - 2) div (total_n - 1)"
+    piece = """struct(max(cum_n) as cum_n, min(value) as low, max(value) as high, sum(n) as n,
+                      sum(n * value) as value_sum, sum(positives) as positives) as piece"""
+    pieces = (
+        distribution(present, groups, F.sum("target").alias("positives"))
+        .where("n < total_n")
+        .groupBy(*groups, F.expr(edges_below))
+        .agg(F.expr(piece))
         .groupBy(*groups)
-        .agg(F.array_distinct(cuts).alias("edges"))
-        .where(F.size("edges") > 1)
+        .agg(F.expr("sort_array(collect_list(piece)) as pieces"), F.expr("sum(piece.n) - 1 as top"))
     )
+    onward, weight = f"filter(pieces, its -> its.cum_n > k * top div {bins})", f"(k * top % {bins} / {bins})"
+    edge = f"""{onward}[0].high + if({weight} > 0 and {onward}[0].cum_n = k * top div {bins} + 1,
+                                     ({onward}[1].low - {onward}[0].high) * {weight}, 0)"""
     return (
-        lookup_join(counts, edges, groups, ["value"])
-        .withColumn("bin_no", F.expr("greatest(1, size(filter(edges, edge -> edge < value)))"))
+        pieces.withColumn("edges", F.expr(f"array_distinct(transform(sequence(0, {bins}), k -> {edge}))"))
+        .select(*groups, "edges", F.inline("pieces"))
+        .withColumn("bin_no", F.expr("greatest(1, size(filter(edges, edge -> edge < high)))"))
         .groupBy(*groups, "bin_no")
         .agg(
             F.expr("min(edges[bin_no - 1]) as low_edge"),
             F.expr("min(edges[bin_no]) as high_edge"),
             F.expr("sum(n) as n"),
-            F.expr("sum(n * value) / sum(n) as mean_value"),
+            F.expr("sum(value_sum) / sum(n) as mean_value"),
             F.expr("sum(positives) / sum(n) as target_rate"),
         )
     )

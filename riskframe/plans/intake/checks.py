@@ -127,6 +127,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str, *, folder: str | None =
     """Name the columns that each delivered file lacks, adds, repeats or has moved."""
     specs = read_table(spark, data_dir, "column_specs")
     expected = specs.selectExpr("upper(column_name) as header_name", "column_no as expected_no")
+    # Reading the contract also checks that the table of columns is small enough to broadcast.
     names = texts_sql(name.upper() for name in read_contract(spark, data_dir).kinds)
     problem = """case when expected_no is null then 'unexpected'
                       when found_no is null then 'missing'

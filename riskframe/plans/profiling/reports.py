@@ -85,7 +85,8 @@ def correlation_screen(spark: SparkSession, data_dir: str, *, threshold: float =
 def target_correlation_top(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Rank the numeric columns that are most strongly correlated with default."""
     rows = usable_applications(spark, data_dir)
-    strongest_first = [F.abs("correlation").desc(), "column_name"]
+    # One row per column is ranked. Twelve digits let equal columns tie despite float error.
+    strongest_first = [F.bround(F.abs("correlation"), 12).desc(), "column_name"]
     return (
         target_correlations(rows, profile.number_columns(rows))
         .where("correlation is not null")

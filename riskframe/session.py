@@ -24,6 +24,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Folds and micro-batches repeat their plans; keep the code that was compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,6 +49,10 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "12g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "8",
+        # Small inputs should still use every core, and not clear 64 MB of memory for each sort.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.buffer.pageSize": "2m",
     }
     return build_session({**local, **(settings or {})})

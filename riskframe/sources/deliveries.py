@@ -70,14 +70,18 @@ def accepted_headers(lines: DataFrame, contract: ColumnContract) -> DataFrame:
     return accepted.select("file_name", F.lit(True).alias("header_ok")).distinct()
 
 
-def parse_records(lines: DataFrame, contract: ColumnContract) -> DataFrame:
+def parse_records(
+    lines: DataFrame, contract: ColumnContract, headers_in: DataFrame | None = None
+) -> DataFrame:
     """One row per record: its place, ``status``, typed columns, and ``raw``, the fields as text.
 
     Numbers become doubles, and null unless they are finite decimals. The status is 'bad_header',
-    'malformed', 'no_target', 'xna_gender' or 'kept'; the first two have no values.
+    'malformed', 'no_target', 'xna_gender' or 'kept'; the first two have no values. If ``lines``
+    holds only parts of files, ``headers_in`` has their first lines.
     """
     records = lines.where("line_no != 1 and line_text != ''")
-    records = lookup_join(records, accepted_headers(lines, contract), ["file_name"], ["line_no"], "left")
+    headers = accepted_headers(lines if headers_in is None else headers_in, contract)
+    records = lookup_join(records, headers, ["file_name"], ["line_no"], "left")
     unquoted = """regexp_replace(line_text, '"[^"]*"', '')"""
     fault = f"""case
         when header_ok is null then 'bad_header'

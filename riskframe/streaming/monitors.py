@@ -17,9 +17,12 @@ _TRACE = """
     url_path string, status_code bigint, duration_ms double, batch_no bigint"""
 
 
-def _events(spark: SparkSession, data_dir: str, name: str, late_limit: str | None) -> DataFrame:
+def _events(
+    spark: SparkSession, data_dir: str, name: str, late_limit: str | None, *columns: str
+) -> DataFrame:
     events = stream_table(spark, data_dir, "service_events").where(F.col("event_name") == name)
-    return runner.once(events, "event_id", "event_time", late_limit)
+    narrowed = events.select("event_id", "event_time", *columns)
+    return runner.once(narrowed, "event_id", "event_time", late_limit)
 
 
 def _window_start() -> Column:
@@ -37,7 +40,7 @@ def stream_request_windows(
 ) -> DataFrame:
     """Keep traffic, failures and tail latency current for each endpoint and five-minute window."""
     windows = (
-        _events(spark, data_dir, "request", late_limit)
+        _events(spark, data_dir, "request", late_limit, "url_path", "status_code", "duration_ms")
         .where("url_path is not null")
         .groupBy(F.window("instant", "5 minutes"), "url_path")
         .agg(
@@ -63,9 +66,10 @@ def stream_decision_monitor(
     every: str | None = None,
 ) -> DataFrame:
     """Keep hourly risk, flags, cache hits and decisions that contradict their threshold current."""
+    fields = ["probability", "decision", "threshold", "cache_status"]
     contradicts = F.col("decision") != (finite("probability") >= finite("threshold"))
     hours = (
-        _events(spark, data_dir, "prediction", late_limit)
+        _events(spark, data_dir, "prediction", late_limit, *fields)
         .groupBy(F.window("instant", "1 hour"))
         .agg(
             F.count("*").alias("n_predictions"),

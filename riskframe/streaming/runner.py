@@ -1,7 +1,9 @@
 """Running a stream into an ``Output`` exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,26 @@ from riskframe.functions.times import to_micros
 from riskframe.sources.outputs import MergedTable, Output, newest_per
 
 
+def thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop repeats of ``key`` within each Arrow batch.
+
+    Streaming deduplication has no map-side step, so a flood of one row would all reach one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def once(stream: DataFrame, key: str, time: str, late_limit: str | None) -> DataFrame:
     """Drop repeats of ``key``, and add ``instant``: the zoneless UTC column ``time`` as event time.
 
     Without a ``late_limit`` a row counts however late it is, so state is kept for good. With one,
     such as '36 hours', older state is evicted and rows that come later than that are ignored.
     """
-    timed = stream.withColumn("instant", F.timestamp_micros(to_micros(time)))
+    timed = thinned(stream, key).withColumn("instant", F.timestamp_micros(to_micros(time)))
     if late_limit is None:
         return timed.dropDuplicates([key])
     return timed.withWatermark("instant", late_limit).dropDuplicates([key, "instant"])

@@ -11,7 +11,7 @@ from riskframe.runtime import materialize
 from riskframe.sources import deliveries
 from riskframe.sources.contract import ID, TARGET, ColumnContract, read_contract
 from riskframe.sources.outputs import MergedTable, Output
-from riskframe.sources.tables import stream_table
+from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming import runner
 
 # From here on a double no longer tells neighbouring whole numbers apart.
@@ -27,6 +27,7 @@ def stream_description_upsert(
     A withdrawn text stays in the stored table with a null label.
     """
     loans = stream_table(spark, data_dir, "loan_descriptions").where("description is not null")
+    loans = runner.thinned(loans.select("loan_id", "purpose", "description"), "loan_id")
     current = texts.by_text(texts.clean_loans(loans.dropDuplicates(["loan_id"])))
     stored = runner.keep_current(current, Output(spark, output), "texts", ["clean_text"], every)
     return stored.where("label is not null")
@@ -54,7 +55,7 @@ def stream_application_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
-    folder: str,
+    folder: str | None = None,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -62,6 +63,7 @@ def stream_application_upsert(
 
     The record in the file with the highest name wins, then the last line, whatever order the
     files came in. Records that are not taken are appended to ``quarantine`` with a reason.
+    Without a folder, the table of archived lines is followed instead.
     """
     contract = read_contract(spark, data_dir)
     destination = Output(spark, output)
@@ -74,7 +76,11 @@ def stream_application_upsert(
     )
 
     def load(batch: DataFrame, batch_no: int, commit: str) -> None:
-        records = deliveries.parse_records(deliveries.number_lines(batch), contract)
+        if folder:
+            records = deliveries.parse_records(deliveries.number_lines(batch), contract)
+        else:
+            archive = read_table(spark, data_dir, "application_lines")
+            records = deliveries.parse_records(batch, contract, headers_in=archive)
         records = materialize(records.withColumn("reason", reason).drop("raw", "status"))
         refused = records.where("reason is not null").select("file_name", "line_no", "reason")
         refused.write.parquet(f"{commit}/quarantine")
@@ -83,5 +89,9 @@ def stream_application_upsert(
         taken = taken.withColumns({name: value.cast("long") for name, value in whole.items()})
         table.upsert(commit, _last_delivered(taken))
 
-    runner.run(deliveries.stream_text(spark, folder), destination, load, every)
+    if folder:
+        arriving = deliveries.stream_text(spark, folder)
+    else:
+        arriving = stream_table(spark, data_dir, "application_lines")
+    runner.run(arriving, destination, load, every)
     return table.read().select(ID, "file_name", "line_no", TARGET, "amt_credit", "n_records")

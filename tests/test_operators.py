@@ -95,6 +95,13 @@ def test_medians_are_exact_when_partitions_differ(spark):
     )
 
 
+@pytest.mark.parametrize("stray", [-1e9, 1e9])
+def test_medians_count_the_rows_of_tiny_partitions(spark, stray):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("double(id) as x")
+    rows = rows.union(spark.range(0, 12, 1, 2).select(F.lit(stray)))
+    assert number_statistics(rows, ["x"])[0].fill == np.median([*range(5000), *[stray] * 12])
+
+
 def test_correlation_is_pairwise_and_stable(spark):
     rows = spark.range(0, 2000, 1, 6).selectExpr(
         "1e9 + sin(id) as far",

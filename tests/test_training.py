@@ -87,7 +87,7 @@ def test_grid_records_its_runs_and_is_reused_while_fresh(spark, small, output, m
     assert all(cell.tn + cell.fp + cell.fn + cell.tp == cell.n_test and cell.roc_auc > 0.6 for cell in cells)
     assert min(cells[3].recall_score, cells[6].recall_score) > cells[0].recall_score
     registry = Registry(spark, output)
-    assert registry.table("training_runs").where("fit_seconds > 0").count() == 9
+    assert registry.table("training_runs").where("fit_seconds > 0 and parameters != '{}'").count() == 9
     assert registry.table("alias_moves").isEmpty()
 
     monkeypatch.setattr(Experiment, "grid", lambda *arguments: 1 / 0)
