@@ -74,7 +74,7 @@ def bundle_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, output: str) -> DataFrame:
     """The exported bundles, one per ``alias_name``, each with its ``provenance``."""
-    exports = spark.read.schema(_EXPORT).parquet(f"{Output(spark, output).latest()}/bundles")
+    exports = Output(spark, output).read("bundles", _EXPORT)
     return exports.withColumn("alias_name", F.col("provenance.alias_name"))
 
 

@@ -1,9 +1,11 @@
-"""Small-file access on any file system that Spark can read."""
+"""Access to paths on any file system that Spark can read."""
 
 import json
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +39,14 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def read_parquet(
+    spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None
+) -> DataFrame:
+    """Read exactly these paths, none of them as a glob; with a schema there may be none at all."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, paths))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; an existing one is an error and is never replaced."""
     system, location = _locate(spark, path)

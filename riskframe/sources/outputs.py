@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.runtime import in_parallel, scratch_path
 from riskframe.sources import files
@@ -19,6 +20,9 @@ from riskframe.sources import files
 MARKER = "_COMMITTED"
 COMPACT_EVERY = 16
 
+Schema = StructType | str
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Output:
     """A folder of numbered commits, each holding the tables and files of one run.
@@ -58,20 +62,20 @@ class Output:
         with self.commit() as folder:
             return write_tables(folder, **tables)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A table as the latest commit left it."""
-        return self.spark.read.parquet(f"{self.latest()}/{name}")
+        return files.read_parquet(self.spark, [f"{self.latest()}/{name}"], schema)
 
-    def read_appended(self, name: str, schema) -> DataFrame:
+    def read_appended(self, name: str, schema: Schema) -> DataFrame:
         """A table to which every commit adds rows."""
         parts = [f"{folder}/{name}" for folder in self.commits.values()]
-        return self.spark.read.schema(schema).parquet(*parts)
+        return files.read_parquet(self.spark, parts, schema)
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet and return it as it is read from there."""
     table.write.parquet(path, partitionBy=list(partition_by))
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return files.read_parquet(table.sparkSession, [path], table.schema)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -89,7 +93,7 @@ class MergedTable:
     which later reads start.
     """
 
-    def __init__(self, output: Output, name: str, schema, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, output: Output, name: str, schema: Schema, merge: Merge):
         self.output, self.name, self.schema, self.merge = output, name, schema, merge
 
     def _parts(self) -> list[str]:
@@ -101,7 +105,7 @@ class MergedTable:
         return parts
 
     def _rows(self, parts: list[str]) -> DataFrame:
-        return self.output.spark.read.schema(self.schema).parquet(*parts)
+        return files.read_parquet(self.output.spark, parts, self.schema)
 
     def unmerged(self) -> DataFrame:
         """The stored rows, superseded ones included; filters on any column reach the files."""
@@ -121,7 +125,7 @@ class MergedTable:
             whole.write.parquet(f"{folder}/{self.name}")
 
 
-def newest_per(*keys: str, by: str = "batch_no") -> Callable[[DataFrame], DataFrame]:
+def newest_per(*keys: str, by: str = "batch_no") -> Merge:
     """A merge rule under which the row with the highest ``by`` replaces the others whole."""
 
     def merge(rows: DataFrame) -> DataFrame:

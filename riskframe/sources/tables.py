@@ -50,8 +50,7 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     suit_wide_rows(spark)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return files.read_parquet(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS.get(name))
 
 
 def stream_table(

@@ -10,6 +10,7 @@ from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job
 from riskframe.plans.serving.requests import INVALID, SCORED, answer
 from riskframe.runtime import materialize
+from riskframe.sources import files
 from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import MergedTable, Output, newest_per
 from riskframe.sources.tables import read_table, stream_table
@@ -113,7 +114,8 @@ def stream_score_once_per_ttl(
         logged = destination.read_appended("arrivals", _ARRIVAL)
         keyed = validation.with_cache_key(items, inputs).select(*logged.columns)
         keyed.write.parquet(f"{folder}/arrivals")
-        new = spark.read.schema(_ARRIVAL).parquet(f"{folder}/arrivals")
+        # Read back through the outer session: that of a stateful batch has no adaptive execution.
+        new = files.read_parquet(spark, [f"{folder}/arrivals"], _ARRIVAL)
         if destination.commits:
             changes = _revisions(new, logged, admitted(), ttl_seconds)
         else:

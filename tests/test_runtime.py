@@ -35,7 +35,7 @@ def test_any_text_survives_as_an_sql_constant(spark):
 
 
 def test_a_failed_run_leaves_the_previous_output_current(spark, output):
-    destination = Output(spark, output)
+    destination = Output(spark, f"{output}/not a [glob]")
     with pytest.raises(FileNotFoundError):
         destination.latest()
     destination.publish(rows=spark.range(2))

@@ -118,6 +118,11 @@ def test_files_may_arrive_in_any_order(spark, rough, tmp_path, output, monkeypat
     assert refused + sum(row.n_records for row in result.collect()) == len(records)
 
 
+def test_archived_lines_can_be_followed_instead_of_files(spark, rough):
+    result = upserts.stream_application_upsert(spark, rough)
+    assert_matches_sql(result, rough, statement("stream_application_upsert"))
+
+
 def test_a_late_limit_bounds_state_and_ignores_what_comes_after_it(spark, tmp_path, output):
     start = datetime(2025, 3, 3)
     for batch in ([(1, 0), (2, 10)], [(2, 10), (3, 9)], [(4, 0)]):
