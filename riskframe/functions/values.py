@@ -27,6 +27,11 @@ def texts_sql(values: Iterable[str]) -> str:
     return f"cast(array({', '.join(map(text_sql, values))}) as array<string>)"
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    """Numbers as an SQL array constant, without loss."""
+    return f"cast(array({', '.join(repr(str(value)) for value in values)}) as array<double>)"
+
+
 def sum_sql(terms: Sequence[str]) -> str:
     """A sum bracketed as a balanced tree; a long chain is slow to analyse and can overflow the stack."""
     half = len(terms) // 2

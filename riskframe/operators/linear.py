@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import DERIVED, NOT_EMPLOYED_FLAG, with_features
-from riskframe.functions.values import quoted, sum_sql, texts_sql
+from riskframe.functions.values import doubles_sql, quoted, sum_sql, texts_sql
 from riskframe.operators.lookup import Lookup
 from riskframe.operators.ranking import DEFAULT_THRESHOLD
 from riskframe.runtime import ship_package
@@ -101,16 +101,31 @@ class Scorer:
         return cls([(field.name, field.dataType.simpleString()) for field in inputs.schema])
 
     def models(self, bundles: DataFrame) -> Lookup:
-        """Each ``servable`` bundle in the form that ``probability`` reads."""
+        """Each ``servable`` bundle in the form that ``decide`` reads."""
         ship_package(bundles.sparkSession)
         fold = F.udf(lambda terms: _fold(terms, self.numbers, self.texts), _FOLDED, useArrow=True)
         folded = bundles.withColumn("folded", fold("terms"))
         return Lookup(folded.select("model_version", "intercept", "threshold", "folded.*"), ["model_version"])
 
+    def with_model(self, rows: DataFrame, bundle: Row) -> DataFrame:
+        """Give all rows one ``servable`` bundle as constants, which need no join."""
+        constant, slopes, bonuses, if_absent = _fold(bundle.terms, self.numbers, self.texts)
+        maps = (f"map_from_arrays({texts_sql(its)}, {doubles_sql(its.values())})" for its in bonuses)
+        return rows.selectExpr(
+            "*",
+            f"{bundle.model_version}L as model_version",
+            f"double('{bundle.intercept}') as intercept",
+            f"double('{bundle.threshold}') as threshold",
+            f"double('{constant}') as constant",
+            f"{doubles_sql(slopes)} as slopes",
+            f"array({', '.join(maps)}) as bonuses",
+            f"{doubles_sql(if_absent)} as if_absent",
+        )
+
     def features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return with_features(rows).selectExpr(*keep, *map(quoted, self.numbers + self.texts))
 
-    def probability(self) -> Column:
+    def _probability(self) -> Column:
         """The chance of default, for ``features`` joined to one of the ``models``."""
         effects = [
             f"if(abs(double({name})) < double('inf'), slopes[{slot}] * {name}, if_absent[{slot}])"
@@ -121,14 +136,15 @@ class Scorer:
             for slot, name in enumerate(map(quoted, self.texts))
         ]
         # Two terms that overflow in opposite directions leave no sum; that counts as even odds.
-        return F.expr(f"1 / (1 + exp(-nanvl({sum_sql(['intercept', 'constant', *effects])}, 0d)))")
-
-    def score(self, rows: DataFrame, models: Lookup, keep: Sequence[str]) -> DataFrame:
-        """``keep``, ``model_version``, ``probability``, ``decision`` and ``threshold`` per row.
+        log_odds = f"nanvl({sum_sql(['intercept', 'constant', *effects])}, 0d)"
+        return F.expr(f"1 / (1 + exp(-{log_odds})) as probability")
 
-        Each row is scored by the model of its version, and left out without one.
-        """
-        joined = models.join(self.features(rows, [*keep, "model_version"]), keep)
-        return joined.withColumn("probability", self.probability()).selectExpr(
+    def decide(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, ``model_version``, ``probability``, ``decision`` and ``threshold`` per row."""
+        return rows.select(*keep, "model_version", self._probability(), "threshold").selectExpr(
             *keep, "model_version", "probability", "probability >= threshold as decision", "threshold"
         )
+
+    def score(self, rows: DataFrame, models: Lookup, keep: Sequence[str]) -> DataFrame:
+        """``decide`` each raw row by the model of its version; a row without one is left out."""
+        return self.decide(models.join(self.features(rows, [*keep, "model_version"]), keep), keep)

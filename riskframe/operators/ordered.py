@@ -11,15 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from riskframe.functions.values import quoted
-from riskframe.runtime import materialize
+from riskframe.functions.values import quoted, text_sql
+from riskframe.runtime import materialize, split_count
 
-# One key in SLICE_ROWS starts a slice, until there are MAX_CUTS; after that slices grow instead.
-# Fewer than MIN_CUTS show that the whole input is too small for slicing to pay.
+# One key in SLICE_ROWS starts a slice; in an input of few splits, one in SPLIT_ROWS per split does.
+# Slices grow beyond that rather than number more than CUTS_PER_TASK for each shuffle partition.
 SLICE_ROWS = 16_384
-MIN_CUTS = 8
+SPLIT_ROWS = 1_024
+CUTS_PER_TASK = 16
 MAX_CUTS = 65_535
 
 _GROUP = "_group"
@@ -59,23 +59,28 @@ class _Slices:
 
 
 def _sample_cuts(keyed: DataFrame, key: Column) -> list[Row]:
+    """Sorted keys, chosen by their hash, as JSON ``text`` and with their ``group``."""
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spacing = min(SLICE_ROWS, SPLIT_ROWS * max(1, split_count(keyed)))
     draw = F.xxhash64("key")
-    sample = keyed.select(key.alias("key")).where(F.pmod(draw, F.lit(SLICE_ROWS)) == 0)
-    cuts = sample.orderBy(draw).limit(MAX_CUTS).orderBy("key")
-    cuts = cuts.selectExpr(f"key.{_GROUP} as group", "to_json(key) as text").collect()
-    return cuts if len(cuts) >= MIN_CUTS else []
+    sample = keyed.select(key.alias("key")).where(F.pmod(draw, F.lit(spacing)) == 0)
+    cuts = sample.orderBy(draw).limit(min(MAX_CUTS, CUTS_PER_TASK * tasks)).orderBy("key")
+    return cuts.selectExpr(f"key.{_GROUP} as group", "to_json(key) as text").collect()
 
 
 def _with_slice(keyed: DataFrame, key: Column, cuts: list[str]) -> DataFrame:
-    """Count the cuts at or below each key by binary search, one projection per step."""
-    cuts_type = ArrayType(keyed.select(key).schema[0].dataType)
-    sliced = keyed.withColumn(_SLICE, F.lit(0))
+    """Count the cuts at or below each key by binary search.
+
+    Each step is a projection over its own constant array of pivots, and so runs as generated code.
+    """
+    key_type = keyed.select(key).dtypes[0][1]
+    sliced = keyed.withColumns({"_key": key.cast(key_type), _SLICE: F.lit(0)})
     for level in reversed(range(len(cuts).bit_length())):
         step = 2**level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type)
-        upper_half = F.when(F.get(pivots, F.col(_SLICE)) <= key, 1).otherwise(0)
-        sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + upper_half)
-    return sliced
+        listed = text_sql(f"[{','.join(cuts[step - 1 :: 2 * step])}]")
+        pivot = f"get(from_json({listed}, 'array<{key_type}>'), {_SLICE})"
+        sliced = sliced.withColumn(_SLICE, F.expr(f"2 * {_SLICE} + if({pivot} <= _key, 1, 0)"))
+    return sliced.drop("_key")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -50,7 +50,6 @@ def output(tmp_path: Path) -> str:
 def at_scale(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(ordered, "SLICE_ROWS", 25)
-    monkeypatch.setattr(ordered, "MIN_CUTS", 1)
     monkeypatch.setattr(ordered, "MAX_CUTS", 30)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "SALTS", 5)

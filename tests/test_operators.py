@@ -48,6 +48,13 @@ def test_one_huge_group_is_cut_into_many_slices(spark):
     assert max(sizes) < 150_000
 
 
+def test_the_largest_number_of_cuts_still_gives_exact_ranks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 2)
+    monkeypatch.setattr(ordered, "CUTS_PER_TASK", ordered.MAX_CUTS)
+    ranked = ordered.numbered(spark.range(1, 150_001), [], ["id"], "place", stage=False)
+    assert ranked.where("id = place").count() == 150_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join(spark, at_scale, forward):
     chance = random.Random(2)
