@@ -17,9 +17,12 @@ from riskframe.models.trees import BoostingParams
 from riskframe.operators import sampling
 from riskframe.operators.balancing import ClassSizes, row_weight, synthetic_rows
 from riskframe.operators.hygiene import usable_rows
-from riskframe.runtime import for_iteration, materialize, split_count
+from riskframe.runtime import for_learning, materialize, split_count
 from riskframe.sources.contract import ID, TARGET, ColumnContract
 
+# A compressed row grows some twenty times as a dense vector, so partitions are sized by rows.
+PARTITION_ROWS = 200_000
+
 
 def logistic_regression(total_weight: float, seed: int, **params) -> Estimator:
     """Minimises the summed log loss plus half the squared weights; MLlib averages the loss."""
@@ -40,21 +43,19 @@ def boosted_trees(total_weight: float, seed: int, **params) -> Estimator:
 class Family:
     """How to build an estimator, its usual parameters, and its form of class weights.
 
-    ``many_passes`` marks a learner that runs hundreds of cheap jobs rather than a few heavy ones.
+    ``task_rows`` is the least number of rows that is worth a task of its own to this learner.
     """
 
     build: Callable[..., Estimator]
     defaults: dict
     class_weights: Callable[[ClassSizes], tuple[float, float]] = ClassSizes.balanced_weights
-    many_passes: bool = False
+    task_rows: int = 3_000
 
 
 # Add an entry to offer another family to the grid and the training job.
 FAMILIES = {
-    "logistic_regression": Family(logistic_regression, {"maxIter": 1000, "tol": 1e-8}, many_passes=True),
-    "random_forest": Family(
-        random_forest, {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 20}
-    ),
+    "logistic_regression": Family(logistic_regression, {"maxIter": 1000, "tol": 1e-8}, task_rows=8_000),
+    "random_forest": Family(random_forest, {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 20}),
     "boosted_trees": Family(
         boosted_trees,
         {"n_estimators": 300, "max_depth": 5, "learning_rate": 0.1},
@@ -83,9 +84,8 @@ def modelling_rows(
     rows = source_columns(usable_rows(applications), contract)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     line = sampling.lined_up(rows, ID, TARGET, seed)
-    return materialize(
-        line.repartition(max(cores, split_count(rows)), ID).sortWithinPartitions(ID)
-    )
+    mixed = line.repartition(max(cores, rows.count() // PARTITION_ROWS), ID)
+    return materialize(mixed.sortWithinPartitions(ID))
 
 
 def with_probability(model: Transformer, rows: DataFrame, name: str = "probability") -> DataFrame:
@@ -146,8 +146,7 @@ class TrainingSet:
         """A classifier over prepared vectors."""
         rows, total_weight = self.weighted(model, arm)
         family = FAMILIES[model]
-        if family.many_passes:
-            rows = for_iteration(rows, sum(self.sizes))
+        rows = for_learning(rows, sum(self.sizes), family.task_rows)
         return family.build(total_weight, self.seed, **{**family.defaults, **params}).fit(rows)
 
     def pipeline(self, classifier: Model) -> PipelineModel:

@@ -9,7 +9,7 @@ from riskframe.operators import pages
 from riskframe.operators.multiclass import accuracy, class_report
 from riskframe.plans import job
 from riskframe.plans.documents import inventory
-from riskframe.runtime import for_iteration, in_parallel, materialize
+from riskframe.runtime import for_learning, in_parallel, materialize
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def document_classifier(
 
     def predictions(penalty: float) -> tuple[float, DataFrame]:
         learner = LogisticRegression(family="multinomial", regParam=penalty, maxIter=40, tol=1e-4)
-        predicted = learner.fit(for_iteration(train, count)).transform(held_out)
+        predicted = learner.fit(for_learning(train, count)).transform(held_out)
         predicted = predicted.withColumn("predicted_label", F.col("prediction").cast("long"))
         return accuracy(predicted.where("source_split = 'validation'")), predicted
 

@@ -21,8 +21,6 @@ from pyspark.sql.types import StructType
 
 from riskframe.sources import files
 
-MIN_TASK_ROWS = 8_000
-
 _lock = threading.RLock()
 _shipped_to: set[str] = set()
 
@@ -77,9 +75,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * split_count(df) <= cores else df
 
 
-def for_iteration(df: DataFrame, rows: int) -> DataFrame:
+def for_learning(df: DataFrame, rows: int, task_rows: int = 8_000) -> DataFrame:
     """Merge partitions so small that a learner would spend more on scheduling than on sums."""
-    return df.coalesce(max(2, rows // MIN_TASK_ROWS))
+    return df.coalesce(max(2, rows // task_rows))
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -19,4 +19,6 @@ CSV_DIALECT = {
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """All columns as text. Such a file cannot be split, so large listings should come in parts."""
     files.require(spark, path, "loan listing")
-    return spark.read.options(**CSV_DIALECT).option("enforceSchema", "false").csv(path)
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    return spark.read.options(**CSV_DIALECT).csv(path, lineSep=line_end, enforceSchema=False)

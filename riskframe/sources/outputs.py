@@ -8,7 +8,7 @@ previous one, and nothing under a caller's path is ever deleted or renamed.
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +125,31 @@ class MergedTable:
             whole.write.parquet(f"{folder}/{self.name}")
 
 
+class TimedLog:
+    """An append-only table with a time ``at``, read by period without touching other commits."""
+
+    def __init__(self, output: Output, name: str, schema: Schema):
+        self.output, self.name, self.schema = output, name, schema
+        self._span = cache(lambda folder: files.read_json(output.spark, f"{folder}/{name}.json"))
+
+    def append(self, folder: str, rows: DataFrame) -> tuple[DataFrame, int, int]:
+        """Add rows to the open commit at ``folder``; return them with their first and last time."""
+        spark, path = self.output.spark, f"{folder}/{self.name}"
+        rows.write.parquet(path)
+        # Read back through the output's session: that of a stateful batch has no adaptive execution.
+        written = files.read_parquet(spark, [path], self.schema)
+        first, last = written.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
+        files.write_json(spark, f"{path}.json", [first, last])
+        return written, first, last
+
+    def between(self, start: int, end: int = 2**63 - 1) -> DataFrame:
+        """The committed rows from ``start`` to ``end``, both included."""
+        spans = {folder: self._span(folder) for folder in self.output.commits.values()}
+        folders = [folder for folder, (first, last) in spans.items() if first <= end and last >= start]
+        rows = files.read_parquet(self.output.spark, [f"{its}/{self.name}" for its in folders], self.schema)
+        return rows.where(F.col("at").between(start, end))
+
+
 def newest_per(*keys: str, by: str = "batch_no") -> Merge:
     """A merge rule under which the row with the highest ``by`` replaces the others whole."""
 

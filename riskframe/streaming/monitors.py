@@ -8,7 +8,7 @@ from riskframe.functions.values import finite
 from riskframe.operators.events import CALL, LINK_MICROS, events_named, failed, with_request
 from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job
-from riskframe.sources.outputs import MergedTable, Output, newest_per, write_table
+from riskframe.sources.outputs import MergedTable, Output, TimedLog, newest_per
 from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
 
@@ -102,15 +102,14 @@ def stream_prediction_trace(
         .withColumns({"at": to_micros("event_time"), "call": F.xxhash64(*CALL)})
     )
     destination = Output(spark, output)
+    log = TimedLog(destination, "events", events.schema)
     trace = MergedTable(destination, "trace", _TRACE, newest_per("event_id"))
 
     def relink(batch: DataFrame, batch_no: int, folder: str) -> None:
-        known = open_predictions = write_table(batch, f"{folder}/events")
+        known, first, last = log.append(folder, batch)
+        open_predictions = known
         if destination.commits:
-            first, last = map(F.lit, known.agg(F.min("at"), F.max("at")).first())
-            nearby = destination.read_appended("events", events.schema).where(
-                F.col("at").between(first - LINK_MICROS, last + LINK_MICROS)
-            )
+            nearby = log.between(first - LINK_MICROS, last + LINK_MICROS)
             touched = known.select("call").distinct()
             known = known.unionByName(lookup_join(nearby, touched, ["call"], ["event_id"]))
             # Later predictions cannot belong to a new request, and their own may be out of view.

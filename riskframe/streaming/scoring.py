@@ -10,9 +10,8 @@ from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job
 from riskframe.plans.serving.requests import INVALID, SCORED, answer
 from riskframe.runtime import materialize
-from riskframe.sources import files
 from riskframe.sources.contract import read_contract
-from riskframe.sources.outputs import MergedTable, Output, newest_per
+from riskframe.sources.outputs import MergedTable, Output, TimedLog, newest_per
 from riskframe.sources.tables import read_table, stream_table
 from riskframe.streaming import runner
 
@@ -78,12 +77,11 @@ def _revisions(new: DataFrame, logged: DataFrame, admitted: DataFrame, ttl_secon
     only what follows is replayed.
     """
     ttl = ttl_seconds * SECOND
-    recent = F.col("at") > F.lit(new.agg(F.min("at")).first()[0]) - ttl
     starts = new.groupBy("cache_key").agg(F.min("at").alias("start"))
-    unsettled = lookup_join(admitted.where(recent), starts, ["cache_key"], ["at"])
+    unsettled = lookup_join(admitted, starts, ["cache_key"], ["at"])
     unsettled = materialize(unsettled.where(f"at > start - {ttl}").select(*new.columns))
     restarts = new.unionByName(unsettled).groupBy("cache_key").agg(F.min("at").alias("start"))
-    replayed = lookup_join(logged.where(recent), restarts, ["cache_key"], ITEM).where("at >= start")
+    replayed = lookup_join(logged, restarts, ["cache_key"], ITEM).where("at >= start")
     revised = materialize(_admissions(new.unionByName(replayed.drop("start")), ttl_seconds))
     return revised.unionByName(unsettled.join(revised, ITEM, "left_anti"), allowMissingColumns=True)
 
@@ -104,6 +102,7 @@ def stream_score_once_per_ttl(
     """
     inputs = read_contract(spark, data_dir).inputs
     destination = Output(spark, output)
+    log = TimedLog(destination, "arrivals", _ARRIVAL)
     table = MergedTable(destination, "admitted", _ADMISSION, newest_per("at", *ITEM))
 
     def admitted() -> DataFrame:
@@ -111,13 +110,11 @@ def stream_score_once_per_ttl(
 
     def admit(batch: DataFrame, batch_no: int, folder: str) -> None:
         items = validation.accepted_items(validation.validate(batch, inputs))
-        logged = destination.read_appended("arrivals", _ARRIVAL)
-        keyed = validation.with_cache_key(items, inputs).select(*logged.columns)
-        keyed.write.parquet(f"{folder}/arrivals")
-        # Read back through the outer session: that of a stateful batch has no adaptive execution.
-        new = files.read_parquet(spark, [f"{folder}/arrivals"], _ARRIVAL)
-        if destination.commits:
-            changes = _revisions(new, logged, admitted(), ttl_seconds)
+        keyed = validation.with_cache_key(items, inputs).select("cache_key", "at", *ITEM, "model_version")
+        new, first, _ = log.append(folder, keyed)
+        if destination.commits and not new.isEmpty():
+            since = first - ttl_seconds * SECOND
+            changes = _revisions(new, log.between(since), admitted().where(F.col("at") >= since), ttl_seconds)
         else:
             changes = _admissions(new, ttl_seconds)
         table.upsert(folder, changes.withColumn("batch_no", F.lit(batch_no).cast("long")))

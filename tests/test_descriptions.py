@@ -10,6 +10,8 @@ import re
 from collections import Counter, defaultdict
 from functools import reduce
 
+import pytest
+
 from riskframe.plans.descriptions import curation, purpose_model
 from riskframe.sources.outputs import Output
 from tests.support import add_rows, assert_same_rows, load
@@ -90,12 +92,13 @@ def test_curation_and_its_audits(spark, rough, output, at_scale):
     assert_same_rows(curation.description_split_audit(spark, rough, min_class_size=40), splits)
 
 
-def test_reducing_keeps_texts_unchanged_and_is_done_once(spark, tmp_path, output):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_reducing_keeps_texts_unchanged_and_is_done_once(spark, tmp_path, output, line_end):
     kept = [('a "b", \\"c\\', "x"), ("one\r\ntwo\rthree\n", None), (" ", " y "), ("#é🙂", "z"), ('"', "z")]
     listing = tmp_path / "listing.csv.gz"
     with gzip.open(listing, "wt", encoding="utf-8", newline="") as stream:
         rows = [("desc", "purpose"), *kept, ("", "x"), (None, "x")]
-        csv.writer(stream, lineterminator="\n").writerows((key, *row) for key, row in enumerate(rows))
+        csv.writer(stream, lineterminator=line_end).writerows((key, *row) for key, row in enumerate(rows))
     reduced = curation.reduce_descriptions(spark, str(listing), text_column="desc", output=output)
     assert_same_rows(reduced, kept)
     assert_same_rows(curation.reduce_descriptions(spark, str(tmp_path / "gone"), output=output), kept)

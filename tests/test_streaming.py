@@ -79,6 +79,24 @@ def test_the_final_table_equals_the_batch_statement(streamed, rough, query, tabl
     assert_matches_sql(streamed(query, table), rough, statement(query.__name__))
 
 
+@pytest.mark.parametrize(
+    ("query", "name", "time"),
+    [
+        (scoring.stream_score_once_per_ttl, "score_requests", "received_at"),
+        (monitors.stream_prediction_trace, "service_events", "event_time"),
+    ],
+)
+def test_a_period_that_arrives_late_revises_its_neighbours(spark, rough, tmp_path, output, query, name, time):
+    add_rows(tmp_path, "column_specs", load(rough, "column_specs"))
+    table = load(rough, name).sort_by(time)
+    # The hot key holds the last third of the rows, so these cuts fall between its close calls.
+    cuts = [len(table) * percent // 100 for percent in (0, 78, 84, 90, 100)]
+    for part in (0, 2, 3, 1):
+        add_rows(tmp_path, name, table[cuts[part] : cuts[part + 1]])
+        result = query(spark, str(tmp_path), output=output)
+    assert_matches_sql(result, rough, statement(query.__name__))
+
+
 def test_request_windows(streamed, rough):
     sql = f"""SELECT time_bucket(INTERVAL 5 MINUTE, event_time), url_path, status_code, took
               FROM ({statement("logged_requests")}) WHERE url_path IS NOT NULL"""
