@@ -10,7 +10,6 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from importlib import resources
 
 import pyarrow as pa
@@ -54,16 +53,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in executor storage for the length of a ``with`` block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def split_count(df: DataFrame) -> int:
     """The number of partitions of a scan or checkpoint, asked without compiling its columns."""
     return df.select().rdd.getNumPartitions()

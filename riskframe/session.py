@@ -54,7 +54,5 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         # Small inputs should still use every core, and not clear 64 MB of memory for each sort.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.buffer.pageSize": "2m",
-        # Halves the fixed cost of a Python task.
-        "spark.python.unix.domain.socket.enabled": "true",
     }
     return build_session({**local, **(settings or {})})
