@@ -1,8 +1,8 @@
 """Scoring with registered linear bundles.
 
 A bundle's terms are folded into a few arrays and joined to the rows by model version, or
-written into the plan when all rows share one.
-A row is then scored where it lies, without being exploded into terms or leaving the JVM.
+written into the plan when all rows share one. A row is then scored where it lies, without being
+exploded into terms or leaving the JVM.
 """
 
 import math

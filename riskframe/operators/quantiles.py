@@ -71,9 +71,12 @@ def quantile_bins(df: DataFrame, groups: Sequence[str], bins: int = 10) -> DataF
         .groupBy(*groups)
         .agg(F.expr("sort_array(collect_list(piece)) as pieces"), F.expr("sum(piece.n) - 1 as top"))
     )
-    onward, weight = f"filter(pieces, its -> its.cum_n > k * top div {bins})", f"(k * top % {bins} / {bins})"
-    edge = f"""{onward}[0].high + if({weight} > 0 and {onward}[0].cum_n = k * top div {bins} + 1,
-                                     ({onward}[1].low - {onward}[0].high) * {weight}, 0)"""
+    # Edge k lies ``weight`` of the way from the value at ``rank`` to the next, which differs from it
+    # only if that rank is the last of its piece.
+    rank, weight = f"(k * top div {bins})", f"(k * top % {bins} / {bins})"
+    onward = f"filter(pieces, its -> its.cum_n > {rank})"
+    step = f"({onward}[1].low - {onward}[0].high) * {weight}"
+    edge = f"{onward}[0].high + if({weight} > 0 and {onward}[0].cum_n = {rank} + 1, {step}, 0)"
     return (
         pieces.withColumn("edges", F.expr(f"array_distinct(transform(sequence(0, {bins}), k -> {edge}))"))
         .select(*groups, "edges", F.inline("pieces"))

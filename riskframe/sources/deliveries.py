@@ -1,6 +1,6 @@
 """Delivered application CSV files, read so that every record keeps its file and line number."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import DECIMAL_PATTERN, quoted
@@ -14,20 +14,22 @@ KEPT = "kept"
 
 def _text(reader, spark: SparkSession, folder: str) -> DataFrame:
     files.require(spark, folder, "application deliveries")
-    root = files.qualified(spark, folder)
-    # The name is the path below the folder, so equal names in different subfolders stay apart.
-    below = F.expr("parse_url(_metadata.file_path, 'PATH')").substr(
-        F.length(F.parse_url(F.lit(root), F.lit("PATH"))) + 2, F.lit(2**31 - 1)
-    )
-    name = F.coalesce(F.nullif(below, F.lit("")), F.col("_metadata.file_name"))
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        name.alias("file_name"),
+        F.lit(files.qualified(spark, folder)).alias("folder_uri"),
+        F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_block_length").alias("block_length"),
         F.col("value").alias("line_text"),
     )
 
 
+def _file_name() -> Column:
+    """A file's path below the folder, so that equal names in different subfolders stay apart."""
+    below = "substr(parse_url(file_uri, 'PATH'), length(parse_url(folder_uri, 'PATH')) + 2)"
+    encoded = f"coalesce(nullif({below}, ''), split_part(file_uri, '/', -1))"
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line_no, line_text`` for one CSV file or all files under a folder."""
     return number_lines(_text(spark.read, spark, folder))
@@ -44,19 +46,20 @@ def number_lines(text: DataFrame) -> DataFrame:
     A first pass counts each block. A line's number is then its position in its own block plus the
     lines of its file's earlier blocks.
     """
-    block = ["file_name", "block_start", "block_length", "task"]
+    block = ["file_uri", "block_start", "block_length", "task"]
     placed = text.withColumns(
         {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("block_start"))
     blocks = (
-        placed.groupBy(*block)
+        placed.groupBy("folder_uri", *block)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .withColumn("shift", lines_so_far - F.col("last"))
-        .withColumn("plain_name", F.expr("url_decode(replace(file_name, '+', '%2B'))"))
+        .withColumn("file_name", _file_name())
+        .drop("folder_uri")
     )
     return lookup_join(placed, blocks, block, ["position"], "left").selectExpr(
-        "plain_name as file_name",
+        "file_name",
         """if(last - position between 0 and lines - 1, position + shift,
               raise_error('The deliveries changed while they were read.')) as line_no""",
         "trim(trailing char(13) from line_text) as line_text",

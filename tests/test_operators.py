@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from riskframe.operators.lookup import Lookup
 from riskframe.operators.multiclass import class_report
 from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.operators.preparation import number_statistics
-from riskframe.operators.quantiles import distribution, quantile
+from riskframe.operators.quantiles import distribution, quantile, quantile_bins
 from riskframe.runtime import literal_table
 from tests.support import assert_same_rows
 
@@ -87,6 +88,22 @@ def test_quantiles_interpolate_as_numpy_does(skewed, at_scale):
     assert_same_rows(result, [(g, np.quantile(xs, list(map(float, levels))).tolist()) for g, xs in lists])
 
 
+def test_quantile_bins_of_small_and_tied_groups(spark, at_scale):
+    chance, rows, expected = random.Random(6), [], []
+    for group in range(120):
+        values = sorted(float(chance.randint(0, 1 + group % 12) ** 2) for _ in range(1 + group // 4))
+        rows += [(group, value, 1) for value in values]
+        places = [divmod(step * (len(values) - 1), 10) for step in range(11)]
+        padded = [*values, values[-1]]
+        edges = sorted({padded[at] + (padded[at + 1] - padded[at]) * rest / 10 for at, rest in places})
+        for bin_no, (low, high) in enumerate(pairwise(edges), 1):
+            inside = [value for value in values if value <= high and (value > low or bin_no == 1)]
+            if inside:
+                expected.append((group, bin_no, low, high, len(inside), sum(inside) / len(inside), 1.0))
+    table = literal_table(spark, rows, "g int, value double, target int")
+    assert_same_rows(quantile_bins(table, ["g"]), expected)
+
+
 def test_medians_are_exact_when_partitions_differ(spark):
     rows = spark.range(0, 1000, 1, 7).selectExpr("if(id % 10 = 0, null, pow(id, 2)) as x", "5d as flat")
     filled = np.array([math.nan if key % 10 == 0 else key**2 for key in range(1000)])
