@@ -39,10 +39,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**option, "type": _PARSERS.get(kind, kind)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskframe", description="Loan-default risk jobs on Spark.")
+def build_parser(jobs: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskframe", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _, source, *options = inspect.signature(function).parameters.values()
@@ -55,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     function, source, save, show = map(options.pop, ("function", "source", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)

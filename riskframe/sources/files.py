@@ -61,10 +61,14 @@ def write_json(spark: SparkSession, path: str, value) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2, default=str).encode())
 
 
-def read_json(spark: SparkSession, path: str):
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str):
+    return json.loads(read_bytes(spark, path))
