@@ -39,10 +39,13 @@ def gradients(
     return -examples.sum_by_feature(by_lower + by_upper), by_bound[1:-1]
 
 
-def fit_ordinal(examples: Examples, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(
+    examples: Examples, grades: np.ndarray, lasso: float, ridge: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """One non-negative weight per feature and ascending thresholds, for grades numbered from 0.
 
-    Projected Adam minimises the negative log-likelihood plus ``penalty`` times the sum of the weights.
+    Projected Adam minimises the negative log-likelihood plus ``lasso * w + ridge * w * w / 2`` for each
+    weight. The square shares credit among features that occur together, so each also works alone.
     The thresholds are learned as a first value and positive gaps, which keeps them in order.
     """
     width, n_thresholds = examples.width, grades.max(initial=0)
@@ -51,7 +54,8 @@ def fit_ordinal(examples: Examples, grades: np.ndarray, penalty: float) -> tuple
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
         by_weight, by_threshold = gradients(examples, grades, values[:width], np.cumsum(values[width:]))
-        slope = np.concatenate([by_weight + penalty, np.cumsum(by_threshold[::-1])[::-1]])
+        by_weight = by_weight + lasso + ridge * values[:width]
+        slope = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
         mean += 0.1 * (slope - mean)
         square += 0.05 * (slope**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)

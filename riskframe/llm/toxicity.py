@@ -17,19 +17,24 @@ from riskframe.llm.frames import settle, uniform
 from riskframe.llm.ordinal import Examples, exceedance, fit_ordinal
 from riskframe.runtime import ship_package, spread
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 8)
 # A feature is considered if it is this many times as common in toxic examples as in clean ones.
 MIN_LIFT = 3
+# Under this strong a penalty, every telling feature of an example adds to the evidence against it.
+GRADING_RIDGE = 10.0
 COUNTED_BYTES = 4 * 2**20
 
 _WORD = re.compile(r"[^\W_]+")
 
 
 def features(text: bytes | None) -> set[str]:
-    """A text's distinct words in lower case, each ended by ``$``, and their stems."""
+    """A text's distinct words in lower case, each ended by ``$``, and the stems that they continue."""
     spaced = b" ".join(set((text or b"").split()))
     words = set(_WORD.findall(spaced.decode(errors="replace").lower()))
-    return {word + "$" for word in words} | {word[:length] for length in STEM_LENGTHS for word in words}
+    found = {word + "$" for word in words}
+    for length in STEM_LENGTHS:
+        found.update([word[:length] for word in words if len(word) > length])
+    return found
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,8 @@ def train_severity(
     toxic_grades: int | None = None,
     max_examples: int = 40_000,
     max_features: int = 4_096,
-    penalty: float = 0.2,
+    lasso: float = 0.1,
+    ridge: float = 0.05,
 ) -> SeverityModel:
     """Fit a model to ``labels`` (``doc_id, grade``), in which 0 is clean and more is worse.
 
@@ -86,12 +92,12 @@ def train_severity(
     vocabulary = _telling_features(sample, max_features)
     examples, given = _examples(sample, vocabulary)
     if toxic_grades and 0 < np.count_nonzero(toxic := given > 0) < len(given):
-        scores = examples.scores(fit_ordinal(examples, toxic.astype(int), penalty)[0])
+        scores = examples.scores(fit_ordinal(examples, toxic.astype(int), lasso, GRADING_RIDGE)[0])
         shares = np.arange(1, toxic_grades) / toxic_grades
         cuts = np.quantile(np.repeat(scores[toxic], examples.counts[toxic]), shares)
         given = np.where(toxic, 1 + np.searchsorted(cuts, scores), 0)
     grades, numbered = np.unique(given, return_inverse=True)
-    weights, thresholds = fit_ordinal(examples, numbered, penalty)
+    weights, thresholds = fit_ordinal(examples, numbered, lasso, ridge)
     learned = {name: weight for name, weight in zip(vocabulary, weights.tolist()) if weight}
     return SeverityModel(learned, thresholds.tolist(), grades.tolist() or [0])
 
