@@ -36,8 +36,3 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
 def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def uniform(*columns: Column | str) -> Column:
-    """A number in [0, 1) that depends only on the given values, for repeatable draws."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -35,7 +35,9 @@ def shared_keys(rows: DataFrame, extract: Extractor, expected: int) -> DataFrame
         for records in _chunks(part for batch in batches for part in extract(batch)):
             yield _packets(records, lanes)
 
-    packets = rows.mapInArrow(deal, "lane long, role long, records binary")
+    # A record's lane depends on its chunk, so a task that is run again must see its rows in the same order.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    packets = ordered.mapInArrow(deal, "lane long, role long, records binary")
     holders = settle(packets.groupBy("lane").applyInArrow(_resolve, _HOLDERS))
     resolved = holders.where("first_doc is not null")
     followers = holders.where("first_doc is null").select("key", "doc_id", "place")
