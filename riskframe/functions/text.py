@@ -12,12 +12,20 @@ SPACE = r"[\s\x1c-\x1f]"
 PREFIX = rf"(?iU)(?:\b(?:borrower|\d+){SPACE}+)?added on \d{{1,2}}/\d{{1,2}}/\d{{2,4}}{SPACE}*[>.,:-]?"
 TAG = r"</?[A-Za-z][^<>]*>"
 
-_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_REFERENCE = re.compile(r"&(?:#0*([0-9]{1,8})[0-9]*|#[xX]0*([0-9a-fA-F]{1,7})[0-9a-fA-F]*|\w+);?", re.ASCII)
+
+
+def _decode_reference(found: re.Match) -> str:
+    """Only the first digits of a number are read, which already take it beyond Unicode."""
+    if not found.lastindex:
+        return html.unescape(found[0])
+    code = int(found[1]) if found[1] else int(found[2], 16)
+    # Python drops references to control characters and noncharacters, which browsers keep.
+    return html.unescape(f"&#{code};") or chr(code)
 
 
 def _decode_entities(texts: pa.Array) -> pa.Array:
-    # Eight digits are already beyond Unicode; thousands of them would make int() raise.
-    decoded = [text and html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) for text in texts.to_pylist()]
+    decoded = [text and _REFERENCE.sub(_decode_reference, text) for text in texts.to_pylist()]
     return pa.array(decoded, pa.string())
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, NumericType
 
 from riskframe.functions.values import finite, finite_sql, quoted, share, texts_sql
-from riskframe.operators.chunks import in_chunks, summarise_numbers
-from riskframe.operators.quantiles import (
-    distribution,
-    quantile,
-    quantile_bins,
-    reaching,
-    weighted_distribution,
-)
+from riskframe.operators.chunks import in_chunks
+from riskframe.operators.quantiles import distribution, quantile, quantile_bins
 from riskframe.runtime import literal_table, ship_package
 from riskframe.sources.contract import ID, TARGET, FeatureGroups
 
-SKETCH_POINTS = 1_250
+SKETCH_ACCURACY = 4_000
 SUMMARY_QUANTILES = {
     "p01": Fraction(1, 100),
     "p25": Fraction(1, 4),
@@ -190,21 +183,11 @@ def rate_by_bin(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFr
     return named(binned.drop("mean_value"), columns)
 
 
-def _thinned(slot: int, values: np.ndarray) -> tuple:
-    """Evenly spaced order statistics, each with the number of values since the one before."""
-    points = np.unique(values[::-1][:: -(-len(values) // SKETCH_POINTS)])
-    return points, np.diff(np.searchsorted(values, points, "right"), prepend=0)
-
-
 def sketch_quantiles(df: DataFrame, columns: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
-    """Quantiles in one pass, each an actual value whose rank is off by under 1 / SKETCH_POINTS."""
-    points = summarise_numbers(df, columns, _thinned, "value double, n long")
-    estimates = F.array(*(reaching(Fraction(level, 1000)) for level in per_milles))
-    sketches = (
-        weighted_distribution(points, ["slot"])
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"), estimates.alias("at"))
-    )
+    """Quantiles from mergeable sketches, each an actual value whose rank is off by 1 / SKETCH_ACCURACY."""
+    estimates = F.percentile_approx("value", [level / 1000 for level in per_milles], SKETCH_ACCURACY)
+    values = cells(df, columns, "double")
+    sketches = values.groupBy("slot").agg(F.count("value").alias("n"), estimates.alias("at"))
     return (
         for_every(named(sketches, columns), columns)
         .select("*", F.posexplode(F.lit(list(per_milles))).alias("level", "per_mille"))

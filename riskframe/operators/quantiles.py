@@ -31,11 +31,6 @@ def _smallest_sql(rank: str) -> str:
     return f"min(if(cum_n >= {rank}, value, null))"
 
 
-def reaching(q: Fraction) -> Column:
-    """The smallest value that at least the share ``q`` of all values do not exceed."""
-    return F.expr(f"min(if(cum_n * {q.denominator} >= total_n * {q.numerator}, value, null))")
-
-
 def order_statistic(percent: int) -> Column:
     """The k-th smallest value, k = max(1, floor(percent * n / 100))."""
     return F.expr(_smallest_sql(f"greatest(1, {percent} * total_n div 100)"))

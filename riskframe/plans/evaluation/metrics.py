@@ -150,7 +150,7 @@ def segment_metrics(
         ID, F.col(segment).cast("string").alias("segment")
     )
     predictions = _scored(spark, data_dir).select(ID, "cell_no", "target", "probability")
-    rows = lookup_join(predictions, segments, [ID], ["cell_no", "probability"], "left")
+    rows = predictions.join(segments, ID, "left")
     return (
         ranking.score_curve(rows.fillna({"segment": UNKNOWN_SEGMENT}), ["cell_no", "segment"])
         .groupBy("cell_no", "segment")
