@@ -53,12 +53,13 @@ def out_of_fold_predictions(
     *,
     model: str = BASELINE,
     arm: str = "none",
+    params: dict | None = None,
     folds: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
     """Score every usable application with a model, preparation included, that never saw it."""
     experiment = Experiment.over(spark, data_dir, seed)
-    return experiment.out_of_fold(experiment.line, folds, model, arm)
+    return experiment.out_of_fold(experiment.line, folds, model, arm, **(params or {}))
 
 
 @job
