@@ -48,6 +48,8 @@ def build_parser(jobs: dict[str, Callable] | None = None) -> argparse.ArgumentPa
         _, source, *options = inspect.signature(function).parameters.values()
         command.add_argument("source", metavar=source.name)
         for option in options:
+            if option.name == "output" and getattr(function, "keeps_state", False):
+                option = option.replace(default=option.empty)
             command.add_argument(f"--{option.name.replace('_', '-')}", **_option(option))
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new path")
         command.add_argument("--show", metavar="N", type=int, default=40, help="else print N rows")

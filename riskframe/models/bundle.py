@@ -4,16 +4,21 @@ import warnings
 from dataclasses import dataclass, field
 
 import pyspark
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import __version__
 from riskframe.functions.values import quoted
 from riskframe.models.fitting import with_probability
+from riskframe.models.stages import model_groups
+from riskframe.operators import linear
 from riskframe.operators.ranking import DEFAULT_THRESHOLD
 from riskframe.sources import files
-from riskframe.sources.contract import FeatureGroups
+from riskframe.sources.contract import FeatureGroups, read_groups, write_groups
 from riskframe.sources.outputs import Output
 
 
@@ -25,6 +30,26 @@ def _library_versions() -> dict[str, str]:
     return {"riskframe": __version__, "pyspark": pyspark.__version__}
 
 
+class LinearTerms(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A registered linear version as a model stage over raw applications."""
+
+    version = Param(Params._dummy(), "version", "its number, intercept and terms")
+
+    def __init__(self, version: dict | None = None):
+        super().__init__()
+        self._set(version=version)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        version = self.getOrDefault(self.version)
+        terms = [Row(**term) for term in version["terms"] if term]
+        used = {term.feature for term in terms}
+        scorer = linear.Scorer([column for column in dataset.dtypes if column[0] in used])
+        features = scorer.features(dataset.withColumn("_row", F.struct("*")), ["_row"])
+        modelled = scorer.with_model(features, Row(**{**version, "terms": terms, "threshold": 0.0}))
+        both = array_to_vector(F.expr("array(1 - probability, probability)"))
+        return scorer.decide(modelled, ["_row"]).select("_row.*", both.alias("probability"))
+
+
 @dataclass(frozen=True)
 class Bundle:
     """``inputs`` are the raw columns that callers send, ``features`` those the model sees."""
@@ -34,11 +59,21 @@ class Bundle:
     features: FeatureGroups
     metadata: dict = field(default_factory=dict)
 
+    @classmethod
+    def from_linear(cls, registered: Row) -> "Bundle":
+        """The bundle of a ``model_bundles`` row that holds its model as terms."""
+        metadata = registered.asDict(recursive=True)
+        if (fields := metadata.pop("input_fields")) is None:
+            raise ContractError(f"Version {registered.model_version} has no input contract.")
+        inputs = FeatureGroups.from_pairs((its["column_name"], its["input_group"]) for its in fields)
+        version = {name: metadata.pop(name) for name in ("intercept", "terms")}
+        stage = LinearTerms({**version, "model_version": registered.model_version})
+        return cls(PipelineModel([stage]), inputs, model_groups(inputs), metadata)
+
     def write_into(self, spark: SparkSession, folder: str) -> None:
         """Write the bundle's parts into an open commit."""
         self.model.save(f"{folder}/model")
-        files.write_json(spark, f"{folder}/input_contract.json", self.inputs.to_dict())
-        files.write_json(spark, f"{folder}/model_contract.json", self.features.to_dict())
+        write_groups(spark, folder, self.inputs, self.features)
         metadata = {"libraries": _library_versions(), **self.metadata}
         files.write_json(spark, f"{folder}/metadata.json", metadata)
 
@@ -57,18 +92,19 @@ class Bundle:
                 f"and is loaded with {_library_versions()}.",
                 stacklevel=2,
             )
-        return cls(
-            PipelineModel.load(f"{folder}/model"),
-            FeatureGroups.from_dict(files.read_json(spark, f"{folder}/input_contract.json")),
-            FeatureGroups.from_dict(files.read_json(spark, f"{folder}/model_contract.json")),
-            metadata,
-        )
+        return cls(PipelineModel.load(f"{folder}/model"), *read_groups(spark, folder), metadata)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         """The bundle last saved at ``path``."""
         return cls.read_from(spark, Output(spark, path).latest())
 
+    def require(self, committed: FeatureGroups) -> None:
+        """Fail unless the bundle takes exactly the inputs that callers were promised."""
+        if self.inputs != committed:
+            differing = sorted(set(self.inputs.pairs) ^ set(committed.pairs))
+            raise ContractError(f"The bundle and the committed contract differ in {differing}.")
+
     def score(
         self, rows: DataFrame, committed: FeatureGroups, threshold: float | None = None
     ) -> DataFrame:
@@ -76,9 +112,8 @@ class Bundle:
 
         The threshold is the given one, else the bundle's, else one half.
         """
-        if self.inputs != committed:
-            differing = sorted(set(self.inputs.pairs) ^ set(committed.pairs))
-            raise ContractError(f"The bundle and the committed contract differ in {differing}.")
+        self.require(committed)
+        linear.check_threshold(threshold)
         choices = (threshold, self.metadata.get("threshold"), DEFAULT_THRESHOLD)
         threshold = float(next(choice for choice in choices if choice is not None))
         absent = [

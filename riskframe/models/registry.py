@@ -4,21 +4,28 @@ import json
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import finite
 from riskframe.models.bundle import Bundle
 from riskframe.operators import gates
 from riskframe.runtime import literal_table
+from riskframe.sources import files
 from riskframe.sources.outputs import Output, write_tables
 from riskframe.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
 # New runs also keep their parameters as JSON, since ``params`` only has room for those of boosting.
-_SCHEMAS = {**SCHEMAS, "training_runs": f"{SCHEMAS['training_runs']}, parameters string"}
+# A trained version has no terms, but the ``location`` at which its bundle is saved.
+_SCHEMAS = {
+    **SCHEMAS,
+    "training_runs": f"{SCHEMAS['training_runs']}, parameters string",
+    "model_bundles": f"{SCHEMAS['model_bundles']}, location string",
+}
 
 
 def now() -> datetime:
@@ -28,13 +35,16 @@ def now() -> datetime:
 class Registry:
     """What training adds under ``root``, continuing the tables in ``history_dir`` if given.
 
-    The bundle in production is exported to ``<root>/export``.
+    The bundle in production is exported to ``<root>/export``, and those of other aliases beside it.
     """
 
     def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
         self.spark, self.root, self.history_dir = spark, root, history_dir
         self.export_path = f"{root}/export"
 
+    def export_of(self, alias: str) -> str:
+        return self.export_path + ("" if alias == gates.PRODUCTION else f"-{quote(alias, safe='')}")
+
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.root}/{name}")
 
@@ -73,28 +83,39 @@ class Registry:
         row = {**bundle.metadata, **identity, "input_fields": fields}
         with self._output("model_bundles").commit(version) as folder:
             replace(bundle, metadata={**bundle.metadata, **identity}).write_into(self.spark, folder)
-            write_tables(folder, rows=literal_table(self.spark, [row], SCHEMAS["model_bundles"]))
+            row["location"] = files.absolute(self.spark, folder)
+            write_tables(folder, rows=literal_table(self.spark, [row], _SCHEMAS["model_bundles"]))
         return version
 
     def move_alias(self, version: int, alias: str = gates.PRODUCTION) -> None:
         """Point an alias at a version; pointing it at an older one is a rollback."""
         if self.table("model_bundles").where(F.col("model_version") == version).isEmpty():
             raise LookupError(f"Version {version} is not registered.")
-        move = {"alias_name": alias, "model_version": version, "moved_at": now()}
+        # A move must come after all recorded ones, even if their clock was ahead.
+        (latest,) = self.table("alias_moves").agg(F.max("moved_at")).first()
+        move = {"alias_name": alias, "model_version": version, "moved_at": max(now(), latest or datetime.min)}
         self._append("alias_moves", [{**move, "move_id": self._next("alias_moves", "move_id")}])
 
     def _aliased(self, alias: str) -> DataFrame:
         return gates.current_aliases(self.table("alias_moves").where(F.col("alias_name") == alias))
 
+    def version_behind(self, alias: str) -> DataFrame:
+        """The row of ``model_bundles`` that an alias points at, if there is one."""
+        return self.table("model_bundles").join(self._aliased(alias), "model_version", "left_semi")
+
+    def load(self, registered: Row) -> Bundle:
+        """The bundle of a row of ``model_bundles``, be it trained or linear."""
+        if registered.location is None:
+            return Bundle.from_linear(registered)
+        return Bundle.read_from(self.spark, registered.location)
+
     def export(self, alias: str = gates.PRODUCTION, destination: str | None = None) -> None:
         """Publish the bundle behind an alias, stamped with alias, version and run."""
-        current = self._aliased(alias).first()
-        folder = current and self._output("model_bundles").commits.get(current.model_version)
-        if not folder:
-            raise LookupError(f"The alias {alias!r} names no version saved in {self.root}.")
-        bundle = Bundle.read_from(self.spark, folder)
+        if (registered := self.version_behind(alias).first()) is None:
+            raise LookupError(f"The alias {alias!r} names no registered version.")
+        bundle = self.load(registered)
         stamped = replace(bundle, metadata={**bundle.metadata, "alias_name": alias})
-        stamped.save(self.spark, destination or self.export_path)
+        stamped.save(self.spark, destination or self.export_of(alias))
 
     def production_pr_auc(self) -> float | None:
         """The logged score of the run behind the production alias, if there is one."""
@@ -111,8 +132,12 @@ class Registry:
         sweep_id: int,
         register: bool = True,
         minimums: dict[str, float] = gates.MINIMUMS,
+        stage_as: str | None = None,
     ) -> dict:
-        """Record a candidate and promote it if it passes the gate and beats the incumbent."""
+        """Record a candidate and promote it if it passes the gate and beats the incumbent.
+
+        With ``stage_as`` it is registered and exported under that alias whatever the verdict.
+        """
         (run_id,) = self.log_runs(sweep_id, "candidate", [bundle.metadata])
         incumbent = self.production_pr_auc()
         passed, better = (
@@ -121,8 +146,10 @@ class Registry:
             .first()
         )
         promoted = register and passed and better
-        if promoted:
-            self.move_alias(self.register(bundle, run_id))
-            self.export()
+        if aliases := [alias for alias in (stage_as, promoted and gates.PRODUCTION) if alias]:
+            version = self.register(bundle, run_id)
+            for alias in aliases:
+                self.move_alias(version, alias)
+                self.export(alias)
         log.info("Run %d: gate passed %s, beats incumbent %s.", run_id, passed, better)
         return {"gate_passed": passed, "incumbent_pr_auc": incumbent, "promoted": promoted}

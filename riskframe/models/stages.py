@@ -31,6 +31,14 @@ def model_groups(inputs: FeatureGroups, derived: Sequence[str] = DERIVED) -> Fea
     return FeatureGroups.from_pairs(inputs.pairs + added)
 
 
+def fitted_groups(contract: ColumnContract, derived: Sequence[str] = DERIVED) -> FeatureGroups:
+    """The groups by which a model with these derived features is prepared under a contract."""
+    if contract.features is None:
+        return model_groups(contract.inputs, derived)
+    unused = set(DERIVED) - set(derived)
+    return FeatureGroups.from_pairs(pair for pair in contract.features.pairs if pair[0] not in unused)
+
+
 def source_columns(applications: DataFrame, contract: ColumnContract) -> DataFrame:
     """Keep identifier, label, the model's inputs and whatever any derived feature reads."""
     read = {ID, TARGET, *contract.inputs.columns, *feature_sources()}
@@ -166,5 +174,5 @@ def fit_preparation(
 ) -> PipelineModel:
     """Learn from training rows how raw applications become feature vectors."""
     require_sources(rows)
-    preparer = Preparer(model_groups(contract.inputs, derived), contract.informative)
+    preparer = Preparer(fitted_groups(contract, derived), contract.informative)
     return Pipeline(stages=[FeatureDeriver(derived), preparer]).fit(rows)

@@ -45,12 +45,16 @@ def checked(bundles: DataFrame, committed: FeatureGroups) -> DataFrame:
     ).withColumn("status", F.expr(status))
 
 
-def servable(bundles: DataFrame, committed: FeatureGroups, threshold: float | None = None) -> DataFrame:
-    """The bundles that fit the contract, at the given threshold, else their own, else one half."""
+def check_threshold(threshold: float | None) -> None:
     if threshold is not None and not 0 <= threshold <= 1:
         raise ValueError(f"A threshold must lie between 0 and 1, not at {threshold}.")
+
+
+def servable(bundles: DataFrame, committed: FeatureGroups, threshold: float | None = None) -> DataFrame:
+    """The linear bundles that fit the contract, at the given threshold, else their own, else one half."""
+    check_threshold(threshold)
     chosen = serving_threshold() if threshold is None else F.lit(float(threshold))
-    fitting = checked(bundles, committed).where("status = 'ok'")
+    fitting = checked(bundles, committed).where("status = 'ok' and terms is not null")
     return fitting.select("model_version", "intercept", "terms", chosen.alias("threshold"))
 
 

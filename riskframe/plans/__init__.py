@@ -13,3 +13,9 @@ def job(function: Callable) -> Callable:
     """Offer a function on the command line, with its keyword arguments as options."""
     JOBS[function.__name__] = function
     return function
+
+
+def stateful_job(function: Callable) -> Callable:
+    """A ``job`` whose later runs build on its output, which the command line therefore requires."""
+    function.keeps_state = True
+    return job(function)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.features import DERIVED, NOT_EMPLOYED_FLAG, require_sources, with_features
-from riskframe.models.stages import fit_preparation, model_groups, source_columns
+from riskframe.models.stages import fit_preparation, fitted_groups, model_groups, source_columns
 from riskframe.operators import balancing, validation
 from riskframe.operators.hygiene import usable_rows
 from riskframe.operators.neighbours import nearest_neighbours
@@ -39,7 +39,7 @@ def derive_contracts(
 ) -> dict[str, FeatureGroups]:
     """Group the 'raw', 'input' and 'model' columns by the values that they hold in ``rows``."""
     inputs = contract.inputs.columns
-    seen_by_model = model_groups(contract.inputs, derived).columns
+    seen_by_model = fitted_groups(contract, derived).columns
     changed = with_features(rows, derived).select("days_employed", NOT_EMPLOYED_FLAG, *derived)
     raw, added = in_parallel(rows.sparkSession, observed_groups, [rows, changed])
     before, after = dict(raw.pairs), dict(raw.pairs + added.pairs)

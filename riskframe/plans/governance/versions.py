@@ -132,7 +132,7 @@ def point_alias(
     alias: str = PRODUCTION,
     destination: str | None = None,
 ) -> DataFrame:
-    """Export a trained model by alias, first moving the alias if ``version`` is given.
+    """Export a registered model by alias, first moving the alias if ``version`` is given.
 
     ``registry`` is the output of the training jobs. The result lists where all aliases now point.
     """

@@ -1,6 +1,7 @@
 """Reusing the scores of equal applications: cache keys, hits and misses, and the score store."""
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,12 @@ from riskframe.functions.times import HOUR, SECOND, from_micros, to_micros
 from riskframe.operators import expiry, linear, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
-from riskframe.plans import job
+from riskframe.plans import job, stateful_job
 from riskframe.plans.serving.requests import validated_requests
 from riskframe.runtime import bounded_rows, materialize, scratch_path
-from riskframe.sources import event_log
+from riskframe.sources import event_log, files
 from riskframe.sources.contract import read_contract
-from riskframe.sources.outputs import MergedTable, Output, write_table
+from riskframe.sources.outputs import MergedTable, Output, commit_number, write_table
 from riskframe.sources.tables import read_table
 
 MAX_DAYS = 100_000
@@ -116,7 +117,18 @@ def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_secon
     return service.score(items.join(last_misses, ITEM), [*arrival, "n_writes"])
 
 
-@job
+def _merged_days(destination: Output) -> list[tuple[str, list]]:
+    """The commits that make up the store, oldest first, each with the state of the day that it merged."""
+    history, number = [], max(destination.commits, default=None)
+    while number is not None:
+        folder = destination.commits[number]
+        record = files.read_json(destination.spark, f"{folder}/day.json")
+        history.append((folder, record["state"]))
+        number = record["builds_on"]
+    return history[::-1]
+
+
+@stateful_job
 def score_store_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -127,18 +139,23 @@ def score_store_upsert(
 ) -> DataFrame:
     """Merge requests into the score store one day at a time, and return the store.
 
-    Each day is one commit, and a rerun carries on after the last merged day. Give ``until``, the
-    last day to merge, while later days can still receive requests.
+    Each day is one commit, which records a count and a checksum of that day's requests. A rerun
+    carries on from the first day that is new or has changed, so requests may come however late.
+    ``until`` is the last day to merge.
     """
     service = _Service(spark, data_dir)
     destination = Output(spark, output)
-    store = MergedTable(destination, "store", _ENTRY, _latest_entries)
-
     received_on = F.to_date("received_at")
-    by_day = service.requests.groupBy(received_on).agg(F.max(to_micros("received_at")))
-    last_arrivals = dict(bounded_rows(by_day, MAX_DAYS, "days of requests"))
-    merged_through = max(destination.commits, default=0)
-    days = [day for day in sorted(last_arrivals) if merged_through < day.toordinal() <= until.toordinal()]
+    checksum = F.sum(F.xxhash64("capture_id").cast("decimal(38)")).cast("string")
+    last_arrival = F.max(to_micros("received_at"))
+    by_day = service.requests.groupBy(received_on).agg(last_arrival, F.count("*"), checksum)
+    summaries = sorted(bounded_rows(by_day, MAX_DAYS, "days of requests"))
+    states = {day: [day.isoformat(), *content, ttl_seconds] for day, _, *content in summaries}
+
+    compared = zip(_merged_days(destination), states.values())
+    valid = [folder for (folder, _), _ in takewhile(lambda pair: pair[0][1] == pair[1], compared)]
+    store = MergedTable(destination, "store", _ENTRY, _latest_entries, valid)
+    days = [day for day in list(states)[len(valid) :] if day <= until]
     if days:
         # The log is parsed once and laid out by day, so that no day scans the others.
         pending = service.requests.where(F.col("cache_up") & received_on.between(days[0], days[-1]))
@@ -149,10 +166,13 @@ def score_store_upsert(
             # An entry is only replaced once it has expired, so recent changes are the live entries.
             live = store.unmerged().where(F.col("at") > midnight - ttl_seconds * SECOND)
             changes = _day_changes(service, items.where(F.col("day") == day), live, ttl_seconds)
-            with destination.commit(day.toordinal()) as folder:
+            record = {"state": states[day], "builds_on": commit_number(valid[-1]) if valid else None}
+            with destination.commit() as folder:
                 store.upsert(folder, changes)
+                files.write_json(spark, f"{folder}/day.json", record)
+            valid.append(folder)
 
-    age = max(last_arrivals.values(), default=0) - F.col("at")
+    age = max((summary[1] for summary in summaries), default=0) - F.col("at")
     return store.read().select(
         *ITEM,
         "model_version",

@@ -7,8 +7,17 @@ from pyspark.sql import SparkSession
 # columns is larger than that. Under this limit Spark splits such code, which runs thrice as fast.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Streaming state lives on disk, so it is not limited by the executors' memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 DEFAULTS = {
     **WIDE_ROW_SETTINGS,
+    **STATE_SETTINGS,
     "spark.app.name": "riskframe",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,11 +28,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state lives on disk, so it is not limited by the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Folds and micro-batches repeat their plans; keep the code that was compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes wide plans slow to build.
@@ -31,9 +35,9 @@ DEFAULTS = {
 }
 
 
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Apply ``WIDE_ROW_SETTINGS`` to a session, except for those that its owner has set."""
-    for key, value in WIDE_ROW_SETTINGS.items():
+def apply_unless_set(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply settings to a session, except for those that its owner has set."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -1,12 +1,14 @@
 """The column contract: which columns an application has and how models treat them."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riskframe.runtime import bounded_rows
+from riskframe.sources import files
+from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
 
 ID = "sk_id_curr"
@@ -68,11 +70,13 @@ class ColumnContract:
 
     ``kinds`` maps every column, in file order, to 'integer', 'float' or 'text'. ``inputs`` are the
     columns that models and requests use. ``informative`` columns get a missingness indicator.
+    ``features`` are what a model sees, where that is not simply the inputs and the derived features.
     """
 
     kinds: dict[str, str]
     inputs: FeatureGroups
     informative: tuple[str, ...] = ()
+    features: FeatureGroups | None = None
 
     @classmethod
     def from_specs(cls, column_specs: DataFrame) -> "ColumnContract":
@@ -85,5 +89,24 @@ class ColumnContract:
         )
 
 
-def read_contract(spark: SparkSession, data_dir: str) -> ColumnContract:
-    return ColumnContract.from_specs(read_table(spark, data_dir, "column_specs"))
+def write_groups(spark: SparkSession, folder: str, inputs: FeatureGroups, features: FeatureGroups) -> None:
+    """Write the input and the model contract into an open commit."""
+    files.write_json(spark, f"{folder}/input_contract.json", inputs.to_dict())
+    files.write_json(spark, f"{folder}/model_contract.json", features.to_dict())
+
+
+def read_groups(spark: SparkSession, folder: str) -> tuple[FeatureGroups, FeatureGroups]:
+    paths = (f"{folder}/{name}_contract.json" for name in ("input", "model"))
+    return tuple(FeatureGroups.from_dict(files.read_json(spark, path)) for path in paths)
+
+
+def read_contract(spark: SparkSession, data_dir: str, adopted: str | None = None) -> ColumnContract:
+    """The contract in ``column_specs``, with the groups last published at ``adopted`` in place of its own.
+
+    That may be an export, or the output of ``contract_from_decisions`` or ``adopt_contract``.
+    """
+    contract = ColumnContract.from_specs(read_table(spark, data_dir, "column_specs"))
+    if adopted is None:
+        return contract
+    inputs, features = read_groups(spark, Output(spark, adopted).latest())
+    return replace(contract, inputs=inputs, features=features)

@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, but without the escapes of a URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -39,6 +45,16 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def names_below(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all files under a folder, even empty and hidden ones, or a file's own name."""
+    system, location = _locate(spark, folder)
+    prefix, listing, names = f"{absolute(spark, folder)}/", system.listFiles(location, True), []
+    while listing.hasNext():
+        path = listing.next().getPath().toString()
+        names.append(path.removeprefix(prefix) if path.startswith(prefix) else location.getName())
+    return names
+
+
 def read_parquet(
     spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None
 ) -> DataFrame:

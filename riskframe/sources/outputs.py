@@ -24,6 +24,10 @@ Schema = StructType | str
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def commit_number(folder: str) -> int:
+    return int(folder.rsplit("-", 2)[1])
+
+
 class Output:
     """A folder of numbered commits, each holding the tables and files of one run.
 
@@ -40,7 +44,7 @@ class Output:
         """The folder of every complete commit, by ascending number."""
         markers = files.matching(self.spark, self.root, f"commit-*/{MARKER}")
         folders = [marker.removesuffix(f"/{MARKER}") for marker in markers]
-        return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+        return {commit_number(folder): folder for folder in folders}
 
     def latest(self) -> str:
         if not self.commits:
@@ -72,6 +76,14 @@ class Output:
         return files.read_parquet(self.spark, parts, schema)
 
 
+def recorded_baseline(store: Output, current: dict, replace: bool = False) -> dict:
+    """The baseline as read from storage. ``current`` becomes it if there is none, or on request."""
+    if replace or not store.commits:
+        with store.commit() as folder:
+            files.write_json(store.spark, f"{folder}/baseline.json", current)
+    return files.read_json(store.spark, f"{store.latest()}/baseline.json")
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table as Parquet and return it as it is read from there."""
     table.write.parquet(path, partitionBy=list(partition_by))
@@ -90,15 +102,18 @@ class MergedTable:
 
     ``merge`` reduces rows to one per key and must accept its own result as input. A commit writes
     only its changes, except that every ``COMPACT_EVERY``-th one writes the merged table, from
-    which later reads start.
+    which later reads start. If only some of the output's commits count, ``folders`` lists them.
     """
 
-    def __init__(self, output: Output, name: str, schema: Schema, merge: Merge):
+    def __init__(
+        self, output: Output, name: str, schema: Schema, merge: Merge, folders: list[str] | None = None
+    ):
         self.output, self.name, self.schema, self.merge = output, name, schema, merge
+        self.folders = folders
 
     def _parts(self) -> list[str]:
         parts = []
-        for folder in reversed(self.output.commits.values()):
+        for folder in reversed(self.output.commits.values() if self.folders is None else self.folders):
             if files.exists(self.output.spark, f"{folder}/{self.name}"):
                 return [*parts, f"{folder}/{self.name}"]
             parts.append(f"{folder}/{self.name}-changes")

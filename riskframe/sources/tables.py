@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.session import suit_wide_rows
+from riskframe.session import WIDE_ROW_SETTINGS, apply_unless_set
 from riskframe.sources import files
 
 # The application table is absent on purpose: its columns are listed in ``column_specs``.
@@ -44,12 +44,14 @@ SCHEMAS = {
         scan_id bigint, file_name string, row_no bigint,
         image struct<bytes: binary, path: string>, label bigint""",
     "shard_manifest": "file_name string, expected_bytes bigint",
+    "published_texts": """
+        entry_id bigint, corpus_id bigint, release_no int, split string, label string, clean_text string""",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    suit_wide_rows(spark)
+    apply_unless_set(spark, WIDE_ROW_SETTINGS)
     return files.read_parquet(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS.get(name))
 
 

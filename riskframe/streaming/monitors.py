@@ -7,7 +7,7 @@ from riskframe.functions.times import from_micros, to_micros
 from riskframe.functions.values import finite
 from riskframe.operators.events import CALL, LINK_MICROS, events_named, failed, with_request
 from riskframe.operators.lookup import lookup_join
-from riskframe.plans import job
+from riskframe.plans import stateful_job
 from riskframe.sources.outputs import MergedTable, Output, TimedLog, newest_per
 from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
@@ -18,9 +18,9 @@ _TRACE = """
 
 
 def _events(
-    spark: SparkSession, data_dir: str, name: str, late_limit: str | None, *columns: str
+    spark: SparkSession, data_dir: str, wanted: str, late_limit: str | None, *columns: str
 ) -> DataFrame:
-    events = stream_table(spark, data_dir, "service_events").where(F.col("event_name") == name)
+    events = stream_table(spark, data_dir, "service_events").where(wanted)
     narrowed = events.select("event_id", "event_time", *columns)
     return runner.once(narrowed, "event_id", "event_time", late_limit)
 
@@ -29,7 +29,7 @@ def _window_start() -> Column:
     return from_micros(F.unix_micros("window.start"))
 
 
-@job
+@stateful_job
 def stream_request_windows(
     spark: SparkSession,
     data_dir: str,
@@ -39,9 +39,9 @@ def stream_request_windows(
     every: str | None = None,
 ) -> DataFrame:
     """Keep traffic, failures and tail latency current for each endpoint and five-minute window."""
+    routed = "event_name = 'request' and url_path is not null"
     windows = (
-        _events(spark, data_dir, "request", late_limit, "url_path", "status_code", "duration_ms")
-        .where("url_path is not null")
+        _events(spark, data_dir, routed, late_limit, "url_path", "status_code", "duration_ms")
         .groupBy(F.window("instant", "5 minutes"), "url_path")
         .agg(
             F.count("*").alias("n_requests"),
@@ -56,7 +56,7 @@ def stream_request_windows(
     return runner.keep_current(windows, Output(spark, output), "windows", keys, every)
 
 
-@job
+@stateful_job
 def stream_decision_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +69,7 @@ def stream_decision_monitor(
     fields = ["probability", "decision", "threshold", "cache_status"]
     contradicts = F.col("decision") != (finite("probability") >= finite("threshold"))
     hours = (
-        _events(spark, data_dir, "prediction", late_limit, *fields)
+        _events(spark, data_dir, "event_name = 'prediction'", late_limit, *fields)
         .groupBy(F.window("instant", "1 hour"))
         .agg(
             F.count("*").alias("n_predictions"),
@@ -84,7 +84,7 @@ def stream_decision_monitor(
     return runner.keep_current(hours, Output(spark, output), "hours", ["hour_start"], every)
 
 
-@job
+@stateful_job
 def stream_prediction_trace(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:

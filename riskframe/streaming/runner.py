@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import to_micros
+from riskframe.session import STATE_SETTINGS, apply_unless_set
 from riskframe.sources.outputs import MergedTable, Output, newest_per
 
 
@@ -46,7 +47,9 @@ def run(
 
     The stream takes what has arrived and stops, or with ``every``, such as '1 minute', keeps
     running. Its progress is stored under the output, so a new run resumes where the last ended.
+    State is kept on disk, unless the session names a state store of its own.
     """
+    apply_unless_set(stream.sparkSession, STATE_SETTINGS)
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         if batch_no in output.commits:

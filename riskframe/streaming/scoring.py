@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import SECOND, from_micros
-from riskframe.operators import expiry, linear, validation
+from riskframe.models.catalogue import Catalogue
+from riskframe.operators import expiry, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
-from riskframe.plans import job
+from riskframe.plans import stateful_job
 from riskframe.plans.serving.requests import INVALID, SCORED, answer
 from riskframe.runtime import materialize
 from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import MergedTable, Output, TimedLog, newest_per
-from riskframe.sources.tables import read_table, stream_table
+from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
 
 _ARRIVAL = "cache_key string, at bigint, capture_id bigint, item_no int, model_version bigint"
@@ -24,11 +25,13 @@ def _requests(spark: SparkSession, data_dir: str, late_limit: str | None) -> Dat
     return runner.once(requests, "capture_id", "received_at", late_limit).drop("instant")
 
 
-@job
+@stateful_job
 def score_requests_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry: str | None = None,
+    contract: str | None = None,
     threshold: float | None = None,
     output: str | None = None,
     late_limit: str | None = None,
@@ -37,14 +40,14 @@ def score_requests_stream(
     """Score requests as they arrive, and sum up what was written for each.
 
     Every batch appends to ``scores``, ``quarantine`` and ``events`` in one commit. Bundles are
-    read and checked again for each batch, so a new version is served without a restart.
+    read and checked again for each batch, so a new version is served without a restart. The
+    options are those of ``score_requests_batch``.
     """
-    inputs = read_contract(spark, data_dir).inputs
+    catalogue = Catalogue(spark, data_dir, registry, contract, threshold)
     destination = Output(spark, output)
 
     def serve(batch: DataFrame, batch_no: int, folder: str) -> None:
-        bundles = linear.servable(read_table(spark, data_dir, "model_bundles"), inputs, threshold)
-        answer(validation.validate(batch, inputs), bundles, inputs, folder)
+        answer(validation.validate(batch, catalogue.inputs), catalogue, folder)
 
     runner.run(_requests(spark, data_dir, late_limit), destination, serve, every)
     scores = destination.read_appended("scores", "capture_id long, probability double, decision boolean")
@@ -86,7 +89,7 @@ def _revisions(new: DataFrame, logged: DataFrame, admitted: DataFrame, ttl_secon
     return revised.unionByName(unsettled.join(revised, ITEM, "left_anti"), allowMissingColumns=True)
 
 
-@job
+@stateful_job
 def stream_score_once_per_ttl(
     spark: SparkSession,
     data_dir: str,

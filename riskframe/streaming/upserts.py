@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.values import quoted
 from riskframe.operators import texts
 from riskframe.operators.hygiene import has_label
-from riskframe.plans import job
+from riskframe.plans import stateful_job
 from riskframe.runtime import materialize
 from riskframe.sources import deliveries
 from riskframe.sources.contract import ID, TARGET, ColumnContract, read_contract
@@ -18,7 +18,7 @@ from riskframe.streaming import runner
 ID_LIMIT = 2**53
 
 
-@job
+@stateful_job
 def stream_description_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def application_table(output: Output, contract: ColumnContract) -> MergedTable:
     return MergedTable(output, "applications", schema, _last_delivered)
 
 
-@job
+@stateful_job
 def stream_application_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -61,12 +61,17 @@ def test_upserts_survive_compaction(spark, output, at_scale):
 
 def test_options_come_from_the_signatures():
     words = ["train_and_promote", "data", "--models", "a", "b", "--no-register", "--params", '{"a": {}}']
-    options = cli.build_parser().parse_args(words)
+    options = cli.build_parser().parse_args([*words, "--output", "registry"])
     assert (options.models, options.register, options.engineered) == (["a", "b"], False, True)
     assert options.params == {"a": {}}
     assert "load_gate" in cli.build_parser().format_help()
 
 
+def test_jobs_that_keep_state_need_an_output_on_the_command_line():
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["score_store_upsert", "/data"])
+
+
 def test_the_command_line_runs_a_job(spark, tiny, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["evaluate_predictions", tiny, "--threshold", "0.25", "--save", output])

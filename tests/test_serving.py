@@ -5,12 +5,17 @@ import math
 from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from riskframe.functions.payloads import read_body
+from riskframe.operators import validation
 from riskframe.operators.events import LoadLimits
 from riskframe.plans.governance import runs, versions
 from riskframe.plans.monitoring import service
 from riskframe.plans.serving import caching, portfolio, requests
+from riskframe.runtime import literal_table
+from riskframe.sources.contract import read_contract
 from riskframe.sources.event_log import read_events
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
@@ -65,6 +70,29 @@ def test_validation_cases(spark, tiny, tmp_path, output):
     assert (typed.flag_phone, typed.amt_credit, typed.cnt_children, typed.days_birth) == (0.5, 1000, 1, None)
 
 
+def test_plain_bodies_are_judged_in_the_jvm_as_python_would(spark, small):
+    values = ["1", "-0e0", "0.1", "1e999", "1" * 50, "true", "null", "[]", "{}"]
+    values += ['"1"', '"1\\n"', '"é"', '""']
+    keys = ["AMT_CREDIT", "FLAG_PHONE", "CODE_GENDER", "other"]
+    plain = [*values, *(f' {{"{key}": {value}}} ' for key in keys for value in values)]
+    plain += [f'{{"applications": {entries}}}' for body in plain for entries in (body, f"[{body}]")]
+    doubtful = ["", "{}]", "{},{}", '{},"x"]', '{"a": NaN}', '{"a": 1, "a": 2}', '"\\ud83d\\ude00"']
+    calls = [(path, body) for path in ("/score", BATCH) for body in plain + doubtful]
+    calls += zip(*load(small, "score_requests").select(["url_path", "body"]).to_pydict().values())
+    inputs = read_contract(spark, small).inputs
+    fields = {name.upper(): (name, group) for name, group in inputs.pairs}
+    table = literal_table(spark, calls, "url_path string, body string")
+    rows = validation.with_plain_verdicts(table, inputs).collect()
+    assert np.mean([row._verdict is None for row in rows]) < 0.05
+    for path, body, verdict in rows:
+        assert body not in (plain if verdict is None else doubtful)
+        if verdict is not None:
+            items, errors = read_body(path, body, fields)
+            typed = [tuple(map(item.get, inputs.columns)) for item in items]
+            assert repr(list(map(tuple, verdict["items"]))) == repr(typed), body
+            assert sorted(verdict.errors) == sorted(errors), body
+
+
 def test_undefined_terms_add_nothing(spark, tiny, tmp_path):
     def term(feature, kind="number", **changes) -> dict:
         usual = {"fill": 3, "center": 1, "spread": 2, "weight": 0.1}
@@ -123,6 +151,29 @@ def test_the_store_resumes_after_the_last_merged_day(spark, rough, output):
     assert_matches_sql(store, rough, statement("score_store_upsert"))
 
 
+def test_late_requests_are_merged_from_their_day_on(spark, tiny, tmp_path, output):
+    def call(capture_id: int, *received: int) -> dict:
+        return {**request(capture_id, '{"AMT_CREDIT": 5}'), "received_at": datetime(2025, 3, *received)}
+
+    folder = copy_tables(tiny, tmp_path, "model_bundles", "column_specs")
+    add_rows(tmp_path, "score_requests", [call(1, 1), call(2, 2), call(3, 3, 0, 1)])
+    assert caching.score_store_upsert(spark, folder, output=output).first().capture_id == 3
+    # This one arrives late, and turns the next day's miss into a hit.
+    add_rows(tmp_path, "score_requests", [call(4, 2, 23, 59)])
+    for _ in range(2):
+        store = caching.score_store_upsert(spark, folder, output=output)
+        assert len(Output(spark, output).commits) == 5
+    assert store.first().capture_id == 4
+    assert_matches_sql(store, folder, statement("score_store_upsert"))
+
+
+def test_cached_scoring_writes_its_events(spark, tiny, output):
+    served = caching.score_cache_reuse(spark, tiny, output=output)
+    events = read_events(spark, f"{Output(spark, output).latest()}/events")
+    expected = served.selectExpr("string(capture_id)", "cache_status", "probability").collect()
+    assert_same_rows(events.select("request_id", "cache_status", "probability"), expected)
+
+
 def test_rescoring_replaces_one_version_only(spark, tiny, tmp_path, output):
     folder = copy_tables(tiny, tmp_path, "applications", "model_bundles", "column_specs")
     for move_id, version in enumerate([6, 7, 7, 1]):

@@ -23,6 +23,7 @@ from riskframe.plans.training.experiment import Experiment
 from tests.support import add_rows, load, roc_auc
 
 FEW_TREES = {"random_forest": {"numTrees": 20}, "boosted_trees": {"n_estimators": 30}}
+PENALISED = {"reg_lambda": 1.0}
 
 
 @pytest.mark.parametrize(
@@ -55,15 +56,14 @@ def test_held_out_rows_influence_nothing(spark, tiny):
     changes = {"target": 1 - F.col("target"), "amt_credit": F.lit(1e12), "code_gender": F.lit("new")}
     changed = {name: F.when(held, value).otherwise(F.col(name)) for name, value in changes.items()}
     tampered = Experiment(honest.line.withColumns(changed), honest.contract)
-    ours, theirs = (
-        sorted(with_probability(its.fit("boosted_trees", "resample"), its.training.vectors).collect())
-        for its in (honest, tampered)
-    )
+    fits = {its: its.fit("boosted_trees", "resample", **PENALISED) for its in (honest, tampered)}
+    ours, theirs = (sorted(with_probability(fits[its], its.training.vectors).collect()) for its in fits)
     assert [row.probability for row in ours] == pytest.approx([row.probability for row in theirs])
 
 
 def test_out_of_fold_scores_come_from_other_rows(spark, tiny):
-    rows = sorted(baselines.out_of_fold_predictions(spark, tiny, model="boosted_trees").collect())
+    scores = baselines.out_of_fold_predictions(spark, tiny, model="boosted_trees", params=PENALISED)
+    rows = sorted(scores.collect())
     assert [row[:3] for row in rows] == sorted(splits.stratified_folds(spark, tiny).collect())
     # Three hundred trees learn so few rows by heart, so any leak would rank them perfectly.
     assert roc_auc(rows) < 0.9
@@ -123,8 +123,8 @@ def test_promotion_needs_both_gates(spark, tiny, tmp_path, output):
     exported = Bundle.load(spark, registry.export_path)
     assert (exported.metadata["model_version"], exported.metadata["alias_name"]) == (9, "production")
     assert exported.metadata["threshold"] == outcome.threshold
-    (contract,) = map(str, Path(registry.export_path).glob("*/input_contract.json"))
-    scores = portfolio.score_with_bundle(spark, str(tmp_path), bundle=registry.export_path, contract=contract)
+    export = registry.export_path
+    scores = portfolio.score_with_export(spark, str(tmp_path), export=export, contract=export)
     assert scores.count() == len(table)
 
     tie = registry.submit(exported, sweep_id=1)
@@ -156,6 +156,29 @@ def test_tuning_refits_only_its_best_trial(spark, small, output):
         assert tuple(ours[: len(theirs)]) == pytest.approx(tuple(theirs))
 
 
+def test_later_trials_are_proposed_from_earlier_scores(spark, tiny, monkeypatch):
+    def depths(sign: int) -> list[int]:
+        def reward_depth(spark, folds, trials) -> list[int]:
+            return [sign * trial.max_depth for trial in trials]
+
+        monkeypatch.setattr(tuning, "_cross_validate", reward_depth)
+        return [row.max_depth for row in tuning.adaptive_parameter_search(spark, tiny, folds=2).collect()]
+
+    deep, shallow = depths(1), depths(-1)
+    assert deep[:10] == shallow[:10]
+    assert np.mean(deep[10:]) > np.mean(shallow[10:]) + 2
+
+
+def test_the_threshold_comes_from_out_of_fold_scores_of_training_rows(spark, tiny, monkeypatch):
+    def out_of_fold(line, *settings, **params):
+        assert line.select("split").distinct().collect() == [("train",)]
+        return line.selectExpr("target", "if(target = 1, 0.4321d, 0.1d) as probability")
+
+    experiment = Experiment.over(spark, tiny)
+    monkeypatch.setattr(experiment, "out_of_fold", out_of_fold)
+    assert experiment.candidate("boosted_trees", "none", 5, n_estimators=2).metadata["threshold"] == 0.4321
+
+
 def test_a_loaded_bundle_scores_as_the_fitted_model(spark, tiny):
     rows = baselines.bundle_round_trip(spark, tiny).collect()
     assert rows
