@@ -59,10 +59,14 @@ def share(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def member_hash(member: Column) -> Column:
+    """The first 60 bits of a value's MD5."""
+    return F.conv(F.md5(member.cast("string")).substr(1, 15), 16, 10).cast("long")
+
+
 def set_hash(member: Column) -> Column:
-    """An aggregate checksum of distinct values that needs no order: the XOR of their MD5 prefixes."""
-    prefix = F.conv(F.md5(member.cast("string")).substr(1, 15), 16, 10).cast("long")
-    return F.coalesce(F.bit_xor(prefix), F.lit(0))
+    """An aggregate checksum of distinct values that needs no order: the XOR of their hashes."""
+    return F.coalesce(F.bit_xor(member_hash(member)), F.lit(0))
 
 
 def uniform(*keys: Column | str) -> Column:

@@ -1,14 +1,14 @@
 """From the raw loan listing to deduplicated, labelled and split texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import set_hash
+from riskframe.functions.values import member_hash
 from riskframe.operators import sampling, texts
 from riskframe.operators.sampling import SEED
 from riskframe.operators.texts import MIN_CLASS_SIZE
 from riskframe.plans import job
-from riskframe.runtime import materialize, spread
+from riskframe.runtime import materialize, scratch_path, spread
 from riskframe.sources.listing import read_listing
 from riskframe.sources.outputs import Output, write_table, write_tables
 from riskframe.sources.tables import read_table
@@ -89,27 +89,75 @@ def curate_descriptions(
 
 @job
 def description_split_audit(
-    spark: SparkSession, data_dir: str, *, min_class_size: int = MIN_CLASS_SIZE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    curated: str | None = None,
+    min_class_size: int = MIN_CLASS_SIZE,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Per split of the curated texts: size, classes, texts shared with others, and a fingerprint.
+    """Per split of the written texts: size, classes, texts shared with others, and a fingerprint.
+
+    ``curated`` is the output of ``curate_descriptions``, which is run first if there is none. A changed
+    fingerprint tells that earlier model scores were measured on other texts.
+    """
+    if curated is None:
+        curated = scratch_path(spark, "curated")
+        curate_descriptions(spark, data_dir, min_class_size=min_class_size, seed=seed, output=curated)
+    written = Output(spark, curated).read("texts", "clean_text string, label string, split string")
+    return _split_audit(written, []).select("split", "n_texts", "n_labels", "n_shared", "fingerprint")
+
 
-    A changed fingerprint tells that earlier model scores were measured on other texts.
+def _split_audit(written: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and split: its rows and classes, its blank, repeated and shared texts, and a fingerprint.
+
+    Texts travel as digests, and a text's copies are counted before the shuffle.
     """
+    text, keys = F.coalesce("clean_text", F.lit("")), [*by, "split"]
+    alike = written.groupBy(*keys, "label", F.md5(text).alias("digest"), member_hash(text).alias("hash"))
+    copies = alike.agg(F.count("*").alias("n"), F.count_if(text == "").alias("n_blank"))
+    same_text = Window.partitionBy(*by, "digest")
+    place = F.struct("split")
+    marks = {
+        "shared": F.min(place).over(same_text) != F.max(place).over(same_text),
+        "first": ~F.lag(place).over(same_text.orderBy("split")).eqNullSafe(place),
+    }
     return (
-        split_texts(spark, data_dir, min_class_size, seed)
-        .groupBy("clean_text")
-        .agg(F.collect_set("split").alias("splits"), F.min("label").alias("label"))
-        .withColumn("split", F.explode("splits"))
-        .groupBy("split")
+        copies.withColumns(marks)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("n_texts"),
+            F.sum("n").alias("n_texts"),
             F.count_distinct("label").alias("n_labels"),
-            F.count_if(F.size("splits") > 1).alias("n_shared"),
-            set_hash(F.col("clean_text")).alias("fingerprint"),
+            F.expr("sum(if(label is null, n, 0)) as n_unlabelled"),
+            F.sum("n_blank").alias("n_blank"),
+            F.expr("sum(n) - count_if(first) as n_repeated"),
+            F.expr("count_if(first and shared) as n_shared"),
+            F.expr("bit_xor(if(first, hash, 0)) as fingerprint"),
         )
     )
 
 
+@job
+def published_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each split of every published release of the text corpora against the corpus's first release.
+
+    A split passes if it has no unlabelled, blank, repeated or shared text, and holds the same set of
+    texts as at first. One that the first release had and a later one lacks is listed with no texts.
+    """
+    release = ["corpus_id", "release_no"]
+    published = read_table(spark, data_dir, "published_texts")
+    found = materialize(_split_audit(published, release))
+    releases = found.select(*release).distinct()
+    firsts = releases.groupBy("corpus_id").agg(F.min("release_no").alias("release_no"))
+    recorded = found.join(firsts, release).selectExpr("corpus_id", "split", "fingerprint as recorded")
+    both = found.unionByName(releases.join(recorded, "corpus_id"), allowMissingColumns=True)
+    figures = (F.max(name).alias(name) for name in both.drop(*release, "split").columns)
+    compared = both.groupBy(*release, "split").agg(*figures)
+    sound = F.expr("n_unlabelled + n_blank + n_repeated + n_shared = 0 and not drifted")
+    drifted = compared.withColumn("drifted", F.expr("not fingerprint <=> recorded")).drop("recorded")
+    return drifted.fillna(0).withColumn("passed", sound)
+
+
 @job
 def description_curation_audit(
     spark: SparkSession, data_dir: str, *, min_class_size: int = MIN_CLASS_SIZE

@@ -1,18 +1,18 @@
 """Checks that the compared models were trained and tested on the rows they should have been."""
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import set_hash
+from riskframe.operators import sampling
+from riskframe.operators.checksums import EMPTY_CHECKSUM, sorted_checksums
+from riskframe.operators.hygiene import usable_rows
 from riskframe.plans import job
-from riskframe.runtime import materialize, ship_package
-from riskframe.sources.contract import ID
+from riskframe.runtime import concurrently, literal_table, materialize, scratch_path
+from riskframe.sources.contract import ID, TARGET, read_contract
+from riskframe.sources.outputs import Output, recorded_baseline
 from riskframe.sources.tables import read_table
+from riskframe.streaming.upserts import application_table, stream_application_upsert
 
 MAX_RATE_DRIFT = 0.005
 
@@ -63,32 +63,8 @@ def _compared_to_first(report: DataFrame, column: str) -> DataFrame:
     return report.withColumn("same_as_first", F.col(column) == first)
 
 
-def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    digests = defaultdict(hashlib.sha256)
-    for batch in batches:
-        for cell_no, piece in zip(batch["cell_no"].to_pylist(), batch["piece"], strict=True):
-            separator = b"," if cell_no in digests else b""
-            digests[cell_no].update(separator + piece.as_py())
-    cells = pa.array(digests, pa.int32())
-    checksums = pa.array([digest.hexdigest() for digest in digests.values()], pa.string())
-    yield pa.record_batch({"cell_no": cells, "test_checksum": checksums})
-
-
-def _sorted_id_checksums(ids: DataFrame) -> DataFrame:
-    """Per model, the SHA-256 of its ids in ascending order, joined by commas.
-
-    Ids are sorted and spelled in parallel, in pieces of at most 1,024. The digest itself cannot be
-    split, so one task streams a model's pieces through it in constant memory.
-    """
-    ship_package(ids.sparkSession)
-    spelled = F.array_join(F.sort_array(F.collect_list(ID)), ",").cast("binary")
-    return (
-        ids.groupBy("cell_no", F.shiftright(ID, 10).alias("piece_no"))
-        .agg(spelled.alias("piece"))
-        .repartition("cell_no")
-        .sortWithinPartitions("cell_no", "piece_no")
-        .mapInArrow(_digest_pieces, "cell_no int, test_checksum string")
-    )
+def _id_checksums(ids: DataFrame, group: str) -> DataFrame:
+    return sorted_checksums(ids, group, ID, F.shiftright(ID, 10), ",")
 
 
 @job
@@ -101,9 +77,9 @@ def split_drift_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("avg(if(stage = 'test', defaulted, null)) as test_rate"),
         F.expr("avg(if(stage = 'oof', defaulted, null)) as train_rate"),
     )
-    checksums = _sorted_id_checksums(members.where("stage = 'test'"))
+    checksums = _id_checksums(members.where("stage = 'test'"), "cell_no")
     report = sizes.join(checksums, "cell_no", "left")
-    report = report.fillna({"test_checksum": hashlib.sha256().hexdigest()})
+    report = report.fillna({"test_checksum": EMPTY_CHECKSUM})
     return _compared_to_first(report, "test_checksum").selectExpr(
         "cell_no",
         "n_test",
@@ -128,3 +104,56 @@ def split_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return _compared_to_first(report, "fingerprint")
+
+
+def _split_summary(applications: DataFrame) -> dict:
+    """The sizes of the usual split of a table, and the checksum of its test ids."""
+    labels = usable_rows(applications).select(ID, TARGET)
+    rows = materialize(sampling.train_test(sampling.lined_up(labels, ID, TARGET)))
+    sizes = dict(rows.groupBy("split").count().collect())
+    checksums = dict(_id_checksums(rows.where("split = 'test'"), "split").collect())
+    return {
+        "n_train": sizes.get("train", 0),
+        "n_test": sizes.get("test", 0),
+        "test_checksum": checksums.get("test", EMPTY_CHECKSUM),
+    }
+
+
+def _with_deliveries(spark: SparkSession, data_dir: str, applications: DataFrame) -> DataFrame:
+    """The applications with the current delivered records added, or put in their place."""
+    loaded, columns = scratch_path(spark, "delivered"), [ID, TARGET, "code_gender"]
+    stream_application_upsert(spark, data_dir, output=loaded)
+    table = application_table(Output(spark, loaded), read_contract(spark, data_dir))
+    delivered = table.read().select(columns)
+    return applications.select(columns).join(delivered, ID, "left_anti").unionByName(delivered)
+
+
+@job
+def split_baseline_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline: str | None = None,
+    replace: bool = False,
+    deliveries: bool = True,
+) -> DataFrame:
+    """Check the train/test split against a recorded one, so that a shift for all models at once shows.
+
+    The split of the applications is recorded at ``baseline`` if nothing is yet, or if ``replace`` says
+    so. The state 'rerun' splits them anew, and 'delivered' does so with the delivered records loaded.
+    """
+    applications = read_table(spark, data_dir, "applications")
+    states = {"rerun": lambda: _split_summary(applications)}
+    if deliveries:
+        states["delivered"] = lambda: _split_summary(_with_deliveries(spark, data_dir, applications))
+    found = dict(zip(states, concurrently(spark, *states.values())))
+    recorded = recorded_baseline(Output(spark, baseline), found["rerun"], replace)
+    rows = [{"state": state, **summary} for state, summary in found.items()]
+    return (
+        literal_table(spark, rows, "state string, n_train bigint, n_test bigint, test_checksum string")
+        .withColumn("recorded_n_test", F.lit(recorded["n_test"]).cast("long"))
+        .withColumn("recorded_checksum", F.lit(recorded["test_checksum"]))
+        .withColumn("size_matches", F.expr("n_test = recorded_n_test"))
+        .withColumn("checksum_matches", F.expr("test_checksum = recorded_checksum"))
+        .withColumn("passed", F.expr("size_matches and checksum_matches"))
+    )

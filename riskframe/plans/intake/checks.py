@@ -10,7 +10,7 @@ from riskframe.functions.values import texts_sql
 from riskframe.operators.hygiene import has_unknown_gender
 from riskframe.operators.profile import value_kinds
 from riskframe.plans import job
-from riskframe.plans.intake.loading import delivered_lines
+from riskframe.plans.intake.loading import delivered_files, delivered_lines
 from riskframe.runtime import materialize
 from riskframe.sources import deliveries
 from riskframe.sources.contract import ID, TARGET, read_contract
@@ -90,8 +90,7 @@ def application_contract_checks(
     )
     kept = records.where(F.col("status") == deliveries.KEPT)
     tallies = (
-        lines.select("file_name")
-        .distinct()
+        delivered_files(lines, folder)
         .join(deliveries.accepted_headers(lines, contract), "file_name", "left")
         .join(_tallies(kept, ["file_name"], {name: name for name in faults}), "file_name", "left")
     )
@@ -103,7 +102,8 @@ def application_contract_checks(
 def application_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the table that training reads: its columns and their kinds, ids, labels and features.
 
-    Rows without a target or with the 'XNA' gender are set aside first, as loading does.
+    Rows without a target or with the 'XNA' gender are set aside first, as loading does. A column that
+    the table has lost counts as all null.
     """
     contract = read_contract(spark, data_dir)
     table = read_table(spark, data_dir, "applications")
@@ -111,6 +111,8 @@ def application_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     misplaced = sum(ours != theirs for ours, theirs in zip_longest(kinds, contract.kinds))
     mistyped = sum(kinds.get(name, kind) != kind for name, kind in contract.kinds.items())
     overflows = " or ".join(f"not abs({name}) < double('inf')" for name in DERIVED)
+    needed = {ID: "long", TARGET: "long", "code_gender": "string"}
+    table = table.withColumns({name: F.lit(None).cast(needed[name]) for name in needed if name not in kinds})
     rows = with_features(table.where(F.col(TARGET).isNotNull() & ~has_unknown_gender()))
     tallies = _tallies(rows, [], {"overflowing": f"coalesce({overflows}, false)"}).fillna(0)
     checks = {
@@ -137,7 +139,7 @@ def csv_header_drift(spark: SparkSession, data_dir: str, *, folder: str | None =
     found = lines.where("line_no = 1 and line_text != ''").selectExpr(
         "file_name", "posexplode(split(line_text, ',')) as (place, header_name)"
     )
-    wanted = lines.select("file_name").distinct().selectExpr("*", f"explode({names}) as header_name")
+    wanted = delivered_files(lines, folder).selectExpr("*", f"explode({names}) as header_name")
     return (
         found.unionByName(wanted, allowMissingColumns=True)
         .groupBy("file_name", "header_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.values import quoted
 from riskframe.plans import job
-from riskframe.runtime import materialize
+from riskframe.runtime import literal_table, materialize
 from riskframe.sources import deliveries, files
 from riskframe.sources.contract import ID, TARGET, read_contract
 from riskframe.sources.deliveries import KEPT
@@ -28,6 +28,14 @@ def delivered_lines(spark: SparkSession, data_dir: str, folder: str | None) -> D
     return read_table(spark, data_dir, "application_lines")
 
 
+def delivered_files(lines: DataFrame, folder: str | None) -> DataFrame:
+    """The ``file_name`` of every delivery. In a folder that includes files of which no line is read."""
+    if folder is None:
+        return lines.select("file_name").distinct()
+    names = files.names_below(lines.sparkSession, folder)
+    return literal_table(lines.sparkSession, zip(names), "file_name string")
+
+
 @job
 def ingest_application_csv(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None

@@ -18,6 +18,7 @@ NEVER_NULL = {
     "service_events": {"collected_at", "event_id", "event_name", "event_time", "instance_name", "severity"},
     "loan_descriptions": {"loan_id"},
     "document_scans": {"file_name", "label", "row_no", "scan_id"},
+    "published_texts": {"entry_id", "corpus_id", "release_no", "split"},
 }
 REPEATING = ("grid_predictions", "score_requests", "service_events", "loan_descriptions")
 UNCHANGED = ("column_specs", "model_bundles", "alias_moves", "shard_manifest")

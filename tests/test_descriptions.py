@@ -13,6 +13,7 @@ from functools import reduce
 import pytest
 
 from riskframe.plans.descriptions import curation, purpose_model
+from riskframe.runtime import literal_table
 from riskframe.sources.outputs import Output
 from tests.support import add_rows, assert_same_rows, load
 
@@ -24,17 +25,19 @@ CASES = {
     "\x1cİ\u00a0ΟΔΟΣ\u2003É\x85\r\n\u200b": "i̇ οδος é \u200b",
     "&#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";": "a \ufffd",
     "x " * 50_000 + "END": "x " * 50_000 + "end",
+    "a&#x1f;b&#11;c&#1;d &amp;#11; &notit;": "a b c\x01d &#11; ¬it;",
+    "added on 12/31/99- paid; added on 1/2 stays": "paid; added on 1/2 stays",
     "Borrower added on 1/2/13 > <br>": None,
 }
 
 
 def loans_by_text(folder: str) -> dict[str, dict[int, str]]:
     """Each cleaned text with the labels of its loans."""
-    date = "/".join([r"\d\d?", r"\d\d?", r"\d\d\d?\d?"])
+    prefix = r"(?i)(?:\b(?:borrower|\d+)\s+)?added on \d{1,2}/\d{1,2}/\d{2,4}\s*[>.,:-]?"
     found = defaultdict(dict)
     for loan in load(folder, "loan_descriptions").to_pylist():
         text = html.unescape(loan["description"] or "")
-        for pattern in (rf"(?i)(\b(\d+|borrower)\s+)?added on {date}\s*[-:,.>]?", "</?[a-zA-Z][^<>]*>"):
+        for pattern in (prefix, r"</?[A-Za-z][^<>]*>"):
             text = re.sub(pattern, " ", text)
         if text.split() and loan["purpose"] is not None:
             found[" ".join(text.lower().split())][loan["loan_id"]] = loan["purpose"].strip()
@@ -92,6 +95,15 @@ def test_curation_and_its_audits(spark, rough, output, at_scale):
     assert_same_rows(curation.description_split_audit(spark, rough, min_class_size=40), splits)
 
 
+def test_the_audit_finds_a_text_that_was_written_to_two_splits(spark, tiny, output):
+    rows = [("a", "x", "train"), ("b", "x", "train"), ("a", "y", "test"), ("c", "x", "val")]
+    with Output(spark, output).commit() as folder:
+        texts = literal_table(spark, rows, "clean_text string, label string, split string")
+        texts.write.parquet(f"{folder}/texts", partitionBy="split")
+    audit = curation.description_split_audit(spark, tiny, curated=output).select("split", "n_shared")
+    assert dict(audit.collect()) == {"train": 1, "test": 1, "val": 0}
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_reducing_keeps_texts_unchanged_and_is_done_once(spark, tmp_path, output, line_end):
     kept = [('a "b", \\"c\\', "x"), ("one\r\ntwo\rthree\n", None), (" ", " y "), ("#é🙂", "z"), ('"', "z")]

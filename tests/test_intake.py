@@ -84,3 +84,21 @@ def test_table_checks_catch_repeats_and_changed_columns(spark, small, tmp_path):
     failed = {row.check_name for row in report if not row.passed}
     assert failed == {"column_order", "column_kinds", "id_repeated"}
     assert not any(row.table_passed for row in report)
+
+
+def test_lost_columns_fail_the_table_checks(spark, tiny, tmp_path):
+    add_rows(tmp_path, "column_specs", load(tiny, "column_specs"))
+    add_rows(tmp_path, "applications", load(tiny, "applications").drop_columns(["code_gender", "sk_id_curr"]))
+    report = checks.application_table_checks(spark, str(tmp_path)).collect()
+    assert {row.check_name for row in report if not row.passed} == {"column_order", "id_null"}
+
+
+def test_files_without_a_readable_line_fail_their_checks(spark, tiny, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "empty.csv").touch()
+    (tmp_path / "_late.csv").write_text("SK_ID_CURR\n1\n")
+    report = checks.application_contract_checks(spark, tiny, folder=str(tmp_path))
+    failed = report.where("not file_passed").groupBy("file_name").count()
+    assert dict(failed.collect()) == {"a b/empty.csv": 9, "_late.csv": 9}
+    drift = checks.csv_header_drift(spark, tiny, folder=str(tmp_path)).groupBy("problem").count()
+    assert dict(drift.collect()) == {"missing": 2 * 122}
