@@ -6,7 +6,7 @@ have gone stale, so the work is nearly linear in the bytes, even for a pre-token
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -23,7 +23,7 @@ from riskframe.sources import files
 
 # The usual split into contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 6 * 2**20
+BATCH_BYTES = 4 * 2**20
 LONG_TEXT = 2**20
 
 _NONE = -1
@@ -151,23 +151,41 @@ class _TokenList:
         return chosen, at[:0]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_tokens, token_ids``, without a shuffle.
-
-    No token is special. A null text has no tokens, like an empty one, and bytes that are not UTF-8
-    count as U+FFFD. Ids play no part.
-    """
+def _map_encoded(docs: DataFrame, vocabulary: Vocabulary, columns: Callable, ddl: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and the ``columns`` that are made of the ids."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch["text"], BATCH_BYTES):
                 ids = vocabulary.encode(batch["text"][part])
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": ids})
+                n_tokens = ids.value_lengths().cast(pa.int64())
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "n_tokens": n_tokens, **columns(ids)})
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
-    encoded = texts.mapInArrow(run, "doc_id long, token_ids array<int>")
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return texts.mapInArrow(run, f"doc_id long, n_tokens long, {ddl}")
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, n_tokens, token_ids``, encoded where the row lies.
+
+    No token is special. A null text has no tokens, like an empty one, and bytes that are not UTF-8
+    count as U+FFFD. Ids play no part.
+    """
+    return _map_encoded(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids array<int>")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and ``decode`` in one pass: ``doc_id, n_tokens, packed, decoded``.
+
+    ``packed`` holds the ids as little-endian 32-bit integers, the layout that trainers map into memory.
+    """
+
+    def columns(ids: pa.ListArray) -> dict:
+        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+        return {"packed": packed, "decoded": vocabulary.decode(ids)}
+
+    return _map_encoded(docs, vocabulary, columns, "packed binary, decoded binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -175,14 +193,3 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ship_package(encoded.sparkSession)
     decoder = F.arrow_udf(lambda ids: vocabulary.decode(ids), "binary")
     return encoded.withColumn("decoded", decoder("token_ids"))
-
-
-def pack(encoded: DataFrame) -> DataFrame:
-    """Set ``packed`` to ``token_ids`` as little-endian 32-bit integers, the layout that trainers map."""
-
-    @F.arrow_udf("binary")
-    def packed(ids: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in ids)
-        return pa.array(rows, pa.binary())
-
-    return encoded.withColumn("packed", packed("token_ids"))

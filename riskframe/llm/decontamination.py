@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import let, running
 from riskframe.llm.frames import doc_key, measured, settle, with_findings
-from riskframe.runtime import spread
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -86,7 +85,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SpacedSeed
     items = settle(items.withColumns({"item": F.xxhash64("words"), "length": F.size("words")}))
     wanted = measured(_seeds(items.select("item", "length", "words"), scheme, "item_at").where("fits"))
     texts = docs.select("doc_id", "text")
-    hits = _seeds(spread(texts).select(doc_key(), _words("text")), scheme, "doc_at").join(wanted, "seed")
+    hits = _seeds(texts.select(doc_key(), _words("text")), scheme, "doc_at").join(wanted, "seed")
 
     # An alignment covers the item's words from ``start`` to ``end``: every window that holds a hit.
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")

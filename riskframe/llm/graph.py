@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.frames import settle
+from riskframe.runtime import ship_package
 
 TASK_LINKS = 1_000_000
 BATCHES_AT_ONCE = 100
@@ -56,6 +57,7 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns. A hub is only ever met by a partial aggregate or a join that
     Spark can split, and the number of passes grows with the logarithm of the longest path.
     """
+    ship_package(links.sparkSession)
     cores = links.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, links.count() // TASK_LINKS)
     while True:

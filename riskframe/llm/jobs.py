@@ -59,9 +59,7 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode and decode each document, and give checksums of its ids and of the decoded bytes."""
-    vocabulary = load_vocabulary(spark, ranks)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.pack(bpe.decode(encoded, vocabulary)).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), load_vocabulary(spark, ranks)).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed", 256).alias("ids_sha256"),

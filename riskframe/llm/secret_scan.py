@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from riskframe.llm.arrays import let, running
 from riskframe.llm.frames import doc_key, measured, with_findings
 from riskframe.llm.trigram_query import Query, trigram_query, trigrams_of
-from riskframe.runtime import spread
 
 SEGMENT_BYTES = 8_192
 
@@ -63,8 +62,7 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
 
     A full index can be stored, and then serves any later rule.
     """
-    folded = F.lower("text").cast("binary").alias("bytes")
-    pieces = spread(docs.select("doc_id", "text")).select(doc_key(), folded)
+    pieces = docs.select(doc_key(), F.lower("text").cast("binary").alias("bytes"))
     for size, step in ((SEGMENT_BYTES + 2, SEGMENT_BYTES), (3, 1)):
         starts = F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)), F.lit(step))
         placed = pieces.withColumn("start", F.explode(starts))

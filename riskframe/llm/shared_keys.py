@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.llm.batches import run_lengths, run_starts, stable_order
 from riskframe.llm.frames import settle, shuffle_partitions
+from riskframe.runtime import ship_package
 
 # Records that are sorted at once, on either side of the shuffle.
 LANE_RECORDS = 400_000
@@ -29,6 +30,7 @@ def shared_keys(rows: DataFrame, extract: Extractor, expected: int) -> DataFrame
     leaders per chunk enter its lane; their followers are spread over all lanes and learn the first
     holder from a join that Spark can split.
     """
+    ship_package(rows.sparkSession)
     lanes = max(4 * shuffle_partitions(rows), expected // LANE_RECORDS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
