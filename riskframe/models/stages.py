@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -22,7 +23,7 @@ from riskframe.operators.preparation import INDICATOR_PREFIX, number_statistics,
 from riskframe.runtime import bounded_rows, concurrently
 from riskframe.sources.contract import ID, TARGET, ColumnContract, FeatureGroups
 
-MAX_CATEGORIES = 50_000
+MAX_CATEGORIES = 1_000_000
 
 
 def model_groups(inputs: FeatureGroups, derived: Sequence[str] = DERIVED) -> FeatureGroups:
@@ -101,7 +102,8 @@ class Preparer(Estimator):
 class PreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``features``: plain numbers, informative ones, indicators, one-hot blocks and flags.
 
-    What was learned is compiled into one projection, so applying it needs no join or shuffle.
+    What was learned is compiled into one projection, so applying it needs no join or shuffle. The one-hot
+    blocks are sparse, and categories are looked up by hash.
     """
 
     learned = Param(Params._dummy(), "learned", "fills, scales and vocabularies by block")
@@ -111,23 +113,39 @@ class PreparerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         self._set(learned=learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.vector()))
+        rows, parts = dataset, []
+        for name, entries in (("_numbers", self._numbers()), ("_flags", self._flags())):
+            size = {"ml_attr": {"num_attrs": len(entries)}}
+            rows = rows.select("*", array_to_vector(F.expr(_doubles(entries))).alias(name, metadata=size))
+            parts.append(name)
+        if blocks := list(enumerate(self._block("categories"))):
+            tokens = (F.expr(f"concat('{no}=', {_category(name, fill)})") for no, (name, fill, _) in blocks)
+            known = [f"{no}={value}" for no, (_, _, values) in blocks for value in values]
+            encoder = CountVectorizerModel.from_vocabulary(known, "_tokens", "_one_hot")
+            rows = encoder.transform(rows.withColumn("_tokens", F.array(*tokens)))
+            parts.insert(1, "_one_hot")
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows.drop("features"))
+        return assembled.drop("_tokens", *parts).withMetadata("features", {})
 
     def _block(self, name: str) -> list[list]:
         return self.getOrDefault(self.learned)[name]
 
-    def vector(self) -> Column:
-        """The features as an ``array<double>``."""
-        numbers = [
+    def _numbers(self) -> list[str]:
+        return [
             f"({_filled(name, fill)} - {center!r}d) / {spread!r}d"
             for name, fill, center, spread in self._block("numbers")
         ] + [
             f"if({_present(name)}, {-center / spread!r}d, {(1 - center) / spread!r}d)"
             for name, center, spread in self._block("indicators")
         ]
+
+    def _flags(self) -> list[str]:
+        return [_filled(name, fill) for name, fill in self._block("flags")]
+
+    def vector(self) -> Column:
+        """The same features as a dense ``array<double>``."""
         one_hot = [_one_hot(*learned) for learned in self._block("categories")]
-        flags = [_filled(name, fill) for name, fill in self._block("flags")]
-        return F.expr(f"concat({', '.join([_doubles(numbers), *one_hot, _doubles(flags)])})")
+        return F.expr(f"concat({', '.join([_doubles(self._numbers()), *one_hot, _doubles(self._flags())])})")
 
     def unseen(self) -> Column:
         """How many of a row's categories did not occur in training."""
@@ -158,8 +176,12 @@ def _filled(name: str, fill: float) -> str:
     return f"if({_present(name)}, double({quoted(name)}), {fill!r}d)"
 
 
+def _category(name: str, fill: str) -> str:
+    return f"coalesce({quoted(name)}, {text_sql(fill)})"
+
+
 def _category_no(name: str, fill: str, known: list[str]) -> str:
-    return f"array_position({texts_sql(known)}, coalesce({quoted(name)}, {text_sql(fill)}))"
+    return f"array_position({texts_sql(known)}, {_category(name, fill)})"
 
 
 def _one_hot(name: str, fill: str, known: list[str]) -> str:

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from riskframe.functions.features import DERIVED, with_features
-from riskframe.models.stages import fit_preparation
+from riskframe.models.stages import Preparer, fit_preparation
 from riskframe.plans.features import preparation, splits
 from riskframe.plans.profiling import decisions, reports
-from riskframe.sources.contract import read_contract
+from riskframe.sources.contract import FeatureGroups, read_contract
 from riskframe.sources.outputs import Output
 from riskframe.sqlfiles import statement
 from tests.support import add_rows, assert_same_rows, duckdb_over, load, request
@@ -145,3 +145,18 @@ def test_oversampling_interpolates_between_true_neighbours(spark, tiny):
     for row in made:
         base, far = rare[row.base_id], rare[row.neighbour_id]
         np.testing.assert_allclose(row.features, base + row.gap * (far - base), atol=1e-9)
+
+
+def test_sparse_vectors_equal_the_dense_ones(spark, rough):
+    rows = reports.usable_applications(spark, rough)
+    deriver, preparer = fit_preparation(rows.where("sk_id_curr % 2 = 0"), read_contract(spark, rough)).stages
+    both = preparer.transform(deriver.transform(rows)).select("features", preparer.vector()).collect()
+    assert all(sparse.toArray().tolist() == dense for sparse, dense in both)
+
+
+def test_sixty_thousand_categories_stay_sparse(spark):
+    rows = spark.range(60_001).selectExpr("printf('c%05d', id) as kind")
+    preparer = Preparer(FeatureGroups(categorical=("kind",))).fit(rows.where("kind < 'c60000'"))
+    known, unseen = preparer.transform(rows.where("kind >= 'c59999'")).orderBy("kind").collect()
+    assert (known.features.size, known.features.indices.tolist()) == (60_000, [59_999])
+    assert unseen.features.numNonzeros() == 0
