@@ -52,8 +52,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def search(batches: Batches) -> Batches:
         return _search_shard(batches, length)
 
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(shards)))
-    sharded = sharded.repartition(shuffle_partitions(docs), "shard").groupBy("shard")
+    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(shards)).cast("int"))
+    sharded = sharded.repartitionById(shuffle_partitions(docs), "shard").groupBy("shard")
     verdicts = sharded.applyInArrow(search, f"cell long, digest binary, first_doc long, repeats {_SPANS}")
     # A passage was sorted once, for its first holder; every later holder loses all of it.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("length").alias("end")))
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = passages.join(verdicts, ["cell", "digest"]).select("doc", "start", F.explode(lost).alias("span"))
     placed = F.struct(*((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
     losses = spans.groupBy("doc").agg(F.sort_array(F.collect_set(placed)).alias("spans"))
-    rows = texts.select(doc_key(), "text").join(measured(losses, 64 + 32 * F.size("spans")), "doc", "left")
+    rows = texts.select(doc_key(), "text").join(settle(losses), "doc", "left")
     results = f"doc_id long, n_bytes long, removed {_SPANS}, kept binary"
     return rows.select("doc.doc_id", "text", "spans").mapInArrow(_cut_out, results)
 
@@ -117,7 +117,7 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     cuts = ordered.sortWithinPartitions("doc_id", "place").mapInArrow(
         _join_runs, "doc_id long, cuts array<struct<offset: long, windows: long, cell: long>>"
     )
-    marked = texts.join(measured(cuts, 64 + 40 * F.size("cuts")), "doc_id")
+    marked = texts.join(settle(cuts), "doc_id")
     whole = marked.select(doc_key(), F.lit(0).alias("start"), F.col("text").alias("bytes"), "cuts")
     return whole.mapInArrow(cut, _PASSAGES)
 
