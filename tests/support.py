@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -101,3 +101,18 @@ def request(capture_id: int, body: str | None, path: str = "/score", version: in
         "cache_up": True,
         "body": body,
     }
+
+
+def then_lose_executors(spark, step: Callable) -> Callable:
+    """``step``, followed by the loss of all cached blocks and shuffle output."""
+
+    def run(*arguments, **options):
+        result = step(*arguments, **options)
+        environment = spark._jsc.sc().env()
+        storage = environment.blockManager()
+        environment.mapOutputTracker().removeOutputsOnExecutor(storage.blockManagerId().executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            storage.master().removeRdd(rdd_id, True)
+        return result
+
+    return run

@@ -1,7 +1,5 @@
 """Results survive the loss of everything that executors hold: cached blocks and shuffle output."""
 
-from collections.abc import Callable
-
 import pytest
 from pyspark.ml.functions import array_to_vector
 
@@ -10,20 +8,7 @@ from riskframe.models.trees import BoostingParams
 from riskframe.plans.evaluation.metrics import cost_optimal_threshold
 from riskframe.plans.governance.runs import promotion_replay
 from riskframe.sqlfiles import statement
-from tests.support import assert_matches_sql
-
-
-def then_lose_executors(spark, step: Callable) -> Callable:
-    def run(*arguments, **options):
-        result = step(*arguments, **options)
-        environment = spark._jsc.sc().env()
-        storage = environment.blockManager()
-        environment.mapOutputTracker().removeOutputsOnExecutor(storage.blockManagerId().executorId())
-        for rdd_id in spark._jsc.getPersistentRDDs():
-            storage.master().removeRdd(rdd_id, True)
-        return result
-
-    return run
+from tests.support import assert_matches_sql, then_lose_executors
 
 
 @pytest.mark.parametrize("query", [cost_optimal_threshold, promotion_replay])
@@ -42,6 +27,6 @@ def test_losses_after_every_tree(spark, monkeypatch):
     undisturbed = boosting.BoostedTrees(params).fit(rows)
     monkeypatch.setattr(boosting, "CACHE_EVERY", 2)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 4)
-    monkeypatch.setattr(boosting, "grow", then_lose_executors(spark, boosting.grow))
+    monkeypatch.setattr(boosting, "grow_together", then_lose_executors(spark, boosting.grow_together))
     with boosting.BinnedRows(rows, partition_rows=500) as binned:
         assert binned.fit(params).getOrDefault("forest") == undisturbed.getOrDefault("forest")
