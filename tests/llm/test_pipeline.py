@@ -1,5 +1,6 @@
 """The pipeline on a corpus with one planted case per stage. Insults and credentials are made up."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -7,7 +8,7 @@ from riskframe.cli import build_parser
 from riskframe.llm import bpe, jobs
 from riskframe.runtime import literal_table
 from tests.llm.support import documents, edited, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, then_lose_executors
 
 
 def write_corpus(spark, folder, rows: list, labels: list, items: list) -> str:
@@ -21,7 +22,8 @@ def write_corpus(spark, folder, rows: list, labels: list, items: list) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_while_executors_are_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", then_lose_executors(spark, DataFrameWriter.parquet))
     item = prose(30, 1_000)
     clean = [(n, prose(80, n)) for n in range(100)] + odd_rows(prose(20, 1_001))
     toxic = [(n, f"{prose(40, n)} wazzbag") for n in range(100, 130)]
