@@ -25,7 +25,7 @@ from riskframe.llm.tiles import spanning_links
 from riskframe.runtime import ship_package, spread
 
 # A task compares at most about two such parts of a group at a time.
-PART_ROWS = 2_048
+PART_ROWS = 512
 PART_BYTES = 4 * 2**20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
