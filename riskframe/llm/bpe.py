@@ -12,19 +12,16 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import blocks, byte_slices, flat_bytes, offsets_of, run_starts
+from riskframe.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from riskframe.llm.rank_queue import RankQueue
 from riskframe.runtime import ship_package, spread
 from riskframe.sources import files
 
-# The usual split into contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_BYTES = 4 * 2**20
-LONG_TEXT = 2**20
 
 _NONE = -1
 
@@ -35,7 +32,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self.size, self._pattern = max(ranks.values()) + 1, regex.compile(pattern)
+        self.size, self._splitter = max(ranks.values()) + 1, Splitter(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(self.size)), pa.binary())
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -64,7 +61,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        pieces, counts = self._split(texts)
+        pieces, counts = self._splitter.split(texts)
         ids = _TokenList(self, pieces.dictionary.cast(pa.binary())).merged().take(pieces.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
 
@@ -75,19 +72,6 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets.to_numpy(), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
-        parts, counts = [pa.array([], pa.string())], []
-        for value in texts:
-            text = (value.as_py() or b"").decode(errors="replace")
-            if len(text) < LONG_TEXT:
-                found = [self._pattern.findall(text, concurrent=False)]
-            else:
-                found = batched((match[0] for match in self._pattern.finditer(text)), 2**16)
-            own = [pa.array(pieces, pa.string()) for pieces in found]
-            parts += own
-            counts.append(sum(map(len, own)))
-        return pa.concat_arrays(parts).dictionary_encode(), counts
-
 
 class _TokenList:
     """The tokens of many pre-tokens, doubly linked within each. A spare last slot stands for no token."""

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import os
 import random
+import sys
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from riskframe.llm import bpe, jobs
+from riskframe.llm import bpe, jobs, pre_tokens
 from riskframe.llm.rank_queue import RankQueue
 from riskframe.runtime import literal_table
 from tests.llm.support import documents, odd_rows, prose, stored_rows
@@ -51,8 +53,20 @@ def test_odd_texts_round_trip(spark, vocabulary, expected_ids):
     )
 
 
+def test_every_code_point_is_split_as_the_tokenizer_splits_it():
+    """Each probe merges with any byte that follows it in the same pre-token, so the ids show every cut."""
+    single = [bytes([byte]) for byte in range(256)]
+    tokens = [*single, *(probe + byte for probe in (b"a", b"1", b"!") for byte in single)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    signs = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f"a{sign}\n1{sign}\n!{sign}\n" for sign in some) for some in batched(signs, 2**14)]
+    ours, theirs = bpe.Vocabulary(ranks), tiktoken_over(ranks)
+    encoded = (ours.encode(pa.array([text], pa.binary())).values for text in texts)
+    assert all(np.array_equal(ids, theirs.encode_ordinary(text)) for ids, text in zip(encoded, texts))
+
+
 def test_very_long_pre_tokens(vocabulary, expected_ids, monkeypatch):
-    monkeypatch.setattr(bpe, "LONG_TEXT", 100)
+    monkeypatch.setattr(pre_tokens, "LONG_TEXT", 100)
     texts = ["a" * 20_001, " " * 5_000 + "x", "=-" * 4_000, prose(4_000, 1).replace(" ", "")]
     assert vocabulary.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(expected_ids, texts))
     huge = pa.array([b"ab" * 1_000_000])
