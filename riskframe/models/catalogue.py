@@ -1,10 +1,15 @@
 """The registered versions that can be served under one input contract."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.models.bundle import Bundle
 from riskframe.models.registry import Registry
 from riskframe.operators import linear
+from riskframe.operators.lookup import Lookup
 from riskframe.runtime import bounded_rows
 from riskframe.sources.contract import read_contract
 from riskframe.sources.tables import read_table
@@ -30,6 +35,7 @@ class Catalogue:
         linear.check_threshold(threshold)
         self.spark, self.data_dir, self.threshold = spark, data_dir, threshold
         self.inputs = read_contract(spark, data_dir, contract).inputs
+        self.scorer = linear.Scorer.for_inputs(self.inputs)
         self._registry = Registry(spark, registry, data_dir) if registry else None
         self._loaded: dict[int, Bundle] = {}
 
@@ -39,6 +45,10 @@ class Catalogue:
     def linear(self) -> DataFrame:
         return linear.servable(self.table("model_bundles"), self.inputs, self.threshold)
 
+    def folded(self) -> Lookup:
+        """The servable linear versions, ready to be joined to rows."""
+        return self.scorer.models(self.linear())
+
     def trained(self, wanted: DataFrame) -> dict[int, Bundle]:
         """The servable trained bundles among the ``model_version``s of ``wanted``."""
         if self._registry is None:
@@ -50,3 +60,27 @@ class Catalogue:
             for row in bounded_rows(asked, MAX_TRAINED_VERSIONS, "trained versions in use at once")
         }
         return self._loaded
+
+
+@dataclass(frozen=True)
+class Router:
+    """Hands each request to the version that it names, be that linear or trained."""
+
+    catalogue: Catalogue
+    folded: Lookup
+    trained: dict[int, Bundle]
+
+    def with_served(self, requests: DataFrame) -> DataFrame:
+        """Add ``served``: whether the request's version is servable."""
+        served = F.col("intercept").isNotNull() | F.col("model_version").isin(list(self.trained))
+        joined = self.folded.join(requests, ["capture_id"], "left")
+        return joined.select(*requests.columns, served.alias("served"))
+
+    def score(self, items: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep``, the version and its verdict for each item whose version is servable."""
+        inputs, threshold = self.catalogue.inputs, self.catalogue.threshold
+        scores = self.catalogue.scorer.score(items, self.folded, keep)
+        for version, bundle in self.trained.items():
+            own = items.where(F.col("model_version") == version)
+            scores = scores.union(bundle.score(own, inputs, threshold).select(scores.columns))
+        return scores

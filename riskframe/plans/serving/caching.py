@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import HOUR, SECOND, from_micros, to_micros
-from riskframe.operators import expiry, linear, validation
+from riskframe.models.catalogue import Catalogue, Router
+from riskframe.operators import expiry, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
 from riskframe.operators.lookup import lookup_join
 from riskframe.plans import job, stateful_job
 from riskframe.plans.serving.requests import validated_requests
 from riskframe.runtime import bounded_rows, materialize, scratch_path
 from riskframe.sources import event_log, files
-from riskframe.sources.contract import read_contract
 from riskframe.sources.outputs import MergedTable, Output, commit_number, write_table
 from riskframe.sources.tables import read_table
 
@@ -47,32 +47,33 @@ def payload_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Service:
     """The request log with the contract and the servable models that answer it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.requests = read_table(spark, data_dir, "score_requests")
-        self.inputs = read_contract(spark, data_dir).inputs
-        self.scorer = linear.Scorer.for_inputs(self.inputs)
-        bundles = read_table(spark, data_dir, "model_bundles")
-        self.models = self.scorer.models(linear.servable(bundles, self.inputs))
+    def __init__(self, catalogue: Catalogue):
+        requests = read_table(catalogue.spark, catalogue.data_dir, "score_requests")
+        self.router = Router(catalogue, catalogue.folded(), catalogue.trained(requests))
+        self.requests, self.inputs = self.router.with_served(requests), catalogue.inputs
 
     def items(self, requests: DataFrame) -> DataFrame:
         """The keyed items of those ``requests`` that are valid and servable."""
-        servable = self.models.join(requests, ["capture_id"], "left_semi")
-        items = validation.accepted_items(validation.validate_once(servable, self.inputs))
-        return validation.with_cache_key(items, self.inputs)
-
-    def score(self, items: DataFrame, keep: list[str]) -> DataFrame:
-        return self.scorer.score(items, self.models, keep)
+        validated = validation.validate_once(requests.where("served").drop("served"), self.inputs)
+        return validation.with_cache_key(validation.accepted_items(validated), self.inputs)
 
 
 @job
 def score_cache_reuse(
-    spark: SparkSession, data_dir: str, *, ttl_seconds: int = TTL_SECONDS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ttl_seconds: int = TTL_SECONDS,
+    registry: str | None = None,
+    contract: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Score requests through a cache, telling each item's 'HIT', 'MISS' or 'BYPASS'.
 
     Only misses and bypasses reach the model; a hit takes the score of the miss that it met.
+    ``registry`` adds the versions that training saved, and ``contract`` names an adopted input contract.
     """
-    service = _Service(spark, data_dir)
+    service = _Service(Catalogue(spark, data_dir, registry, contract))
     items = materialize(service.items(service.requests))
     cached = items.where("cache_up").select("cache_key", "at", "received_at", *ITEM)
     through = expiry.with_opener(cached, ttl_seconds).selectExpr(
@@ -87,7 +88,7 @@ def score_cache_reuse(
 
     source = ["source_capture_id", "source_item_no"]
     unanswered = items.join(routes.where("cache_status != 'HIT'"), ITEM, "left_semi")
-    fresh = service.score(unanswered, ITEM)
+    fresh = service.router.score(unanswered, ITEM)
     served = lookup_join(routes, fresh.withColumnsRenamed(dict(zip(ITEM, source))), source, ITEM)
     with Output(spark, output).commit() as folder:
         served = write_table(served, f"{folder}/scores")
@@ -114,7 +115,7 @@ def _day_changes(service: _Service, items: DataFrame, live: DataFrame, ttl_secon
         .agg(F.max_by(F.struct(*ITEM), "at").alias("item"), F.count("*").alias("n_writes"))
         .select("item.*", "n_writes")
     )
-    return service.score(items.join(last_misses, ITEM), [*arrival, "n_writes"])
+    return service.router.score(items.join(last_misses, ITEM), [*arrival, "n_writes"])
 
 
 def _merged_days(destination: Output) -> list[tuple[str, list]]:
@@ -135,18 +136,21 @@ def score_store_upsert(
     *,
     ttl_seconds: int = TTL_SECONDS,
     until: date = date.max,
+    registry: str | None = None,
+    contract: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Merge requests into the score store one day at a time, and return the store.
 
     Each day is one commit, which records a count and a checksum of that day's requests. A rerun
-    carries on from the first day that is new or has changed, so requests may come however late.
-    ``until`` is the last day to merge.
+    carries on from the first day that is new or has changed, so requests, and the versions that they
+    name, may come however late. ``until`` is the last day to merge. ``registry`` adds the versions that
+    training saved, and ``contract`` names an adopted input contract.
     """
-    service = _Service(spark, data_dir)
+    service = _Service(Catalogue(spark, data_dir, registry, contract))
     destination = Output(spark, output)
     received_on = F.to_date("received_at")
-    checksum = F.sum(F.xxhash64("capture_id").cast("decimal(38)")).cast("string")
+    checksum = F.sum(F.xxhash64("capture_id", "served").cast("decimal(38)")).cast("string")
     last_arrival = F.max(to_micros("received_at"))
     by_day = service.requests.groupBy(received_on).agg(last_arrival, F.count("*"), checksum)
     summaries = sorted(bounded_rows(by_day, MAX_DAYS, "days of requests"))
