@@ -10,8 +10,10 @@ import pytest
 
 from riskframe.functions.features import DERIVED, with_features
 from riskframe.models.stages import Preparer, fit_preparation
+from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.plans.features import preparation, splits
 from riskframe.plans.profiling import decisions, reports
+from riskframe.runtime import materialize
 from riskframe.sources.contract import FeatureGroups, read_contract
 from riskframe.sources.outputs import Output
 from riskframe.sqlfiles import statement
@@ -147,6 +149,17 @@ def test_oversampling_interpolates_between_true_neighbours(spark, tiny):
         np.testing.assert_allclose(row.features, base + row.gap * (far - base), atol=1e-9)
 
 
+def test_prepared_vectors_find_near_neighbours_across_many_blocks(spark, small):
+    prepared = preparation.prepared_training_vectors(spark, small)
+    points = materialize(prepared.selectExpr("sk_id_curr as id", "features"))
+    vectors = np.array([row.features for row in points.collect()])
+    squares = (vectors**2).sum(axis=1)
+    distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * vectors @ vectors.T, 0))
+    found = nearest_neighbours(points, block_rows=len(vectors) // 8).collect()
+    assert len({(row.id, row.neighbour_id) for row in found}) == 5 * len(vectors)
+    assert sum(row.distance for row in found) <= 1.05 * np.partition(distances, 5)[:, :6].sum()
+
+
 def test_sparse_vectors_equal_the_dense_ones(spark, rough):
     rows = reports.usable_applications(spark, rough)
     deriver, preparer = fit_preparation(rows.where("sk_id_curr % 2 = 0"), read_contract(spark, rough)).stages
