@@ -15,6 +15,11 @@ def to_micros(name: str) -> Column:
     return F.expr(f"({name} - {_EPOCH}) div {_MICROSECOND}")
 
 
+def interval_micros(interval: str) -> Column:
+    """The length of an interval such as '36 hours'."""
+    return F.expr(f"(interval {interval}) div {_MICROSECOND}")
+
+
 def from_micros(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 

@@ -34,6 +34,15 @@ def by_text(clean: DataFrame) -> DataFrame:
     )
 
 
+def merge_texts(parts: DataFrame) -> DataFrame:
+    """Combine the ``by_text`` rows of disjoint sets of loans into those of all the loans."""
+    return parts.groupBy("clean_text").agg(
+        F.expr("if(every(label is not null) and min(label) = max(label), min(label), null) as label"),
+        F.sum("n_loans").alias("n_loans"),
+        F.min("first_loan_id").alias("first_loan_id"),
+    )
+
+
 def merge_rare_labels(texts: DataFrame, min_class_size: int = MIN_CLASS_SIZE) -> DataFrame:
     """Relabel classes of too few texts as 'other'; ``merged`` marks the texts that changed."""
     texts = materialize(texts)

@@ -7,17 +7,8 @@ from pyspark.sql import SparkSession
 # columns is larger than that. Under this limit Spark splits such code, which runs thrice as fast.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Streaming state lives on disk, so it is not limited by the executors' memory.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 DEFAULTS = {
     **WIDE_ROW_SETTINGS,
-    **STATE_SETTINGS,
     "spark.app.name": "riskframe",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -151,12 +151,15 @@ class TimedLog:
         """Add rows to the open commit at ``folder``; return them with their first and last time."""
         spark, path = self.output.spark, f"{folder}/{self.name}"
         rows.write.parquet(path)
-        # Read back through the output's session: that of a stateful batch has no adaptive execution.
         written = files.read_parquet(spark, [path], self.schema)
         first, last = written.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
         files.write_json(spark, f"{path}.json", [first, last])
         return written, first, last
 
+    def newest(self) -> int:
+        """The last time in any commit, of which there must be one."""
+        return max(self._span(folder)[1] for folder in self.output.commits.values())
+
     def between(self, start: int, end: int = 2**63 - 1) -> DataFrame:
         """The committed rows from ``start`` to ``end``, both included."""
         spans = {folder: self._span(folder) for folder in self.output.commits.values()}

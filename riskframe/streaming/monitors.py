@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import from_micros, to_micros
+from riskframe.functions.times import to_micros
 from riskframe.functions.values import finite
 from riskframe.operators.events import CALL, LINK_MICROS, events_named, failed, with_request
 from riskframe.operators.lookup import lookup_join
@@ -12,21 +12,55 @@ from riskframe.sources.outputs import MergedTable, Output, TimedLog, newest_per
 from riskframe.sources.tables import stream_table
 from riskframe.streaming import runner
 
+# A sketch of this size is exact for as many durations, and beyond that errs by about 0.15% in rank.
+SKETCH_SIZE = 2_000
+
 _TRACE = """
     event_id bigint, request_id string, probability double, request_event_id bigint,
     url_path string, status_code bigint, duration_ms double, batch_no bigint"""
 
 
-def _events(
-    spark: SparkSession, data_dir: str, wanted: str, late_limit: str | None, *columns: str
-) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, wanted: str, *columns: str) -> DataFrame:
     events = stream_table(spark, data_dir, "service_events").where(wanted)
-    narrowed = events.select("event_id", "event_time", *columns)
-    return runner.once(narrowed, "event_id", "event_time", late_limit)
+    return events.select("event_id", "event_time", *columns)
+
+
+def _once(late_limit: str | None) -> runner.Once:
+    return runner.Once("event_id", to_micros("event_time"), late_limit)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _windows(requests: DataFrame) -> DataFrame:
+    start = F.window("event_time", "5 minutes")["start"]
+    return requests.groupBy(start.alias("window_start"), "url_path").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(failed()).alias("n_failed"),
+        F.kll_sketch_agg_double(finite("duration_ms"), SKETCH_SIZE).alias("durations"),
+    )
 
 
-def _window_start() -> Column:
-    return from_micros(F.unix_micros("window.start"))
+def _merge_windows(parts: DataFrame) -> DataFrame:
+    durations = F.kll_merge_agg_double("durations", SKETCH_SIZE).alias("durations")
+    return parts.groupBy("window_start", "url_path").agg(*_sums("n_requests", "n_failed"), durations)
+
+
+def _hours(predictions: DataFrame) -> DataFrame:
+    contradicts = F.col("decision") != (finite("probability") >= finite("threshold"))
+    return predictions.groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start")).agg(
+        F.count("*").alias("n_predictions"),
+        F.count_if("decision").alias("n_flagged"),
+        F.count_if(F.col("cache_status") == "HIT").alias("n_hits"),
+        F.count_if(contradicts).alias("n_inconsistent"),
+        F.count(finite("probability")).alias("n_finite"),
+        F.sum(finite("probability")).alias("total_probability"),
+    )
+
+
+def _merge_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour_start").agg(*_sums(*parts.drop("hour_start").columns))
 
 
 @stateful_job
@@ -40,20 +74,12 @@ def stream_request_windows(
 ) -> DataFrame:
     """Keep traffic, failures and tail latency current for each endpoint and five-minute window."""
     routed = "event_name = 'request' and url_path is not null"
-    windows = (
-        _events(spark, data_dir, routed, late_limit, "url_path", "status_code", "duration_ms")
-        .groupBy(F.window("instant", "5 minutes"), "url_path")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(failed()).alias("n_failed"),
-            (F.count_if(failed()) / F.count("*")).alias("fail_ratio"),
-            F.percentile_approx(finite("duration_ms"), 0.95, 1000).alias("p95_ms"),
-        )
-        .select(_window_start().alias("window_start"), "*")
-        .drop("window")
+    requests = _events(spark, data_dir, routed, "url_path", "status_code", "duration_ms")
+    windows = runner.keep_current(
+        requests, _once(late_limit), _windows, _merge_windows, Output(spark, output), "windows", every
     )
-    keys = ["window_start", "url_path"]
-    return runner.keep_current(windows, Output(spark, output), "windows", keys, every)
+    p95 = "if(kll_sketch_get_n_double(durations) > 0, kll_sketch_get_quantile_double(durations, 0.95d), null)"
+    return windows.selectExpr("* except (durations)", "n_failed / n_requests as fail_ratio", f"{p95} p95_ms")
 
 
 @stateful_job
@@ -67,21 +93,12 @@ def stream_decision_monitor(
 ) -> DataFrame:
     """Keep hourly risk, flags, cache hits and decisions that contradict their threshold current."""
     fields = ["probability", "decision", "threshold", "cache_status"]
-    contradicts = F.col("decision") != (finite("probability") >= finite("threshold"))
-    hours = (
-        _events(spark, data_dir, "event_name = 'prediction'", late_limit, *fields)
-        .groupBy(F.window("instant", "1 hour"))
-        .agg(
-            F.count("*").alias("n_predictions"),
-            F.count_if("decision").alias("n_flagged"),
-            F.count_if(F.col("cache_status") == "HIT").alias("n_hits"),
-            F.avg(finite("probability")).alias("mean_probability"),
-            F.count_if(contradicts).alias("n_inconsistent"),
-        )
-        .select(_window_start().alias("hour_start"), "*")
-        .drop("window")
+    predictions = _events(spark, data_dir, "event_name = 'prediction'", *fields)
+    hours = runner.keep_current(
+        predictions, _once(late_limit), _hours, _merge_hours, Output(spark, output), "hours", every
     )
-    return runner.keep_current(hours, Output(spark, output), "hours", ["hour_start"], every)
+    mean = F.try_divide("total_probability", "n_finite").alias("mean_probability")
+    return hours.select("hour_start", "n_predictions", "n_flagged", "n_hits", mean, "n_inconsistent")
 
 
 @stateful_job

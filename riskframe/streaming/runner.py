@@ -1,66 +1,64 @@
-"""Running a stream into an ``Output`` exactly once."""
+"""Running a stream into an ``Output`` exactly once.
 
-from collections.abc import Callable, Iterator
+What a stream has to remember is kept in the output's tables, so no executor holds state that grows
+with it, and no watermark is needed to evict such state at the cost of late rows.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from riskframe.functions.times import to_micros
-from riskframe.session import STATE_SETTINGS, apply_unless_set
-from riskframe.sources.outputs import MergedTable, Output, newest_per
+from pyspark.sql import Column, DataFrame
 
+from riskframe.functions.times import interval_micros
+from riskframe.sources.outputs import Merge, MergedTable, Output, TimedLog
 
-def thinned(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeats of ``key`` within each Arrow batch.
+Handler = Callable[[DataFrame, int, str], None]
 
-    Streaming deduplication has no map-side step, so a flood of one row would all reach one task.
-    """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+@dataclass(frozen=True, eq=False)
+class Once:
+    """Lets each bigint ``key`` through once, however often and however late it arrives.
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+    Copies share the number ``at``, such as their event time, so a batch is only compared with the keys
+    logged for its own period. A ``late_limit`` such as '36 hours' bounds that period: rows that lie
+    further behind the newest one of the earlier batches are then ignored.
+    """
 
+    key: str
+    at: Column
+    late_limit: str | None = None
 
-def once(stream: DataFrame, key: str, time: str, late_limit: str | None) -> DataFrame:
-    """Drop repeats of ``key``, and add ``instant``: the zoneless UTC column ``time`` as event time.
+    def before(self, handle: Handler, output: Output) -> Handler:
+        """A handler that logs each batch's keys in its commit and passes the new rows to ``handle``."""
+        seen = TimedLog(output, "seen", f"{self.key} bigint, at bigint")
 
-    Without a ``late_limit`` a row counts however late it is, so state is kept for good. With one,
-    such as '36 hours', older state is evicted and rows that come later than that are ignored.
-    """
-    timed = thinned(stream, key).withColumn("instant", F.timestamp_micros(to_micros(time)))
-    if late_limit is None:
-        return timed.dropDuplicates([key])
-    return timed.withWatermark("instant", late_limit).dropDuplicates([key, "instant"])
+        def handle_new(batch: DataFrame, batch_no: int, folder: str) -> None:
+            if self.late_limit and output.commits:
+                batch = batch.where(self.at >= seen.newest() - interval_micros(self.late_limit))
+            _, first, last = seen.append(folder, batch.select(self.key, self.at.alias("at")))
+            earlier = seen.between(first, last).select(self.key).distinct()
+            # Unlike its streaming form this has a map-side step, so a flood of one row stays spread out.
+            distinct = batch.dropDuplicates([self.key])
+            handle(distinct.join(earlier, self.key, "left_anti"), batch_no, folder)
 
+        return handle_new
 
-def run(
-    stream: DataFrame,
-    output: Output,
-    handle: Callable[[DataFrame, int, str], None],
-    every: str | None = None,
-) -> None:
+
+def run(stream: DataFrame, output: Output, handle: Handler, every: str | None = None) -> None:
     """Call ``handle(batch, batch_no, folder)`` to fill one commit per micro-batch.
 
     The stream takes what has arrived and stops, or with ``every``, such as '1 minute', keeps
-    running. Its progress is stored under the output, so a new run resumes where the last ended.
-    State is kept on disk, unless the session names a state store of its own.
+    running. Its progress is stored under the output, so a new run resumes where the last ended,
+    and a batch that is replayed after a crash is skipped if its commit is complete.
     """
-    apply_unless_set(stream.sparkSession, STATE_SETTINGS)
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in output.commits:
-            # Replayed after a crash: the output is there, but the state still has to advance.
-            batch.write.format("noop").mode("append").save()
-            return
-        with output.commit(batch_no) as folder:
-            handle(batch, batch_no, folder)
+        if batch_no not in output.commits:
+            with output.commit(batch_no) as folder:
+                handle(batch, batch_no, folder)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{output.root}/progress").start()
     try:
         query.awaitTermination()
@@ -69,14 +67,19 @@ def run(
 
 
 def keep_current(
-    aggregate: DataFrame, output: Output, name: str, keys: list[str], every: str | None = None
+    stream: DataFrame,
+    once: Once,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Merge,
+    output: Output,
+    name: str,
+    every: str | None = None,
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into the table ``name``, and return it."""
-    schema = aggregate.withColumn("batch_no", F.lit(0).cast("long")).schema
-    table = MergedTable(output, name, schema.toDDL(), newest_per(*keys))
+    """``summarise`` the new rows of each batch, ``merge`` that into the table ``name``, and return it."""
+    table = MergedTable(output, name, summarise(stream).schema, merge)
 
-    def upsert(changed: DataFrame, batch_no: int, folder: str) -> None:
-        table.upsert(folder, changed.withColumn("batch_no", F.lit(batch_no).cast("long")))
+    def upsert(new: DataFrame, batch_no: int, folder: str) -> None:
+        table.upsert(folder, summarise(new))
 
-    run(aggregate, output, upsert, every)
-    return table.read().drop("batch_no")
+    run(stream, output, once.before(upsert, output), every)
+    return table.read()

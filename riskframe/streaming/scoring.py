@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import SECOND, from_micros
+from riskframe.functions.times import SECOND, from_micros, to_micros
 from riskframe.models.catalogue import Catalogue
 from riskframe.operators import expiry, validation
 from riskframe.operators.expiry import ITEM, TTL_SECONDS
@@ -20,9 +20,12 @@ _ARRIVAL = "cache_key string, at bigint, capture_id bigint, item_no int, model_v
 _ADMISSION = f"{_ARRIVAL}, n_suppressed bigint, batch_no bigint"
 
 
-def _requests(spark: SparkSession, data_dir: str, late_limit: str | None) -> DataFrame:
-    requests = stream_table(spark, data_dir, "score_requests")
-    return runner.once(requests, "capture_id", "received_at", late_limit).drop("instant")
+def _follow_requests(
+    data_dir: str, destination: Output, handle: runner.Handler, late_limit: str | None, every: str | None
+) -> None:
+    requests = stream_table(destination.spark, data_dir, "score_requests")
+    once = runner.Once("capture_id", to_micros("received_at"), late_limit)
+    runner.run(requests, destination, once.before(handle, destination), every)
 
 
 @stateful_job
@@ -49,7 +52,7 @@ def score_requests_stream(
     def serve(batch: DataFrame, batch_no: int, folder: str) -> None:
         answer(validation.validate(batch, catalogue.inputs), catalogue, folder)
 
-    runner.run(_requests(spark, data_dir, late_limit), destination, serve, every)
+    _follow_requests(data_dir, destination, serve, late_limit, every)
     scores = destination.read_appended("scores", "capture_id long, probability double, decision boolean")
     quarantine = destination.read_appended("quarantine", "capture_id long, status_code int")
     return (
@@ -122,6 +125,6 @@ def stream_score_once_per_ttl(
             changes = _admissions(new, ttl_seconds)
         table.upsert(folder, changes.withColumn("batch_no", F.lit(batch_no).cast("long")))
 
-    runner.run(_requests(spark, data_dir, late_limit), destination, admit, every)
+    _follow_requests(data_dir, destination, admit, late_limit, every)
     received_at = from_micros(F.col("at")).alias("received_at")
     return admitted().select(*ITEM, "model_version", received_at, "n_suppressed")

@@ -27,9 +27,15 @@ def stream_description_upsert(
     A withdrawn text stays in the stored table with a null label.
     """
     loans = stream_table(spark, data_dir, "loan_descriptions").where("description is not null")
-    loans = runner.thinned(loans.select("loan_id", "purpose", "description"), "loan_id")
-    current = texts.by_text(texts.clean_loans(loans.dropDuplicates(["loan_id"])))
-    stored = runner.keep_current(current, Output(spark, output), "texts", ["clean_text"], every)
+    stored = runner.keep_current(
+        loans.select("loan_id", "purpose", "description"),
+        runner.Once("loan_id", F.col("loan_id")),
+        lambda new: texts.by_text(texts.clean_loans(new)),
+        texts.merge_texts,
+        Output(spark, output),
+        "texts",
+        every,
+    )
     return stored.where("label is not null")
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -141,7 +142,24 @@ def test_archived_lines_can_be_followed_instead_of_files(spark, rough):
     assert_matches_sql(result, rough, statement("stream_application_upsert"))
 
 
-def test_a_late_limit_bounds_state_and_ignores_what_comes_after_it(spark, tmp_path, output):
+def test_busy_windows_and_year_old_copies_need_no_stream_state(spark, tmp_path, output):
+    start, later = datetime(2025, 3, 3), datetime(2026, 3, 3)
+
+    def call(key: int, time: datetime, took: float | None) -> dict:
+        made_up = {"event_name": "request", "url_path": "/score"}
+        return {**made_up, "event_id": key, "event_time": time, "duration_ms": took}
+
+    busy = [call(key, start, float(key)) for key in range(30_000)]
+    for batch in (busy[:20_000], [call(-1, later, None)] * 5_000, busy[10_000:]):
+        add_rows(tmp_path, "service_events", batch)
+        result = monitors.stream_request_windows(spark, str(tmp_path), output=output)
+    first, second = sorted(result.collect())
+    assert (first.window_start, first.n_requests) == (start, 30_000) and 28_200 <= first.p95_ms < 28_800
+    assert (second.window_start, second.n_requests, second.p95_ms) == (later, 1, None)
+    assert not Path(output, "progress", "state").exists()
+
+
+def test_a_late_limit_ignores_what_comes_after_it(spark, tmp_path, output):
     start = datetime(2025, 3, 3)
     for batch in ([(1, 0), (2, 10)], [(2, 10), (3, 9)], [(4, 0)]):
         events = [
