@@ -66,10 +66,13 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def expected_header(contract: ColumnContract) -> str:
+    return ",".join(name.upper() for name in contract.kinds)
+
+
 def accepted_headers(lines: DataFrame, contract: ColumnContract) -> DataFrame:
     """The ``file_name`` of each file whose first line names exactly the contract's columns."""
-    header = ",".join(name.upper() for name in contract.kinds)
-    accepted = lines.where((F.col("line_no") == 1) & (F.col("line_text") == header))
+    accepted = lines.where((F.col("line_no") == 1) & (F.col("line_text") == expected_header(contract)))
     return accepted.select("file_name", F.lit(True).alias("header_ok")).distinct()
 
 
