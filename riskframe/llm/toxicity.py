@@ -3,9 +3,10 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +39,22 @@ def features(text: bytes | None) -> set[str]:
     return found
 
 
+def known_features(texts: pa.Array, vocabulary: Collection[str]) -> Iterator[set[str]]:
+    """Each text's ``features`` that are in ``vocabulary``, found in one pass without listing the others."""
+    known, automaton = set(vocabulary), ahocorasick.Automaton()
+    for letters in {name.removesuffix("$") for name in known}:
+        automaton.add_word(letters, letters)
+    automaton.make_automaton()
+    for value in texts:
+        text = f" {(value.as_py() or b'').decode(errors='replace').lower()} "
+        hits = automaton.iter(text) if known else ()
+        yield known.intersection(
+            letters if text[last + 1].isalnum() else letters + "$"
+            for last, letters in hits
+            if not text[last - len(letters)].isalnum()
+        )
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Weights that all grades share, and a threshold between each two of the ascending ``grades``.
@@ -50,8 +67,7 @@ class SeverityModel:
     grades: list[int]
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        known = set(self.weights)
-        held = (features(text.as_py()) & known for text in texts)
+        held = known_features(texts, self.weights)
         scores = np.array([math.fsum(map(self.weights.get, names)) for names in held])
         at_least = exceedance(scores[:, None], np.array([-np.inf, *self.thresholds, np.inf]))
         chances, grades = -np.diff(at_least), np.array(self.grades)
@@ -135,11 +151,11 @@ def _telling_features(sample: DataFrame, limit: int) -> list[str]:
 
 
 def _examples(sample: DataFrame, vocabulary: list[str]) -> tuple[Examples, np.ndarray]:
-    numbers, known = {name: number for number, name in enumerate(vocabulary)}, set(vocabulary)
+    numbers = {name: number for number, name in enumerate(vocabulary)}
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        rows = (sorted(map(numbers.get, features(text.as_py()) & known)) for text in texts)
+        rows = (sorted(map(numbers.get, held)) for held in known_features(texts, numbers))
         return pa.array(rows, pa.list_(pa.int32()))
 
     distinct = sample.select(encode("text").alias("held"), "grade").groupBy("held", "grade").count()

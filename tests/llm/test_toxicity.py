@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import jobs, ordinal, toxicity
@@ -13,6 +14,17 @@ from tests.support import assert_same_rows
 STEMS = ["", "fawx", "wazzb", "dyxaf"]
 
 
+@pytest.mark.parametrize("share", [0, 0.05, 1])
+def test_known_features_are_those_of_a_full_listing(share):
+    chance = random.Random(3)
+    signs = [*(sign.encode() for sign in "aaaabbB1 _$\n\0'\u03a3\u0130\u0301\xa0\U00010400"), b"\xff"]
+    texts = [None, *(b"".join(chance.choices(signs, k=size)) for size in range(300))]
+    listed = [toxicity.features(text) for text in texts]
+    known = {name for name in sorted(set().union(*listed)) if chance.random() < share}
+    found = toxicity.known_features(pa.array(texts, pa.binary()), known)
+    assert list(found) == [names & known for names in listed]
+
+
 def test_the_fit_recovers_weights_and_thresholds():
     chance, weights, thresholds = np.random.default_rng(1), np.array([0, 1, 2.5]), np.array([0.5, 1.5, 3])
     held = chance.random((20_000, 3)) < 0.4
