@@ -7,6 +7,7 @@ import pytest
 
 from riskframe import cli, runtime
 from riskframe.functions.values import text_sql
+from riskframe.sources.files import temporary_folder
 from riskframe.sources.outputs import MergedTable, Output, newest_per
 from tests.support import assert_same_rows
 
@@ -18,6 +19,14 @@ def test_scratch_space_lies_in_the_folder_the_session_names(spark):
     assert list(Path(named).glob("*/rdd-*"))
 
 
+def test_a_temporary_folder_goes_even_after_an_error_and_takes_nothing_else(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with pytest.raises(KeyError), temporary_folder(spark, str(tmp_path)) as folder:
+        Path(folder, "page").touch()
+        raise KeyError
+    assert list(tmp_path.iterdir()) == [tmp_path / "kept"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
