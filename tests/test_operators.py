@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
@@ -20,7 +21,7 @@ from riskframe.operators.multiclass import class_report
 from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.operators.preparation import number_statistics
 from riskframe.operators.quantiles import distribution, quantile, quantile_bins
-from riskframe.runtime import literal_table
+from riskframe.runtime import literal_table, materialize
 from tests.support import assert_same_rows
 
 
@@ -234,6 +235,28 @@ def test_neighbours_are_near_the_true_ones(spark, size, block_rows):
     assert sum(row.distance for row in found) <= 1.05 * np.sort(distances)[:, : k + 1].sum()
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list:
+    """Every table that is checkpointed during the test."""
+    frame, tables = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda table: tables.append(table) or checkpoint(table))
+    return tables
+
+
+def broadcast_vectors(tables: list, capsys) -> list[str]:
+    """The broadcasts in the plans of these tables that carry a vector."""
+    for table in tables:
+        table.explain("formatted")
+    return re.findall(r"BroadcastExchange\nInput.*(?:features|far_end)", capsys.readouterr().out)
+
+
+def test_the_neighbour_search_broadcasts_no_vectors(spark, checkpointed, capsys):
+    points = materialize(spark.range(200).selectExpr("id", "array_repeat(sin(id), 200) as features"))
+    assert nearest_neighbours(points).count() == 1000
+    assert broadcast_vectors(checkpointed, capsys) == []
+
+
 def test_class_report(spark):
     pairs = [("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")]
     report = class_report(literal_table(spark, pairs, "label string, predicted_label string"))
