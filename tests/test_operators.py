@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import expiry, ordered, profile, ranking, sampling
+from riskframe.operators import balancing, expiry, ordered, profile, ranking, sampling
 from riskframe.operators.asof import asof_join
 from riskframe.operators.binned_ranking import approximate_metrics
 from riskframe.operators.correlation import correlations
@@ -257,6 +257,18 @@ def test_the_neighbour_search_broadcasts_no_vectors(spark, checkpointed, capsys)
     assert broadcast_vectors(checkpointed, capsys) == []
 
 
+@pytest.mark.parametrize(("rare", "common"), [(3, 200), (40, 50), (20, 20), (1, 9), (0, 9)])
+def test_oversampling_makes_each_row_once_and_broadcasts_none(spark, capsys, monkeypatch, rare, common):
+    monkeypatch.setattr(balancing, "RUN_ROWS", 4)
+    vectors = spark.range(rare + common).selectExpr(
+        "id as sk_id_curr", f"bigint(id < {rare}) as target", "array_repeat(sin(id), 200) as features"
+    )
+    made = balancing.synthetic_rows(vectors, balancing.ClassSizes(common, rare))
+    wanted = common - rare if rare > 1 else 0
+    assert sorted(row.synthetic_no for row in made.collect()) == list(range(1, wanted + 1))
+    assert broadcast_vectors([made], capsys) == []
+
+
 def test_class_report(spark):
     pairs = [("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")]
     report = class_report(literal_table(spark, pairs, "label string, predicted_label string"))
