@@ -93,6 +93,14 @@ def test_resizing_is_lanczos(shape, target):
     assert np.abs(written - slow_lanczos(slow_lanczos(pixels.T, target[1]).T, target[0])).max() <= 2
 
 
+def test_a_shape_that_recurs_on_a_page_takes_little_more_room_than_one():
+    shape = page(4, 32, 32)
+    pixels = np.tile(shape, (8, 8))
+    content = raster.to_png(pixels)
+    np.testing.assert_array_equal(png_pixels(content), pixels)
+    assert len(content) < 4 * len(raster.to_png(shape))
+
+
 def test_copies_leaks_and_quotas(spark, tmp_path, output, at_scale):
     shared, disputed, twice = page(1), page(2), page(3)
     scans = [
