@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.models import forest
 from riskframe.models.fitting import random_forest, with_probability
-from riskframe.models.trees import Tree
+from riskframe.models.trees import Candidates, Tree, margin_of
 from riskframe.runtime import literal_table, materialize
 
 SIZES = np.array([9, 9, 2, 1, 5, 30, 2, 17, 3, 2])
@@ -96,6 +96,31 @@ def test_any_division_into_tasks_and_blocks_gives_the_same_trees(table, monkeypa
     assert trees(42) == usual
 
 
+def test_counting_bits_and_visiting_rows_give_one_histogram(monkeypatch):
+    rules, block = forest.Rules(SIZES, (1.0, 1.0), 300, 6, 42), forest.Block(SIZES, *examples(5001))
+    growth = rules.opened(0, Tree.leaf(), np.array([0]))
+    while len(growth.nodes):
+        histograms = []
+        for nodes in (0, 64):
+            monkeypatch.setattr(forest, "BITMAP_NODES", nodes)
+            tally = forest.Tally(rules, 0, growth)
+            tally.add(block)
+            histograms.append(tally.histogram())
+        np.testing.assert_array_equal(*histograms)
+        growth = rules.split(0, growth, histograms[0].astype(np.int64))
+    assert growth.tree.depth > 3
+
+
+def test_scoring_by_bins_equals_comparing_the_values(table):
+    model = random_forest(1.0, 42, numTrees=4, maxDepth=10).fit(table)
+    edges = model.getOrDefault("edges")
+    trees = list(map(Candidates(edges, [0.0] * len(edges)).on_raw_values, model.decoded()))
+    unseen = array_to_vector(F.transform(vector_to_array("features"), lambda value: value * 1.5))
+    rows = with_probability(model, table.union(table.withColumn("features", unseen))).collect()
+    expected = margin_of(trees, np.array([row.features.toArray() for row in rows])) / 4
+    np.testing.assert_array_equal([row.probability for row in rows], expected)
+
+
 def test_leaves_keep_their_own_rates_when_the_class_is_rare_in_all(spark):
     rows = spark.range(20_000).selectExpr(
         "array(double(id % 2)) as features", "int(id % 20 in (0, 1, 3, 5)) as target", "1d as weight"
