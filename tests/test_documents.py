@@ -156,6 +156,34 @@ def test_copies_leaks_and_quotas(spark, tmp_path, output, at_scale):
         assert sizes[row.scan_id][1:] == (pixels.shape[1], len(pixels), pytest.approx(pixels.mean()))
 
 
+def test_resized_pages_take_less_room_together_than_as_separate_pngs(spark, tmp_path, output):
+    scans = []
+    for seed in range(1200):
+        pixels = np.full((32, 20 + seed % 5), 255, np.uint8)
+        pixels[2::3, 1:19][page(seed, 10, 6).repeat(3, axis=1) < 100] = 30 * (seed % 4)
+        scans.append(pixels)
+    rows = [{"scan_id": number, "image": {"bytes": tiff(pixels)}} for number, pixels in enumerate(scans)]
+    add_rows(tmp_path, "document_scans", rows)
+    images.document_resize(spark, str(tmp_path), output=output)
+
+    written, separate = Output(spark, output).read("pages").collect(), 0
+    assert sorted(row.scan_id for row in written) == list(range(len(scans)))
+    for row in written:
+        resized = raster.with_short_side(scans[row.scan_id], 256)
+        np.testing.assert_array_equal(png_pixels(bytes(row.content)), resized)
+        separate += len(raster.to_png(resized))
+    assert sum(path.stat().st_size for path in Path(output).rglob("*.parquet")) < 0.85 * separate
+
+
+def test_resizing_keeps_repeated_scans_and_compresses_long_pages_singly(spark, tmp_path, output):
+    strip = {"bytes": tiff(np.full((2, 40), 200, np.uint8))}
+    rows = [{"scan_id": number, "image": strip} for number in (1, 1, None)]
+    add_rows(tmp_path, "document_scans", [*rows, {"scan_id": 2, "image": None}])
+    sizes = images.document_resize(spark, str(tmp_path), output=output).collect()
+    assert Counter(map(tuple, sizes)) == {(1, 5120, 256, 200.0): 2, (None, 5120, 256, 200.0): 1}
+    assert all(len(row.content) < 10_000 for row in Output(spark, output).read("pages").collect())
+
+
 def test_curating_shards_into_a_tree(spark, tmp_path, output):
     shards = tmp_path / "shards"
     shards.mkdir()
